@@ -22,6 +22,13 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     return df.groupBy(*keys).agg(winner).select(*keys, "_winner.*").select(*df.columns)
 
 
+def earliest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per distinct ``keys``: the row with the least ``order``; the mirror of :func:`latest_per_key`."""
+    values = [c for c in df.columns if c not in keys]
+    winner = F.min_by(F.struct(*values), F.struct(*order)).alias("_winner")
+    return df.groupBy(*keys).agg(winner).select(*keys, "_winner.*").select(*df.columns)
+
+
 def latest_delivery(rows: DataFrame, key: str = "row_id") -> DataFrame:
     """One row per ``key``: the latest delivery by broker time, then partition, then offset."""
     return latest_per_key(rows, [key], DELIVERY_ORDER)

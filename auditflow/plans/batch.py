@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from auditflow.functions import fields
 from auditflow.functions.jsontext import has_json_type, is_absent, strict_json, typed
-from auditflow.operators import allowlist, approval, decode, dedupe, normalize
+from auditflow.operators import allowlist, approval, decode, normalize
+from auditflow.operators.documents import index_entries, topic_documents
 from auditflow.plans import pipeline
 from auditflow.schemas import AUDIT_COLUMNS, ECS_COLUMNS, ECS_LAYOUT, ECS_OPTIONAL_LEAVES, ECS_SECTIONS, POSITION
 from auditflow.session import run_dir
@@ -363,23 +364,6 @@ def raw_retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- document topic -------------------------------------------------------------------------------
 
-def topic_documents(topic: DataFrame) -> DataFrame:
-    """Document topic records with their parsed doc (``_doc`` VARIANT) and its row_id (NULL when the doc
-    is not a JSON object or has no non-empty string row_id)."""
-    parsed = topic.select("*", F.inline(F.array(F.struct(strict_json(F.col("doc")).alias("_doc")))))
-    parsed = parsed.withColumn("_doc", F.when(F.schema_of_variant("_doc").startswith("OBJECT<"), F.col("_doc")))
-    rid = F.try_variant_get("_doc", "$.k8s.audit.row_id", "variant")
-    good = F.coalesce(F.schema_of_variant(rid) == "STRING", F.lit(False))
-    row = F.when(good, F.try_variant_get("_doc", "$.k8s.audit.row_id", "string"))
-    return parsed.withColumn("row_id", F.when(row != "", row))
-
-
-def index_entries(topic: DataFrame) -> DataFrame:
-    """The index the document topic converges to: per row_id, the latest record's document."""
-    docs = topic_documents(topic).filter(F.col("row_id").isNotNull())
-    return dedupe.latest_delivery(docs)
-
-
 def _leaf_path(path: str) -> str:
     return "$" + "".join(f"['{p}']" for p in path.split("."))
 

@@ -48,8 +48,21 @@ def read_ecs_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
-    """Read a landed topic table as a stream, from the earliest file, with its declared schema."""
+    """Read a landed topic table as a stream, from the earliest file, with its declared schema.
+
+    The file source watches a folder, so the table's file is picked out of ``data_dir`` by its name.
+    """
+    reader = (spark.readStream.schema(_SCHEMAS[name])
+              .option("pathGlobFilter", f"{name}.parquet"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(data_dir.rstrip("/"))
+
+
+def stream_folder(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+                  ) -> DataFrame:
+    """Read every Parquet file that lands in ``folder`` as a stream of table ``name``'s records."""
     reader = spark.readStream.schema(_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(folder)
