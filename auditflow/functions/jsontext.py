@@ -44,6 +44,13 @@ def json_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
+def is_object(value: Column) -> Column:
+    """Whether a variant value is a JSON object. A cast to a one-member struct succeeds exactly for
+    objects (a missing member is NULL), and unlike ``schema_of_variant`` it does not render the type of
+    the whole subtree as text."""
+    return F.try_variant_get(value, "$", "struct<`_`:variant>").isNotNull()
+
+
 def is_absent(value: Column) -> Column:
     """A member that is missing or JSON null."""
     return value.isNull() | F.is_variant_null(value)
@@ -65,7 +72,7 @@ def has_json_type(value: Column, json_kind: str) -> Column:
     elif json_kind == "array<string>":
         ok = kind.isin("ARRAY<STRING>", "ARRAY<VOID>")
     elif json_kind == "object":
-        ok = kind.startswith("OBJECT<")
+        ok = is_object(value)
     elif json_kind == "map<string,string>":
         members = F.try_variant_get(value, "$", "map<string,variant>")
         ok = members.isNotNull() & F.forall(

@@ -3,7 +3,8 @@
 One pass per line: the line is parsed once into a VARIANT, the read members are pulled out with a cast
 to a declared struct of variants, each member's JSON type is checked, and the typed values are taken
 from the same parse. The parse sits under a generator (``inline``) so that filters on the result are
-not pushed beneath it, which would parse every line a second time.
+not pushed beneath it, which would parse every line a second time; the typed values and the reason
+come out of a second generator for the same reason.
 
 Reject reasons, the first that applies:
 
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditflow.functions.jsontext import has_json_type, is_absent, strict_json, typed
+from auditflow.functions.once import compute_once, spread
 from auditflow.schemas import AUDIT_COLUMNS, AUDIT_FIELDS, AUDIT_SECTIONS
 
 REASON = "reject_reason"
@@ -38,7 +40,7 @@ def _section_members(section: str) -> list[str]:
 def decode_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the decoded audit columns and ``reject_reason`` (NULL for an accepted audit event) to every
     record of ``raw``; all of ``raw``'s columns are kept. Decoded columns are NULL on malformed lines."""
-    parsed = raw.select("*", F.inline(F.array(F.struct(strict_json(F.col(line_col)).alias("_json")))))
+    parsed = compute_once(spread(raw), strict_json(F.col(line_col)).alias("_json"))
     with_top = parsed.select("*", F.try_variant_get("_json", "$", _struct_type(_TOP_MEMBERS)).alias("_top"))
     sections = [F.try_variant_get(F.col("_top")[s], "$", _struct_type(_section_members(s))).alias(f"_s_{s}")
                 for s in AUDIT_SECTIONS]
@@ -53,15 +55,13 @@ def decode_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
     for check in checks[1:]:
         types_ok = types_ok & check
     values = [typed(member(section, name), kind).alias(column) for column, section, name, kind, _ in AUDIT_FIELDS]
+    kind = typed(member(None, "kind"), "string")
     reason = (F.when(F.col(line_col).isNull(), F.lit("null"))
               .when(F.col("_json").isNull(), F.lit("malformed"))
               .when(F.col("_top").isNull(), F.lit("not_object"))
-              .when(~F.col("_types_ok"), F.lit("bad_type"))
-              .when(F.coalesce(F.col("kind") != "Event", F.lit(True)), F.lit("not_event")))
-    decoded = with_sections.select(*raw.columns, "_json", "_top", *[F.col(c) for c in with_sections.columns
-                                                                     if c.startswith("_s_")],
-                                   types_ok.alias("_types_ok"), *values)
-    return decoded.select(*raw.columns, *AUDIT_COLUMNS, reason.alias(REASON))
+              .when(~types_ok, F.lit("bad_type"))
+              .when(F.coalesce(kind != "Event", F.lit(True)), F.lit("not_event")))
+    return compute_once(with_sections, *values, reason.alias(REASON), keep=raw.columns)
 
 
 def decoded_records(raw: DataFrame) -> DataFrame:

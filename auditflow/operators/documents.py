@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditflow.functions.jsontext import strict_json
+from auditflow.functions.jsontext import is_object, strict_json
+from auditflow.functions.once import compute_once, spread
 from auditflow.operators import dedupe
 from auditflow.operators.normalize import drop_transport_fields, lift_envelope
 
@@ -14,12 +15,13 @@ from auditflow.operators.normalize import drop_transport_fields, lift_envelope
 def topic_documents(topic: DataFrame) -> DataFrame:
     """Document topic records with their parsed doc (``_doc`` VARIANT) and its row_id (NULL when the doc
     is not a JSON object or has no non-empty string row_id)."""
-    parsed = topic.select("*", F.inline(F.array(F.struct(strict_json(F.col("doc")).alias("_doc")))))
-    parsed = parsed.withColumn("_doc", F.when(F.schema_of_variant("_doc").startswith("OBJECT<"), F.col("_doc")))
+    parsed = compute_once(spread(topic), strict_json(F.col("doc")).alias("_parsed"))
+    doc = F.when(is_object(F.col("_parsed")), F.col("_parsed"))
+    parsed = compute_once(parsed, doc.alias("_doc"), keep=topic.columns)
     rid = F.try_variant_get("_doc", "$.k8s.audit.row_id", "variant")
     good = F.coalesce(F.schema_of_variant(rid) == "STRING", F.lit(False))
     row = F.when(good, F.try_variant_get("_doc", "$.k8s.audit.row_id", "string"))
-    return parsed.withColumn("row_id", F.when(row != "", row))
+    return compute_once(parsed, F.when(row != "", row).alias("row_id"))
 
 
 def index_entries(topic: DataFrame) -> DataFrame:

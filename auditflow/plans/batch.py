@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditflow.functions import fields
-from auditflow.functions.jsontext import has_json_type, is_absent, strict_json, typed
+from auditflow.functions.jsontext import has_json_type, is_absent, is_object, strict_json, typed
+from auditflow.functions.once import compute_once, spread
 from auditflow.operators import allowlist, approval, decode, normalize
 from auditflow.operators.documents import index_entries, topic_documents
 from auditflow.plans import pipeline
@@ -371,12 +372,12 @@ def _leaf_path(path: str) -> str:
 def ecs_topic_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each document on the topic against the declared ECS layout before it is indexed."""
     topic = read_ecs_topic(spark, data_dir)
-    parsed = topic.select(*POSITION, F.inline(F.array(F.struct(strict_json(F.col("doc")).alias("_v")))))
+    parsed = compute_once(spread(topic), strict_json(F.col("doc")).alias("_v"), keep=POSITION)
     v = F.col("_v")
     checks = []
     for section in ECS_SECTIONS:
         member = F.try_variant_get(v, _leaf_path(section), "variant")
-        checks.append(is_absent(member) | F.coalesce(F.schema_of_variant(member).startswith("OBJECT<"), F.lit(False)))
+        checks.append(is_absent(member) | is_object(member))
     for path, _, kind in ECS_LAYOUT + ECS_OPTIONAL_LEAVES:
         checks.append(has_json_type(F.try_variant_get(v, _leaf_path(path), "variant"), kind))
     types_ok = checks[0]
@@ -384,11 +385,11 @@ def ecs_topic_validate(spark: SparkSession, data_dir: str) -> DataFrame:
         types_ok = types_ok & check
     rid = F.try_variant_get(v, _leaf_path("k8s.audit.row_id"), "string")
     problem = (F.when(v.isNull(), F.lit("not_json"))
-               .when(~F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False)), F.lit("not_object"))
+               .when(~is_object(v), F.lit("not_object"))
                .when(~types_ok, F.lit("wrong_type"))
                .when(F.coalesce(rid == "", F.lit(True)), F.lit("no_row_id")))
-    return parsed.select(*POSITION, problem.alias("problem")).select(
-        *POSITION, F.col("problem").isNull().alias("valid"), "problem")
+    checked = compute_once(parsed, problem.alias("problem"), keep=POSITION)
+    return checked.select(*POSITION, F.col("problem").isNull().alias("valid"), "problem")
 
 
 def raw_ecs_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,7 +401,7 @@ def raw_ecs_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         member = F.try_variant_get("_doc", _leaf_path(path), "variant")
         topic_cols.append(F.when(has_json_type(member, kind), typed(member, kind)).alias(f"t_{column}"))
         topic_cols.append((~has_json_type(member, kind)).alias(f"m_{column}"))
-    topic_side = topic.select(F.col("row_id").alias("t_key"), *topic_cols)
+    topic_side = compute_once(topic, F.col("row_id").alias("t_key"), *topic_cols, keep=[])
     joined = raw_side.join(topic_side, F.col("r_row_id") == F.col("t_key"), "full_outer")
     differs = [F.when(F.col(f"m_{c}") | ~F.col(f"r_{c}").eqNullSafe(F.col(f"t_{c}")), F.lit(p))
                for p, c, _ in ECS_LAYOUT]

@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", app_name: str = "auditflow", shuffle
     conf.update({
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     })
     conf.update(extra or {})
     for key, value in conf.items():

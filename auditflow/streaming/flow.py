@@ -23,15 +23,21 @@ from auditflow.schemas import POSITION
 from auditflow.streaming.common import BATCH, append_batch, earlier_batches, snapshot, start
 
 
-def normalized_docs(raw_stream: DataFrame) -> DataFrame:
+def spread_stream(stream: DataFrame, partitions: int | None) -> DataFrame:
+    """Spread each micro-batch over ``partitions`` tasks before the CPU-heavy parse when the source
+    yields fewer (a file source reads one file per task; a Kafka source can use ``minPartitions``)."""
+    return stream.repartition(partitions) if partitions else stream
+
+
+def normalized_docs(raw_stream: DataFrame, partitions: int | None = None) -> DataFrame:
     """Position, broker time and ECS document of every audit event of a raw stream."""
-    rows = pipeline.ecs_rows(raw_stream)
+    rows = pipeline.ecs_rows(spread_stream(raw_stream, partitions))
     return rows.select(*POSITION, "broker_ts", normalize.serialize().alias("doc"))
 
 
-def enriched_docs(raw_stream: DataFrame, live: DataFrame) -> DataFrame:
+def enriched_docs(raw_stream: DataFrame, live: DataFrame, partitions: int | None = None) -> DataFrame:
     """Documents with ``k8s.audit.approved_exec`` on exec rows (absent elsewhere), against ``live``."""
-    rows = approval.stamp(pipeline.ecs_rows(raw_stream), live, POSITION)
+    rows = approval.stamp(pipeline.ecs_rows(spread_stream(raw_stream, partitions)), live, POSITION)
     return rows.select(*POSITION, "broker_ts", normalize.serialize(F.col("approved_exec")).alias("doc"))
 
 
@@ -43,16 +49,16 @@ def publish_files(docs: DataFrame, topic_path: str, checkpoint: str, trigger: di
     return start(writer, checkpoint, trigger)
 
 
-def normalize_stream(raw_stream: DataFrame, topic_path: str, checkpoint: str, trigger: dict | None = None
-                     ) -> StreamingQuery:
-    return publish_files(normalized_docs(raw_stream), topic_path, checkpoint, trigger)
+def normalize_stream(raw_stream: DataFrame, topic_path: str, checkpoint: str, trigger: dict | None = None,
+                     partitions: int | None = None) -> StreamingQuery:
+    return publish_files(normalized_docs(raw_stream, partitions), topic_path, checkpoint, trigger)
 
 
 def enrich_stream(raw_stream: DataFrame, log: DataFrame, topic_path: str, checkpoint: str,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """The allowlist changelog ``log`` is folded in full before the first batch and held fixed."""
     live = snapshot(allowlist.fold(log))
-    return publish_files(enriched_docs(raw_stream, live), topic_path, checkpoint, trigger)
+    return publish_files(enriched_docs(raw_stream, live, partitions), topic_path, checkpoint, trigger)
 
 
 ALERT_COLUMNS = ["row_id", "event_id", "at_timestamp", "cluster_name", "namespace", "resource_name", "user_name",
