@@ -29,8 +29,7 @@ def strict_json(text: Column) -> Column:
     Surrounding JSON white space is allowed. The JSON literal ``null`` gives a variant null, which is
     not SQL NULL.
     """
-    value = F.try_parse_json(text)
-    return F.when(value.isNotNull() & _only_one_value(text), value)
+    return F.when(_only_one_value(text), F.try_parse_json(text))
 
 
 def is_strict_json(text: Column) -> Column:
