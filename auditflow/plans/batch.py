@@ -2,8 +2,10 @@
 ``audit_raw.parquet``, ``allowlist_log.parquet`` and ``ecs_topic.parquet``, and returns a DataFrame.
 
 "One row per audit event" means one per distinct raw record (topic position) whose line is a valid
-audit event; exact repeats of a record (a landing batch written twice) are collapsed with a hash
-``distinct`` over the four raw columns, which aggregates partially before it shuffles.
+audit event. Exact repeats of a record (a landing batch written twice) give identical output rows, so
+they are collapsed with a hash ``distinct`` over the query's own, narrow output columns after the
+projection, which shuffles a few columns instead of whole raw lines. Only outputs holding a map (the
+decoded annotations) collapse the raw records before decoding.
 """
 
 from __future__ import annotations
@@ -31,7 +33,8 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ecs(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
-    return pipeline.ecs_rows(_distinct_raw(spark, data_dir), keep)
+    """ECS rows of every raw record, repeats included; callers collapse repeats after projecting."""
+    return pipeline.ecs_rows(read_audit_raw(spark, data_dir), keep)
 
 
 def _table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +50,8 @@ def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: every raw record that is not an audit event, with the first reason it fails."""
-    return decode.rejects(_distinct_raw(spark, data_dir)).select(*POSITION, "broker_ts", "line", "reason")
+    rejected = decode.rejects(read_audit_raw(spark, data_dir))
+    return rejected.select(*POSITION, "broker_ts", "line", "reason").distinct()
 
 
 def audit_event_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,16 +63,16 @@ def audit_event_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ecs_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty-leaf ECS row of each audit event."""
-    return _ecs(spark, data_dir, keep=[]).select(*POSITION, *ECS_COLUMNS)
+    return _ecs(spark, data_dir, keep=[]).select(*POSITION, *ECS_COLUMNS).distinct()
 
 
 def ecs_serialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each audit event's ECS document as JSON text, NULLs written explicitly."""
-    return normalize.serialized(_ecs(spark, data_dir, keep=[]))
+    return normalize.serialized(_ecs(spark, data_dir, keep=[])).distinct()
 
 
 def _event_fields(spark: SparkSession, data_dir: str, *columns) -> DataFrame:
-    return _ecs(spark, data_dir, keep=[]).select(*POSITION, *columns)
+    return _ecs(spark, data_dir, keep=[]).select(*POSITION, *columns).distinct()
 
 
 def timestamp_millis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,16 +113,16 @@ def user_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_time_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record time of each audit event, parsed from its stageTimestamp text, which is kept."""
-    ev = _events(spark, data_dir)
+    ev = pipeline.events(read_audit_raw(spark, data_dir))
     t = fields.event_time(F.col("stage_timestamp"))
     return ev.select(*POSITION, "stage_timestamp", t.alias("event_time"),
-                     fields.epoch_seconds(t).alias("epoch_seconds"))
+                     fields.epoch_seconds(t).alias("epoch_seconds")).distinct()
 
 
 def event_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opt-in ingest time of each audit event: the broker time of the record that carried it."""
     rows = _ecs(spark, data_dir)
-    return rows.select(*POSITION, "row_id", F.col("broker_ts").alias("event_ingested"))
+    return rows.select(*POSITION, "row_id", F.col("broker_ts").alias("event_ingested")).distinct()
 
 
 # --- deduplication and the document table ---------------------------------------------------------
@@ -132,7 +136,7 @@ def build_ecs_table(spark: SparkSession, raw: DataFrame, table_path: str, quaran
     """The batch normalisation job: deduplicated ECS rows keyed on row_id to ``table_path``, rejected
     records with their reason to ``quarantine_path``. Both are overwritten, so a rerun replaces rows."""
     pipeline.deduplicated(raw).write.mode("overwrite").parquet(table_path)
-    decode.rejects(raw.distinct()).write.mode("overwrite").parquet(quarantine_path)
+    decode.rejects(raw).distinct().write.mode("overwrite").parquet(quarantine_path)
 
 
 def ecs_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +181,8 @@ def allowlist_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exec_approval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval stamp of every ECS row (one per audit event) against the live grants."""
-    rows = _ecs(spark, data_dir, keep=[])
+    rows = (_ecs(spark, data_dir, keep=[])
+            .select(*POSITION, "row_id", "cluster_name", "user_roles", "subresource").distinct())
     stamped = pipeline.approved(rows, read_allowlist_log(spark, data_dir), POSITION)
     return stamped.select(*POSITION, "row_id", "cluster_name", "user_roles", "subresource", "approved_exec")
 
@@ -188,7 +193,7 @@ def build_approved_table(spark: SparkSession, raw: DataFrame, log: DataFrame, ta
     changelog is folded before stamping. Outputs are overwritten, so a rerun replaces rows."""
     table = pipeline.deduplicated(raw).drop("broker_ts")
     pipeline.approved(table, log, ["row_id"]).write.mode("overwrite").parquet(table_path)
-    decode.rejects(raw.distinct()).write.mode("overwrite").parquet(quarantine_path)
+    decode.rejects(raw).distinct().write.mode("overwrite").parquet(quarantine_path)
 
 
 def exec_approval_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,9 +306,9 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Distinct lines are counted on a SHA-256 digest of the line, so the shuffle carries 32 bytes per row
     instead of the whole line.
     """
-    ev = _events(spark, data_dir)
-    rows = ev.select(fields.row_id(F.col("audit_id"), F.col("stage")).alias("row_id"), "topic_partition",
-                     "broker_ts", F.unhex(F.sha2(F.col("line"), 256)).alias("_line_digest"))
+    ev = pipeline.events(read_audit_raw(spark, data_dir))
+    rows = ev.select(fields.row_id(F.col("audit_id"), F.col("stage")).alias("row_id"), *POSITION,
+                     "broker_ts", F.unhex(F.sha2(F.col("line"), 256)).alias("_line_digest")).distinct()
     return (rows.groupBy("row_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_distinct("_line_digest").alias("distinct_lines"),
@@ -316,10 +321,11 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipping_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p95/p99 and exact max of shipping lag (stage time to broker time) per cluster and
     event hour. ``percentile_approx`` aggregates partially, so a hot cluster-hour stays balanced."""
-    ev = _events(spark, data_dir).withColumn("_t", fields.event_time(F.col("stage_timestamp")))
+    ev = pipeline.events(read_audit_raw(spark, data_dir)).withColumn("_t", fields.event_time(F.col("stage_timestamp")))
     lag = (F.unix_micros("broker_ts") - F.unix_micros("_t")) / F.lit(1_000_000.0)
     rows = ev.filter(F.col("_t").isNotNull()).select(
-        F.col("cluster").alias("cluster_name"), F.date_trunc("hour", "_t").alias("event_hour"), lag.alias("lag"))
+        *POSITION, F.col("cluster").alias("cluster_name"), F.date_trunc("hour", "_t").alias("event_hour"),
+        lag.alias("lag")).distinct()
     q = F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy)
     return (rows.groupBy("cluster_name", "event_hour")
             .agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"), F.max("lag").alias("max_lag_seconds"))
@@ -416,7 +422,8 @@ def raw_ecs_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hop_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records at each hop of the flow: raw, normalized, rejected, deduplicated, ecs_topic, indexed."""
-    decoded = decode.decode_lines(_distinct_raw(spark, data_dir))
+    decoded = (decode.decode_lines(read_audit_raw(spark, data_dir))
+               .select(*POSITION, decode.REASON, "audit_id", "stage").distinct())
     ok = F.col(decode.REASON).isNull()
     raw_counts = decoded.agg(
         F.count(F.lit(1)).alias("raw"),
