@@ -1,0 +1,310 @@
+"""Reference SQL (DuckDB dialect) for the queries whose result plain SQL can state, used by the tests to
+check the Spark jobs. The tables are views named ``audit_raw``, ``allowlist_log`` and ``ecs_topic``.
+
+Each constant is a complete statement. The audit statements share one common table expression that
+decodes a line with DuckDB's JSON functions by the same rules as the Spark decoder (strict JSON object,
+typed read members, first reject reason).
+"""
+
+_DECODED_EVENTS = r"""
+WITH raw AS (SELECT DISTINCT * FROM audit_raw),
+parsed AS (
+  SELECT *, CASE WHEN json_valid(line) THEN line END AS j FROM raw
+),
+checked AS (
+  SELECT *,
+    CASE WHEN j IS NOT NULL THEN json_type(j) END AS top_type,
+    CASE WHEN j IS NOT NULL AND json_type(j) = 'OBJECT' THEN (
+      coalesce(json_type(j, '$.kind') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(j, '$.level') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(j, '$.auditID') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(j, '$.stage') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(j, '$.requestURI') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(j, '$.verb') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(j, '$.userAgent') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(j, '$.cluster') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(j, '$.requestReceivedTimestamp') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(j, '$.stageTimestamp') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(j, '$.user') IN ('OBJECT', 'NULL'), true)
+      AND coalesce(json_type(j, '$.objectRef') IN ('OBJECT', 'NULL'), true)
+      AND coalesce(json_type(j, '$.responseStatus') IN ('OBJECT', 'NULL'), true)
+      AND coalesce(json_type(j, '$.user.username') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(j, '$.user.uid') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(j, '$.objectRef.resource') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(j, '$.objectRef.namespace') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(j, '$.objectRef.name') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(j, '$.objectRef.subresource') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(j, '$.responseStatus.code') = 'NULL'
+                   OR (json_type(j, '$.responseStatus.code') IN ('BIGINT', 'UBIGINT')
+                       AND TRY_CAST(json_extract(j, '$.responseStatus.code') AS INTEGER) IS NOT NULL), true)
+      AND coalesce(json_type(j, '$.user.groups') = 'NULL'
+                   OR (json_type(j, '$.user.groups') = 'ARRAY'
+                       AND coalesce(list_bool_and(list_transform(json_extract(j, '$.user.groups[*]'),
+                                                  lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true)), true)
+      AND coalesce(json_type(j, '$.sourceIPs') = 'NULL'
+                   OR (json_type(j, '$.sourceIPs') = 'ARRAY'
+                       AND coalesce(list_bool_and(list_transform(json_extract(j, '$.sourceIPs[*]'),
+                                                  lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true)), true)
+      AND coalesce(json_type(j, '$.annotations') = 'NULL'
+                   OR (json_type(j, '$.annotations') = 'OBJECT'
+                       AND coalesce(list_bool_and(list_transform(json_extract(j, '$.annotations.*'),
+                                                  lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true)), true)
+    ) END AS types_ok
+  FROM parsed
+),
+decoded AS (
+  SELECT topic_partition, topic_offset, broker_ts, line,
+    CASE WHEN line IS NULL THEN 'null'
+         WHEN j IS NULL THEN 'malformed'
+         WHEN top_type <> 'OBJECT' THEN 'not_object'
+         WHEN NOT types_ok THEN 'bad_type'
+         WHEN json_extract_string(j, '$.kind') IS DISTINCT FROM 'Event' THEN 'not_event'
+    END AS reason,
+    CASE WHEN top_type = 'OBJECT' AND types_ok THEN j END AS doc
+  FROM checked
+),
+events AS (
+  SELECT topic_partition, topic_offset, broker_ts, line,
+    json_extract_string(doc, '$.auditID') AS audit_id,
+    json_extract_string(doc, '$.stage') AS stage,
+    json_extract_string(doc, '$.verb') AS verb,
+    json_extract_string(doc, '$.objectRef.subresource') AS subresource,
+    TRY_CAST(json_extract(doc, '$.responseStatus.code') AS INTEGER) AS status_code,
+    json_extract_string(doc, '$.stageTimestamp') AS stage_timestamp,
+    json_extract_string(doc, '$.requestReceivedTimestamp') AS event_start,
+    json_extract_string(doc, '$.cluster') AS cluster,
+    json_extract_string(doc, '$.user.username') AS username,
+    json_extract_string(doc, '$.user.uid') AS uid,
+    CASE WHEN json_type(doc, '$.user.groups') = 'ARRAY'
+         THEN json_extract_string(doc, '$.user.groups[*]') ELSE [] END AS user_roles,
+    CASE WHEN json_type(doc, '$.sourceIPs') = 'ARRAY'
+         THEN json_extract_string(doc, '$.sourceIPs[*]')[1] END AS source_ip,
+    CASE WHEN json_type(doc, '$.annotations') = 'OBJECT'
+         THEN json_extract_string(json_extract(doc, '$.annotations'), '/authorization.k8s.io~1decision') END
+         AS authz_decision
+  FROM decoded WHERE reason IS NULL
+),
+rows AS (
+  SELECT *, coalesce(audit_id, 'None') || ':' || coalesce(stage, 'None') AS row_id,
+    regexp_replace(stage_timestamp, '^(.*?\.[0-9]{3})[0-9]+', '\1') AS at_timestamp,
+    CASE WHEN regexp_full_match(stage_timestamp,
+           '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
+         THEN timezone('UTC', TRY_CAST(regexp_replace(stage_timestamp, '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ))
+    END AS event_time,
+    CASE WHEN regexp_full_match(event_start,
+           '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
+         THEN timezone('UTC', TRY_CAST(regexp_replace(event_start, '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ))
+    END AS start_time
+  FROM events
+),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_id
+                                 ORDER BY broker_ts DESC, topic_partition DESC, topic_offset DESC) AS rn
+    FROM rows) WHERE rn = 1
+),
+valid AS (
+  SELECT * FROM allowlist_log WHERE grant_body IS NULL OR json_valid(grant_body)
+),
+live AS (
+  SELECT grant_key, log_offset, grant_body, created_ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY grant_key ORDER BY log_offset DESC) AS rn FROM valid
+  ) WHERE rn = 1 AND grant_body IS NOT NULL
+)
+"""
+
+#: Every raw record that does not become an audit event, with the first reason it fails.
+DECODE_REJECTS_SQL = _DECODED_EVENTS + """
+SELECT topic_partition, topic_offset, broker_ts, line, reason FROM decoded WHERE reason IS NOT NULL
+"""
+
+#: Outcome of each audit event's response code.
+EVENT_OUTCOME_SQL = _DECODED_EVENTS + """
+SELECT topic_partition, topic_offset, status_code,
+  CASE WHEN status_code IS NULL THEN 'unknown' WHEN status_code < 400 THEN 'success' ELSE 'failure' END
+    AS event_outcome
+FROM rows
+"""
+
+#: Action of each audit event: its subresource when not empty, else its verb.
+EVENT_ACTION_SQL = _DECODED_EVENTS + """
+SELECT topic_partition, topic_offset, subresource, verb, coalesce(nullif(subresource, ''), verb) AS event_action
+FROM rows
+"""
+
+#: Natural key of each audit row.
+ROW_ID_SQL = _DECODED_EVENTS + """
+SELECT topic_partition, topic_offset, audit_id AS event_id, stage, row_id FROM rows
+"""
+
+#: First source address of each audit event.
+SOURCE_IP_SQL = _DECODED_EVENTS + """
+SELECT topic_partition, topic_offset, source_ip FROM rows
+"""
+
+#: Authorisation decision annotation of each audit event.
+AUTHZ_DECISION_SQL = _DECODED_EVENTS + """
+SELECT topic_partition, topic_offset, authz_decision FROM rows
+"""
+
+#: Stage timestamp cut to milliseconds.
+TIMESTAMP_MILLIS_SQL = _DECODED_EVENTS + """
+SELECT topic_partition, topic_offset, stage_timestamp AS stage_timestamp_raw, at_timestamp FROM rows
+"""
+
+#: Ingest time of each audit event: the broker time of the record that carried it.
+EVENT_INGESTED_SQL = _DECODED_EVENTS + """
+SELECT topic_partition, topic_offset, row_id, broker_ts AS event_ingested FROM rows
+"""
+
+#: Row ids delivered more than once, with how they were delivered.
+REDELIVERY_REPORT_SQL = _DECODED_EVENTS + """
+SELECT row_id, count(*) AS deliveries, count(DISTINCT line) AS distinct_lines,
+  count(DISTINCT topic_partition) AS partitions, min(broker_ts) AS first_broker_ts, max(broker_ts) AS last_broker_ts
+FROM rows GROUP BY row_id HAVING count(*) >= 2
+"""
+
+#: Records at each hop of the flow.
+HOP_RECORD_COUNTS_SQL = _DECODED_EVENTS + """,
+topic AS (
+  SELECT DISTINCT topic_partition, topic_offset, doc FROM ecs_topic
+),
+topic_rows AS (
+  SELECT CASE WHEN json_valid(doc) AND json_type(doc) = 'OBJECT'
+                   AND json_type(doc, '$.k8s.audit.row_id') = 'VARCHAR'
+                   AND json_extract_string(doc, '$.k8s.audit.row_id') <> ''
+              THEN json_extract_string(doc, '$.k8s.audit.row_id') END AS row_id
+  FROM topic
+)
+SELECT 'raw' AS hop, (SELECT count(*) FROM decoded) AS records
+UNION ALL SELECT 'normalized', (SELECT count(*) FROM decoded WHERE reason IS NULL)
+UNION ALL SELECT 'rejected', (SELECT count(*) FROM decoded WHERE reason IS NOT NULL)
+UNION ALL SELECT 'deduplicated', (SELECT count(DISTINCT row_id) FROM rows)
+UNION ALL SELECT 'ecs_topic', (SELECT count(*) FROM topic)
+UNION ALL SELECT 'indexed', (SELECT count(DISTINCT row_id) FROM topic_rows)
+"""
+
+_VALID_LOG = """
+WITH valid AS (
+  SELECT * FROM allowlist_log WHERE grant_body IS NULL OR json_valid(grant_body)
+)
+"""
+
+#: Live grants: last valid record per key, tombstones removed.
+ALLOWLIST_STATE_SQL = _VALID_LOG + """
+SELECT grant_key, log_offset, grant_body, created_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY grant_key ORDER BY log_offset DESC) AS rn FROM valid
+) WHERE rn = 1 AND grant_body IS NOT NULL
+"""
+
+#: Live grants as of the last record created before 2026-03-05T12:00:00Z.
+ALLOWLIST_STATE_AS_OF_SQL = _VALID_LOG + """
+SELECT grant_key, log_offset, grant_body, created_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY grant_key ORDER BY log_offset DESC) AS rn FROM valid
+  WHERE log_offset <= (SELECT max(log_offset) FROM allowlist_log
+                       WHERE created_ts < TIMESTAMPTZ '2026-03-05 12:00:00+00')
+) WHERE rn = 1 AND grant_body IS NOT NULL
+"""
+
+#: Each key's final record, whatever its body.
+ALLOWLIST_COMPACTION_SQL = """
+SELECT grant_key, log_offset, grant_body, created_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY grant_key ORDER BY log_offset DESC) AS rn FROM allowlist_log
+) WHERE rn = 1
+"""
+
+#: Every period during which a key was live.
+ALLOWLIST_KEY_HISTORY_SQL = _VALID_LOG + """,
+runs AS (
+  SELECT *, coalesce(sum(CASE WHEN grant_body IS NULL THEN 1 ELSE 0 END) OVER (
+    PARTITION BY grant_key ORDER BY log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run
+  FROM valid
+)
+SELECT grant_key,
+  min(log_offset) FILTER (WHERE grant_body IS NOT NULL) AS granted_offset,
+  arg_min(created_ts, log_offset) FILTER (WHERE grant_body IS NOT NULL) AS granted_ts,
+  max(log_offset) FILTER (WHERE grant_body IS NULL) AS revoked_offset,
+  arg_max(created_ts, log_offset) FILTER (WHERE grant_body IS NULL) AS revoked_ts,
+  count(grant_body) AS grants
+FROM runs GROUP BY grant_key, run HAVING count(grant_body) > 0
+"""
+
+#: Start or end marker of each audit event.
+EVENT_TYPE_SQL = _DECODED_EVENTS + """
+SELECT topic_partition, topic_offset, stage,
+  [CASE WHEN stage = 'ResponseStarted' THEN 'start' ELSE 'end' END] AS event_type
+FROM rows
+"""
+
+#: User name, id and roles of each audit event.
+USER_IDENTITY_SQL = _DECODED_EVENTS + """
+SELECT topic_partition, topic_offset, username AS user_name, uid AS user_id, user_roles FROM rows
+"""
+
+#: Record time of each audit event.
+EVENT_TIME_ASSIGN_SQL = _DECODED_EVENTS + """
+SELECT topic_partition, topic_offset, stage_timestamp, event_time,
+  epoch_us(event_time) / 1000000.0 AS epoch_seconds
+FROM rows
+"""
+
+#: Exec approval of each audit event against the live grants.
+EXEC_APPROVAL_SQL = _DECODED_EVENTS + """
+SELECT topic_partition, topic_offset, row_id, cluster AS cluster_name, user_roles, subresource,
+  CASE WHEN subresource = 'exec' THEN
+    cluster IS NOT NULL AND coalesce(list_has_any(list_transform(user_roles, lambda r: cluster || ':' || r),
+                                                  (SELECT coalesce(list(grant_key), []) FROM live)), false)
+  END AS approved_exec
+FROM rows
+"""
+
+#: Live grants that no deduplicated exec row used.
+UNUSED_GRANTS_SQL = _DECODED_EVENTS + """,
+used AS (
+  SELECT DISTINCT cluster || ':' || role AS grant_key
+  FROM (SELECT cluster, unnest(user_roles) AS role FROM latest WHERE subresource = 'exec' AND cluster IS NOT NULL)
+)
+SELECT grant_key, log_offset, grant_body, created_ts FROM live WHERE grant_key NOT IN (SELECT grant_key FROM used)
+"""
+
+#: The stages of each request side by side, and the request's duration.
+REQUEST_STAGE_PAIRS_SQL = _DECODED_EVENTS + """
+SELECT audit_id AS event_id, list_sort(list_distinct(list(stage))) AS stages, count(*) AS rows,
+  min(start_time) AS received_time,
+  max(CASE WHEN stage = 'ResponseComplete' THEN event_time END) AS complete_time,
+  epoch_us(max(CASE WHEN stage = 'ResponseComplete' THEN event_time END)) - epoch_us(min(start_time)) AS duration_us
+FROM latest WHERE audit_id IS NOT NULL GROUP BY audit_id
+"""
+
+#: Rows of one request whose millisecond timestamps collide.
+MILLISECOND_COLLISIONS_SQL = _DECODED_EVENTS + """
+SELECT audit_id AS event_id, at_timestamp, list_sort(list_distinct(list(row_id))) AS row_ids,
+  list_sort(list_distinct(list(stage_timestamp))) AS raw_timestamps
+FROM latest WHERE audit_id IS NOT NULL AND at_timestamp IS NOT NULL
+GROUP BY audit_id, at_timestamp HAVING count(DISTINCT row_id) >= 2
+"""
+
+#: Name -> reference statement, for every query stated here.
+REFERENCE_SQL = {
+    "decode_rejects": DECODE_REJECTS_SQL,
+    "event_outcome": EVENT_OUTCOME_SQL,
+    "event_action": EVENT_ACTION_SQL,
+    "row_id": ROW_ID_SQL,
+    "source_ip": SOURCE_IP_SQL,
+    "authz_decision": AUTHZ_DECISION_SQL,
+    "timestamp_millis": TIMESTAMP_MILLIS_SQL,
+    "event_ingested": EVENT_INGESTED_SQL,
+    "redelivery_report": REDELIVERY_REPORT_SQL,
+    "hop_record_counts": HOP_RECORD_COUNTS_SQL,
+    "allowlist_state": ALLOWLIST_STATE_SQL,
+    "allowlist_state_as_of": ALLOWLIST_STATE_AS_OF_SQL,
+    "allowlist_compaction": ALLOWLIST_COMPACTION_SQL,
+    "allowlist_key_history": ALLOWLIST_KEY_HISTORY_SQL,
+    "event_type": EVENT_TYPE_SQL,
+    "user_identity": USER_IDENTITY_SQL,
+    "event_time_assign": EVENT_TIME_ASSIGN_SQL,
+    "exec_approval": EXEC_APPROVAL_SQL,
+    "unused_grants": UNUSED_GRANTS_SQL,
+    "request_stage_pairs": REQUEST_STAGE_PAIRS_SQL,
+    "millisecond_collisions": MILLISECOND_COLLISIONS_SQL,
+}
