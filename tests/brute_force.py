@@ -199,3 +199,95 @@ def approve(doc, live_keys):
         return None
     c = doc["cluster_name"]
     return c is not None and any(f"{c}:{r}" in live_keys for r in doc["user_roles"] or [])
+
+
+ECS_LEAVES = [
+    ("@timestamp", "at_timestamp", "string"), ("event.id", "event_id", "string"),
+    ("event.start", "event_start", "string"), ("event.end", "event_end", "string"),
+    ("event.type", "event_type", "array"), ("event.kind", "event_kind", "string"),
+    ("event.action", "event_action", "string"), ("event.outcome", "event_outcome", "string"),
+    ("event.dataset", "event_dataset", "string"), ("user.name", "user_name", "string"),
+    ("user.id", "user_id", "string"), ("user.roles", "user_roles", "array"), ("source.ip", "source_ip", "string"),
+    ("k8s.audit.stage", "stage", "string"), ("k8s.audit.level", "level", "string"),
+    ("k8s.audit.verb", "verb", "string"), ("k8s.audit.subresource", "subresource", "string"),
+    ("k8s.audit.request_uri", "request_uri", "string"),
+    ("k8s.audit.stage_timestamp_raw", "stage_timestamp_raw", "string"),
+    ("k8s.audit.row_id", "row_id", "string"), ("k8s.audit.exec_command", "exec_command", "array"),
+    ("k8s.audit.authz_decision", "authz_decision", "string"), ("orchestrator.type", "orchestrator_type", "string"),
+    ("orchestrator.cluster.name", "cluster_name", "string"), ("orchestrator.namespace", "namespace", "string"),
+    ("orchestrator.resource.type", "resource_type", "string"),
+    ("orchestrator.resource.name", "resource_name", "string"), ("http.request.method", "http_method", "string"),
+    ("http.response.status_code", "status_code", "int"), ("user_agent.original", "user_agent", "string"),
+]
+SECTIONS = ["event", "user", "source", "k8s", "k8s.audit", "orchestrator", "orchestrator.cluster",
+            "orchestrator.resource", "http", "http.request", "http.response", "user_agent"]
+_MISSING = object()
+
+
+def walk(doc, path):
+    cur = doc
+    for part in [path] if path == "@timestamp" else path.split("."):
+        if not isinstance(cur, dict) or part not in cur:
+            return _MISSING
+        cur = cur[part]
+    return cur
+
+
+def _typed_ok(v, kind):
+    if v is None or v is _MISSING:
+        return True
+    if kind == "string":
+        return isinstance(v, str)
+    if kind == "array":
+        return isinstance(v, list) and all(e is None or isinstance(e, str) for e in v)
+    if kind == "int":
+        return type(v) is int and -2**31 <= v < 2**31
+    if kind == "boolean":
+        return isinstance(v, bool)
+    raise ValueError(kind)
+
+
+def validate_doc(text):
+    ok, doc = strict_load(text)
+    if not ok:
+        return "not_json"
+    if not isinstance(doc, dict):
+        return "not_object"
+    for s in SECTIONS:
+        v = walk(doc, s)
+        if v is not _MISSING and v is not None and not isinstance(v, dict):
+            return "wrong_type"
+    for path, _, kind in ECS_LEAVES + [("k8s.audit.approved_exec", None, "boolean")]:
+        if not _typed_ok(walk(doc, path), kind):
+            return "wrong_type"
+    rid = walk(doc, "k8s.audit.row_id")
+    if rid is _MISSING or rid is None or rid == "":
+        return "no_row_id"
+    return None
+
+
+def topic_index(topic_rows):
+    """topic_rows: (partition, offset, broker_ts, doc). {row_id: parsed doc} of the latest valid record."""
+    best = {}
+    for p, o, ts, text in topic_rows:
+        ok, doc = strict_load(text)
+        if not ok or not isinstance(doc, dict):
+            continue
+        rid = walk(doc, "k8s.audit.row_id")
+        if not isinstance(rid, str) or rid == "":
+            continue
+        if rid not in best or (ts, p, o) > best[rid][0]:
+            best[rid] = ((ts, p, o), doc)
+    return {k: v[1] for k, v in best.items()}
+
+
+def diff(raw_doc, topic_doc):
+    out = []
+    for path, column, kind in ECS_LEAVES:
+        t = walk(topic_doc, path)
+        t = None if t is _MISSING else t
+        r = raw_doc[column]
+        same = _typed_ok(t, kind) and (t == r) and type(t) is type(r) if t is not None and r is not None else t == r
+        if not same:
+            out.append(path)
+    return sorted(out)
