@@ -267,6 +267,36 @@ def unused_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.join(used, "grant_key", "left_anti").select(*allowlist.LOG_COLUMNS)
 
 
+def grant_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each live grant, the exec activity it approves today: exec rows, requests, users, and the
+    first and last event time, so a review can see how much each grant is used and by whom.
+
+    Each deduplicated exec row is expanded to one ``cluster:role`` key per distinct role and joined to
+    the live keys (broadcast behind the same size check as the approval stamp); a row approved by two
+    grants counts for both. Aggregation per key is partial, so a busy grant stays balanced.
+    """
+    live = allowlist.fold(read_allowlist_log(spark, data_dir))
+    probes = (pipeline.exec_rows(_table(spark, data_dir))
+              .filter(F.col("cluster_name").isNotNull())
+              .select("row_id", "event_id", "user_name", fields.event_time(F.col("stage_timestamp_raw")).alias("t"),
+                      "cluster_name", F.explode(F.array_distinct("user_roles")).alias("role"))
+              .filter(F.col("role").isNotNull())
+              .withColumn("grant_key", F.concat("cluster_name", F.lit(":"), "role")))
+    keys = live.select("grant_key")
+    small = keys.count() <= approval.BROADCAST_PAIRS_LIMIT
+    used = probes.join(F.broadcast(keys) if small else keys, "grant_key")
+    usage = used.groupBy("grant_key").agg(
+        F.count(F.lit(1)).alias("exec_rows"),
+        F.count_distinct("event_id").alias("requests"),
+        F.count_distinct("user_name").alias("users"),
+        F.min("t").alias("first_seen"),
+        F.max("t").alias("last_seen"))
+    return (live.join(usage, "grant_key", "left")
+            .select("grant_key", "log_offset", F.coalesce("exec_rows", F.lit(0)).alias("exec_rows"),
+                    F.coalesce("requests", F.lit(0)).alias("requests"), F.coalesce("users", F.lit(0)).alias("users"),
+                    "first_seen", "last_seen"))
+
+
 # --- analyst queries ------------------------------------------------------------------------------
 
 def denied_exec_attempts(spark: SparkSession, data_dir: str) -> DataFrame:

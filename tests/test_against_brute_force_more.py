@@ -85,3 +85,27 @@ def test_shipping_lag_quantiles_within_rank_tolerance(spark, path):
             exact_rank = math.ceil(q * len(lags))
             ranks = [i + 1 for i, v in enumerate(lags) if math.isclose(v, value, abs_tol=1e-6)]
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= tol, (key, q)
+
+
+def test_grant_usage(spark, path):
+    live = bf.fold(_log_rows(path))
+    usage = {k: [0, set(), set(), []] for k in live}
+    for _, (_, _, doc) in bf.dedupe(bf.ecs_rows(_raw_rows(path))).items():
+        if doc["subresource"] != "exec" or doc["cluster_name"] is None:
+            continue
+        for role in set(r for r in doc["user_roles"] if r is not None):
+            key = f"{doc['cluster_name']}:{role}"
+            if key in usage:
+                u = usage[key]
+                u[0] += 1
+                if doc["event_id"] is not None:
+                    u[1].add(doc["event_id"])
+                if doc["user_name"] is not None:
+                    u[2].add(doc["user_name"])
+                t = bf.event_time(doc["stage_timestamp_raw"])
+                if t is not None:
+                    u[3].append(t)
+    expected = {k: (live[k][0], n, len(ids), len(users), min(ts) if ts else None, max(ts) if ts else None)
+                for k, (n, ids, users, ts) in usage.items()}
+    got = {r.grant_key: tuple(r)[1:] for r in batch.grant_usage(spark, path).collect()}
+    assert got == expected
