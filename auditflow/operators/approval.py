@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from auditflow.functions.fields import event_time
 from auditflow.operators.allowlist import grant_splits, valid_records
 from auditflow.operators.scan import last_before, time_bucket
+from auditflow.session import snapshot
 
 #: Most (cluster, group) pairs that may be broadcast to every task.
 BROADCAST_PAIRS_LIMIT = 1_000_000
@@ -61,7 +62,10 @@ def stamp_as_of(exec_rows: DataFrame, log: DataFrame, bucket_seconds: int = 3600
     per key over probes and records together (records first on equal times), bucketed by time so that a
     busy key is spread over many tasks. A row with no event time, no cluster or no role is not approved.
     """
-    rows = exec_rows.withColumn("event_time", event_time(F.col("stage_timestamp_raw")))
+    # The exec rows feed three branches (probes, the per-bucket carry, the final join); they are a small
+    # share of all rows, so they are computed once and read back rather than decoded three times.
+    rows = snapshot(exec_rows.select("row_id", "stage_timestamp_raw", "cluster_name", "user_name", "user_roles")
+                    .withColumn("event_time", event_time(F.col("stage_timestamp_raw"))))
     probes = (rows.filter(F.col("event_time").isNotNull() & F.col("cluster_name").isNotNull())
               .select("row_id", "event_time", "cluster_name", F.explode(F.array_distinct("user_roles")).alias("_role"))
               .filter(F.col("_role").isNotNull())

@@ -20,7 +20,8 @@ from auditflow.operators import allowlist, approval, decode, normalize
 from auditflow.operators.documents import index_entries, topic_documents
 from auditflow.plans import pipeline
 from auditflow.schemas import AUDIT_COLUMNS, ECS_COLUMNS, ECS_LAYOUT, ECS_OPTIONAL_LEAVES, ECS_SECTIONS, POSITION
-from auditflow.session import run_dir
+from auditflow.operators.dedupe import latest_delivery
+from auditflow.session import run_dir, snapshot
 from auditflow.sources.tables import read_allowlist_log, read_audit_raw, read_ecs_topic
 
 
@@ -132,11 +133,34 @@ def dedupe_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table(spark, data_dir)
 
 
+def _decode_once(spark: SparkSession, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(ECS rows, rejected records) of ``raw`` from a single decoding pass.
+
+    Decoding is the costly step, and the table and the quarantine both need it, so the decoded records
+    are written once to a staging table under the shared checkpoint folder, partitioned by outcome, and
+    both outputs read their part of it.
+    """
+    staging = run_dir(spark, "decoded")
+    decoded = decode.decode_lines(raw)
+    accepted = F.col(decode.REASON).isNull()
+    staged = decoded.select(
+        *POSITION, "broker_ts", *normalize.ecs_columns(), F.when(~accepted, F.col("line")).alias("line"),
+        F.col(decode.REASON).alias("reason"),
+        F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"))
+    staged.write.mode("overwrite").partitionBy("outcome").parquet(staging)
+    stored = spark.read.parquet(staging)
+    rows = stored.filter(F.col("outcome") == "accepted").select(*POSITION, "broker_ts", *ECS_COLUMNS)
+    rejected = (stored.filter(F.col("outcome") == "rejected")
+                .select(*POSITION, "broker_ts", "line", "reason").distinct())
+    return rows, rejected
+
+
 def build_ecs_table(spark: SparkSession, raw: DataFrame, table_path: str, quarantine_path: str) -> None:
     """The batch normalisation job: deduplicated ECS rows keyed on row_id to ``table_path``, rejected
     records with their reason to ``quarantine_path``. Both are overwritten, so a rerun replaces rows."""
-    pipeline.deduplicated(raw).write.mode("overwrite").parquet(table_path)
-    decode.rejects(raw).distinct().write.mode("overwrite").parquet(quarantine_path)
+    rows, rejected = _decode_once(spark, raw)
+    latest_delivery(rows).select(*POSITION, "broker_ts", *ECS_COLUMNS).write.mode("overwrite").parquet(table_path)
+    rejected.write.mode("overwrite").parquet(quarantine_path)
 
 
 def ecs_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,9 +215,10 @@ def build_approved_table(spark: SparkSession, raw: DataFrame, log: DataFrame, ta
                          quarantine_path: str) -> None:
     """The batch enrichment job: deduplicated, approval-stamped documents keyed on row_id. The whole
     changelog is folded before stamping. Outputs are overwritten, so a rerun replaces rows."""
-    table = pipeline.deduplicated(raw).drop("broker_ts")
+    rows, rejected = _decode_once(spark, raw)
+    table = latest_delivery(rows).select(*POSITION, *ECS_COLUMNS)
     pipeline.approved(table, log, ["row_id"]).write.mode("overwrite").parquet(table_path)
-    decode.rejects(raw).distinct().write.mode("overwrite").parquet(quarantine_path)
+    rejected.write.mode("overwrite").parquet(quarantine_path)
 
 
 def exec_approval_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,8 +271,8 @@ def exec_approval_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def approval_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exec rows whose approval then (as of their time) differs from their approval now."""
     log = read_allowlist_log(spark, data_dir)
-    table = _table(spark, data_dir)
-    execs = pipeline.exec_rows(table)
+    execs = snapshot(pipeline.exec_rows(_table(spark, data_dir))
+                     .select("row_id", "stage_timestamp_raw", "cluster_name", "user_name", "user_roles", "subresource"))
     then = approval.stamp_as_of(execs, log).select("row_id", "cluster_name", "user_name",
                                                    F.col("approved_exec").alias("approved_then"))
     now = pipeline.approved(execs, log, ["row_id"]).select("row_id", F.col("approved_exec").alias("approved_now"))

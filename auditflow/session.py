@@ -65,3 +65,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
+def snapshot(df):
+    """``df`` computed once and written to the shared checkpoint folder (``DataFrame.checkpoint``), so
+    that several branches of a plan read it instead of recomputing it, a static side stays fixed while
+    a stream runs, and the loss of an executor does not lose it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

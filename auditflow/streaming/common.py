@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from auditflow.session import checkpoint_root
+from auditflow.session import snapshot
 
 BATCH = "batch_id"
 
@@ -46,13 +46,6 @@ def earlier_batches(spark, path: str, batch_id: int, schema: str) -> DataFrame:
     return spark.read.parquet(path).filter(F.col(BATCH) < batch_id)
 
 
-def snapshot(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once in the shared checkpoint folder, so a static side folded before a stream
-    starts stays fixed while the stream runs, and survives the loss of an executor."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def path_exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -20,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from auditflow.operators import allowlist, approval, dedupe, normalize
 from auditflow.plans import pipeline
 from auditflow.schemas import POSITION
-from auditflow.streaming.common import BATCH, append_batch, earlier_batches, snapshot, start
+from auditflow.session import snapshot
+from auditflow.streaming.common import BATCH, append_batch, earlier_batches, start
 
 
 def spread_stream(stream: DataFrame, partitions: int | None) -> DataFrame:
