@@ -8,8 +8,9 @@ Two plans, chosen by a size check on the live allowlist:
 
 * small allowlist (the usual case): the live keys are cut at every colon into (cluster, group) pairs and
   gathered into one row per cluster, which is broadcast; the audit rows are never shuffled;
-* large allowlist: only the exec rows are expanded to one ``cluster:role`` key per role and joined to
-  the live keys by a shuffle join, then put back beside the untouched non-exec rows.
+* large allowlist: only the exec rows (a small share, computed once into the checkpoint folder) are
+  expanded to one ``cluster:role`` key per role and joined to the live keys by a shuffle join, then put
+  back beside the untouched non-exec rows, which are never shuffled.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def stamp(rows: DataFrame, live: DataFrame, key: list[str], out: str = "approved
         hit = F.coalesce(F.exists("user_roles", lambda r: F.array_contains(F.col("_groups"), r)), F.lit(False))
         verdict = F.when(is_exec(F.col("subresource")), F.col("cluster_name").isNotNull() & hit)
         return joined.withColumn(out, verdict).select(*rows.columns, out)
-    exec_rows = rows.filter(is_exec(F.col("subresource")))
+    exec_rows = snapshot(rows.filter(is_exec(F.col("subresource"))))
     probes = (exec_rows.filter(F.col("cluster_name").isNotNull())
               .select(*key, F.explode(F.array_distinct("user_roles")).alias("_role"), "cluster_name")
               .select(*key, F.concat("cluster_name", F.lit(":"), "_role").alias("grant_key")))
