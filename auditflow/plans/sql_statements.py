@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result plain SQL can state, used by the tests to
-check the Spark jobs. The tables are views named ``audit_raw``, ``allowlist_log`` and ``ecs_topic``.
+"""The queries whose result plain SQL can state, restated in SQL (DuckDB dialect); the tests run these
+statements to check the Spark jobs. The tables are views named ``audit_raw``, ``allowlist_log`` and ``ecs_topic``.
 
 Each constant is a complete statement. The audit statements share one common table expression that
 decodes a line with DuckDB's JSON functions by the same rules as the Spark decoder (strict JSON object,
@@ -284,8 +284,8 @@ FROM latest WHERE audit_id IS NOT NULL AND at_timestamp IS NOT NULL
 GROUP BY audit_id, at_timestamp HAVING count(DISTINCT row_id) >= 2
 """
 
-#: Name -> reference statement, for every query stated here.
-REFERENCE_SQL = {
+#: Query name -> its SQL statement, for every query stated here.
+QUERY_SQL = {
     "decode_rejects": DECODE_REJECTS_SQL,
     "event_outcome": EVENT_OUTCOME_SQL,
     "event_action": EVENT_ACTION_SQL,

@@ -1,4 +1,5 @@
-"""Allowlist fold, compaction, history and exec approval on hand-made changelogs and rows."""
+"""Allowlist fold, compaction, history and exec approval on hand-made changelogs and rows. The keys,
+grant bodies (some deliberately not JSON) and audit rows are made up for the test."""
 
 import datetime as dt
 

@@ -1,5 +1,5 @@
 """Derived fields on hand-made rows, odd ones included, and argv extraction against a plain-Python
-restatement on generated URIs."""
+restatement on generated URIs. All values, including the malformed escapes, are made up for the test."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""The Spark queries against their reference SQL, run by DuckDB over the same tables."""
+"""The Spark queries against their SQL statements, run by DuckDB over the same tables."""
 
 import datetime as dt
 import os
@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from auditflow.plans import batch
-from auditflow.plans.reference_sql import REFERENCE_SQL
+from auditflow.plans.sql_statements import QUERY_SQL
 
 DIRS = ["sf0.01", "odd"]
 
@@ -30,10 +30,10 @@ def _duck(path, sql):
 
 
 @pytest.mark.parametrize("sf", DIRS)
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_query_matches_reference_sql(spark, data_root, sf, name):
+@pytest.mark.parametrize("name", sorted(QUERY_SQL))
+def test_query_matches_its_sql(spark, data_root, sf, name):
     path = os.path.join(data_root, sf)
-    columns, expected = _duck(path, REFERENCE_SQL[name])
+    columns, expected = _duck(path, QUERY_SQL[name])
     got_df = getattr(batch, name)(spark, path)
     assert got_df.columns == columns
     got = [tuple(_norm(x) for x in row) for row in got_df.collect()]
