@@ -19,13 +19,13 @@ def compute_once(df: DataFrame, *columns: Column, keep: list[str] | None = None)
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least as many partitions as the cluster has task slots.
+    """A table scan spread over at least as many partitions as the cluster has task slots.
 
     Parsing JSON costs far more CPU per byte than reading it, so a scan that yields fewer splits than
     there are cores (a small table stored as one row group) would parse on a few cores only. Such input
     is redistributed round-robin before the parse; a scan with enough splits is left as it is, so large
-    tables are never shuffled for this. Streaming input is left as it is (use the source's own
-    partitioning options, such as Kafka's ``minPartitions``).
+    tables are never shuffled for this. Apply it to a plain scan (counting its splits runs nothing);
+    streaming input is left as it is (use the source's own options, such as Kafka's ``minPartitions``).
     """
     if df.isStreaming:
         return df

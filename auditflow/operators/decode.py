@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditflow.functions.jsontext import has_json_type, is_absent, strict_json, typed
-from auditflow.functions.once import compute_once, spread
+from auditflow.functions.once import compute_once
 from auditflow.schemas import AUDIT_COLUMNS, AUDIT_FIELDS, AUDIT_SECTIONS
 
 REASON = "reject_reason"
@@ -40,7 +40,7 @@ def _section_members(section: str) -> list[str]:
 def decode_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the decoded audit columns and ``reject_reason`` (NULL for an accepted audit event) to every
     record of ``raw``; all of ``raw``'s columns are kept. Decoded columns are NULL on malformed lines."""
-    parsed = compute_once(spread(raw), strict_json(F.col(line_col)).alias("_json"))
+    parsed = compute_once(raw, strict_json(F.col(line_col)).alias("_json"))
     with_top = parsed.select("*", F.try_variant_get("_json", "$", _struct_type(_TOP_MEMBERS)).alias("_top"))
     sections = [F.try_variant_get(F.col("_top")[s], "$", _struct_type(_section_members(s))).alias(f"_s_{s}")
                 for s in AUDIT_SECTIONS]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditflow.functions.jsontext import is_object, strict_json
-from auditflow.functions.once import compute_once, spread
+from auditflow.functions.once import compute_once
 from auditflow.operators import dedupe
 from auditflow.operators.normalize import drop_transport_fields, lift_envelope
 
@@ -15,7 +15,7 @@ from auditflow.operators.normalize import drop_transport_fields, lift_envelope
 def topic_documents(topic: DataFrame) -> DataFrame:
     """Document topic records with their parsed doc (``_doc`` VARIANT) and its row_id (NULL when the doc
     is not a JSON object or has no non-empty string row_id)."""
-    parsed = compute_once(spread(topic), strict_json(F.col("doc")).alias("_parsed"))
+    parsed = compute_once(topic, strict_json(F.col("doc")).alias("_parsed"))
     doc = F.when(is_object(F.col("_parsed")), F.col("_parsed"))
     parsed = compute_once(parsed, doc.alias("_doc"), keep=topic.columns)
     rid = F.try_variant_get("_doc", "$.k8s.audit.row_id", "variant")

@@ -25,6 +25,15 @@ from auditflow.session import run_dir, snapshot
 from auditflow.sources.tables import read_allowlist_log, read_audit_raw, read_ecs_topic
 
 
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records, spread over the cluster's cores for parsing when the table has few splits."""
+    return spread(read_audit_raw(spark, data_dir))
+
+
+def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_ecs_topic(spark, data_dir))
+
+
 def _distinct_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_audit_raw(spark, data_dir).distinct()
 
@@ -35,11 +44,11 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ecs(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
     """ECS rows of every raw record, repeats included; callers collapse repeats after projecting."""
-    return pipeline.ecs_rows(read_audit_raw(spark, data_dir), keep)
+    return pipeline.ecs_rows(_raw(spark, data_dir), keep)
 
 
 def _table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.deduplicated(read_audit_raw(spark, data_dir))
+    return pipeline.deduplicated(_raw(spark, data_dir))
 
 
 # --- decoding -------------------------------------------------------------------------------------
@@ -51,7 +60,7 @@ def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: every raw record that is not an audit event, with the first reason it fails."""
-    rejected = decode.rejects(read_audit_raw(spark, data_dir))
+    rejected = decode.rejects(_raw(spark, data_dir))
     return rejected.select(*POSITION, "broker_ts", "line", "reason").distinct()
 
 
@@ -114,7 +123,7 @@ def user_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_time_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record time of each audit event, parsed from its stageTimestamp text, which is kept."""
-    ev = pipeline.events(read_audit_raw(spark, data_dir))
+    ev = pipeline.events(_raw(spark, data_dir))
     t = fields.event_time(F.col("stage_timestamp"))
     return ev.select(*POSITION, "stage_timestamp", t.alias("event_time"),
                      fields.epoch_seconds(t).alias("epoch_seconds")).distinct()
@@ -166,7 +175,7 @@ def build_ecs_table(spark: SparkSession, raw: DataFrame, table_path: str, quaran
 def ecs_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch normalisation job into a fresh work folder and return the written table."""
     out = run_dir(spark, "ecs_table")
-    build_ecs_table(spark, read_audit_raw(spark, data_dir), f"{out}/table", f"{out}/quarantine")
+    build_ecs_table(spark, _raw(spark, data_dir), f"{out}/table", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/table")
 
 
@@ -224,7 +233,7 @@ def build_approved_table(spark: SparkSession, raw: DataFrame, log: DataFrame, ta
 def exec_approval_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch enrichment job into a fresh work folder and return the written table."""
     out = run_dir(spark, "approved_table")
-    build_approved_table(spark, read_audit_raw(spark, data_dir), read_allowlist_log(spark, data_dir),
+    build_approved_table(spark, _raw(spark, data_dir), read_allowlist_log(spark, data_dir),
                          f"{out}/table", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/table")
 
@@ -361,7 +370,7 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Distinct lines are counted on a SHA-256 digest of the line, so the shuffle carries 32 bytes per row
     instead of the whole line.
     """
-    ev = pipeline.events(read_audit_raw(spark, data_dir))
+    ev = pipeline.events(_raw(spark, data_dir))
     rows = ev.select(fields.row_id(F.col("audit_id"), F.col("stage")).alias("row_id"), *POSITION,
                      "broker_ts", F.unhex(F.sha2(F.col("line"), 256)).alias("_line_digest")).distinct()
     return (rows.groupBy("row_id").agg(
@@ -376,7 +385,7 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipping_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p95/p99 and exact max of shipping lag (stage time to broker time) per cluster and
     event hour. ``percentile_approx`` aggregates partially, so a hot cluster-hour stays balanced."""
-    ev = pipeline.events(read_audit_raw(spark, data_dir)).withColumn("_t", fields.event_time(F.col("stage_timestamp")))
+    ev = pipeline.events(_raw(spark, data_dir)).withColumn("_t", fields.event_time(F.col("stage_timestamp")))
     lag = (F.unix_micros("broker_ts") - F.unix_micros("_t")) / F.lit(1_000_000.0)
     rows = ev.filter(F.col("_t").isNotNull()).select(
         *POSITION, F.col("cluster").alias("cluster_name"), F.date_trunc("hour", "_t").alias("event_hour"),
@@ -432,8 +441,8 @@ def _leaf_path(path: str) -> str:
 
 def ecs_topic_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each document on the topic against the declared ECS layout before it is indexed."""
-    topic = read_ecs_topic(spark, data_dir)
-    parsed = compute_once(spread(topic), strict_json(F.col("doc")).alias("_v"), keep=POSITION)
+    topic = _topic(spark, data_dir)
+    parsed = compute_once(topic, strict_json(F.col("doc")).alias("_v"), keep=POSITION)
     v = F.col("_v")
     checks = []
     for section in ECS_SECTIONS:
@@ -456,7 +465,7 @@ def ecs_topic_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_ecs_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each row_id's deduplicated raw document with the latest document on the topic."""
     raw_side = _table(spark, data_dir).select(*[F.col(c).alias(f"r_{c}") for c in ECS_COLUMNS])
-    topic = index_entries(read_ecs_topic(spark, data_dir))
+    topic = index_entries(_topic(spark, data_dir))
     topic_cols = []
     for path, column, kind in ECS_LAYOUT:
         member = F.try_variant_get("_doc", _leaf_path(path), "variant")
@@ -477,7 +486,7 @@ def raw_ecs_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hop_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records at each hop of the flow: raw, normalized, rejected, deduplicated, ecs_topic, indexed."""
-    decoded = (decode.decode_lines(read_audit_raw(spark, data_dir))
+    decoded = (decode.decode_lines(_raw(spark, data_dir))
                .select(*POSITION, decode.REASON, "audit_id", "stage").distinct())
     ok = F.col(decode.REASON).isNull()
     raw_counts = decoded.agg(
