@@ -67,9 +67,10 @@ def ecs_rows(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return events.select(*POSITION, *keep, *ecs_columns())
 
 
-def ecs_document(approved_exec: Column | None = None) -> Column:
+def ecs_document(approved_exec: Column | None = None, ingested: Column | None = None) -> Column:
     """The nested ECS document struct over an ECS row. With ``approved_exec``, the member
-    ``k8s.audit.approved_exec`` is added."""
+    ``k8s.audit.approved_exec`` is added; with ``ingested`` (opt-in, outside the default document),
+    ``event.ingested``."""
     c = F.col
     audit = [c("stage"), c("level"), c("verb"), c("subresource"), c("request_uri"), c("stage_timestamp_raw"),
              c("row_id"), c("exec_command"), c("authz_decision")]
@@ -79,7 +80,8 @@ def ecs_document(approved_exec: Column | None = None) -> Column:
         c("at_timestamp").alias("@timestamp"),
         F.struct(c("event_id").alias("id"), c("event_start").alias("start"), c("event_end").alias("end"),
                  c("event_type").alias("type"), c("event_kind").alias("kind"), c("event_action").alias("action"),
-                 c("event_outcome").alias("outcome"), c("event_dataset").alias("dataset")).alias("event"),
+                 c("event_outcome").alias("outcome"), c("event_dataset").alias("dataset"),
+                 *([ingested.alias("ingested")] if ingested is not None else [])).alias("event"),
         F.struct(c("user_name").alias("name"), c("user_id").alias("id"), c("user_roles").alias("roles")).alias("user"),
         F.struct(c("source_ip").alias("ip")).alias("source"),
         F.struct(F.struct(*audit).alias("audit")).alias("k8s"),
@@ -96,16 +98,17 @@ def ecs_document(approved_exec: Column | None = None) -> Column:
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def serialize(approved_exec: Column | None = None) -> Column:
+def serialize(approved_exec: Column | None = None, ingested: Column | None = None) -> Column:
     """The ECS document of an ECS row as JSON text, NULLs written as JSON null.
 
     ``approved_exec``, when given, is written where it is not NULL and left out where it is NULL, so
-    that non-exec rows carry no approval member while every other NULL stays explicit.
+    that non-exec rows carry no approval member while every other NULL stays explicit. ``ingested``
+    (for example the record's broker time) adds ``event.ingested`` when asked for.
     """
-    plain = F.to_json(ecs_document(), _KEEP_NULLS)
+    plain = F.to_json(ecs_document(ingested=ingested), _KEEP_NULLS)
     if approved_exec is None:
         return plain
-    stamped = F.to_json(ecs_document(approved_exec), _KEEP_NULLS)
+    stamped = F.to_json(ecs_document(approved_exec, ingested), _KEEP_NULLS)
     return F.when(approved_exec.isNull(), plain).otherwise(stamped)
 
 

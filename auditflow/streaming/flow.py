@@ -30,16 +30,23 @@ def spread_stream(stream: DataFrame, partitions: int | None) -> DataFrame:
     return stream.repartition(partitions) if partitions else stream
 
 
+def _counted(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with its per-micro-batch record count published as observed metric ``name`` (read it from
+    the query's ``lastProgress['observedMetrics']``), to watch each hop of the flow."""
+    return df.observe(name, F.count(F.lit(1)).alias("records"))
+
+
 def normalized_docs(raw_stream: DataFrame, partitions: int | None = None) -> DataFrame:
     """Position, broker time and ECS document of every audit event of a raw stream."""
-    rows = pipeline.ecs_rows(spread_stream(raw_stream, partitions))
-    return rows.select(*POSITION, "broker_ts", normalize.serialize().alias("doc"))
+    rows = pipeline.ecs_rows(spread_stream(_counted(raw_stream, "raw"), partitions))
+    return _counted(rows.select(*POSITION, "broker_ts", normalize.serialize().alias("doc")), "published")
 
 
 def enriched_docs(raw_stream: DataFrame, live: DataFrame, partitions: int | None = None) -> DataFrame:
     """Documents with ``k8s.audit.approved_exec`` on exec rows (absent elsewhere), against ``live``."""
-    rows = approval.stamp(pipeline.ecs_rows(spread_stream(raw_stream, partitions)), live, POSITION)
-    return rows.select(*POSITION, "broker_ts", normalize.serialize(F.col("approved_exec")).alias("doc"))
+    rows = approval.stamp(pipeline.ecs_rows(spread_stream(_counted(raw_stream, "raw"), partitions)), live, POSITION)
+    docs = rows.select(*POSITION, "broker_ts", normalize.serialize(F.col("approved_exec")).alias("doc"))
+    return _counted(docs, "published")
 
 
 def publish_files(docs: DataFrame, topic_path: str, checkpoint: str, trigger: dict | None = None

@@ -175,3 +175,21 @@ def test_replay_replaces_only_what_it_produces(spark, sf_small, tmp_path):
     twice = {r.row_id: json.loads(r.doc) for r in index.resolve_index(spark, entries).collect()}
     assert twice == {k: json.loads(d) for k, (d, _) in after.items()}
     assert normalize.DATASET == "k8s.audit"
+
+
+def test_normalize_stream_reports_hop_counts(spark, raw, tmp_path):
+    watched, topic, ck = str(tmp_path / "in"), str(tmp_path / "topic"), str(tmp_path / "ck")
+    _deliver(_stage(raw, str(tmp_path), "raw", 1), watched)
+    query = flow.normalize_stream(stream_folder(spark, watched, "audit_raw"), topic, ck)
+    run_to_end(query)
+    metrics = query.lastProgress["observedMetrics"]
+    assert metrics["raw"]["records"] == raw.count()
+    assert metrics["published"]["records"] == spark.read.parquet(topic).count()
+
+
+def test_ingested_is_opt_in(spark, sf_tiny):
+    rows = pipeline.ecs_rows(read_audit_raw(spark, sf_tiny))
+    plain = json.loads(rows.select(normalize.serialize().alias("d")).first().d)
+    extra = json.loads(rows.select(normalize.serialize(ingested=F.col("broker_ts")).alias("d")).first().d)
+    assert "ingested" not in plain["event"] and extra["event"]["ingested"]
+    assert {k: v for k, v in extra["event"].items() if k != "ingested"} == plain["event"]
