@@ -33,7 +33,3 @@ def latest_delivery(rows: DataFrame, key: str = "row_id") -> DataFrame:
     """One row per ``key``: the latest delivery by broker time, then partition, then offset."""
     return latest_per_key(rows, [key], DELIVERY_ORDER)
 
-
-def distinct_records(raw: DataFrame) -> DataFrame:
-    """One row per topic position; exact repeats of a record (a batch landed twice) collapse."""
-    return raw.dropDuplicates(["topic_partition", "topic_offset"])

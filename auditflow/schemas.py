@@ -30,17 +30,6 @@ ALLOWLIST_LOG = T.StructType([
     T.StructField("created_ts", T.TimestampType()),
 ])
 
-#: Spark's Kafka source row shape; local topics in Parquet use the same columns.
-KAFKA_ROW = T.StructType([
-    T.StructField("key", T.BinaryType()),
-    T.StructField("value", T.BinaryType()),
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("timestamp", T.TimestampType()),
-    T.StructField("timestampType", T.IntegerType()),
-])
-
 # The fields read from an audit event: (output column, JSON section or None for top level, JSON member,
 # expected JSON type, Spark type). Anything else in the line is ignored.
 AUDIT_FIELDS = [
