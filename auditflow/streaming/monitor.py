@@ -25,16 +25,24 @@ from auditflow.streaming.common import BATCH, append_batch, earlier_batches, sta
 _HOUR = "hour_start"
 
 
+_HOUR_KEY = "hour_key"
+
+
 def _new_positions(batch: DataFrame, batch_id: int, positions_path: str) -> DataFrame:
-    """The batch's distinct records whose position no earlier batch counted, with their hour."""
+    """The batch's distinct records whose position no earlier batch counted, with their hour.
+
+    The positions table is partitioned by broker hour, and only the hours this batch touches are read
+    (a short list: the hours one micro-batch spans), so the cost per batch does not grow with history.
+    """
     spark = batch.sparkSession
-    rows = batch.distinct().withColumn(_HOUR, F.date_trunc("hour", "broker_ts"))
-    hours = rows.select(_HOUR).distinct()
+    rows = (batch.distinct().withColumn(_HOUR, F.date_trunc("hour", "broker_ts"))
+            .withColumn(_HOUR_KEY, F.date_format(_HOUR, "'h'yyyyMMddHH")))
+    hours = [r[_HOUR_KEY] for r in rows.select(_HOUR_KEY).distinct().collect()]
     seen = (earlier_batches(spark, positions_path, batch_id,
-                            f"{_HOUR} timestamp, topic_partition int, topic_offset bigint")
-            .join(F.broadcast(hours), _HOUR, "left_semi"))
-    return rows.join(seen.select(_HOUR, "topic_partition", "topic_offset"),
-                     [_HOUR, "topic_partition", "topic_offset"], "left_anti")
+                            f"topic_partition int, topic_offset bigint, {_HOUR_KEY} string")
+            .filter(F.col(_HOUR_KEY).isin(hours)))
+    return rows.join(seen.select(_HOUR_KEY, "topic_partition", "topic_offset"),
+                     [_HOUR_KEY, "topic_partition", "topic_offset"], "left_anti")
 
 
 def _raw_hops(rows: DataFrame) -> DataFrame:
@@ -53,8 +61,8 @@ def hop_count_stream(stream: DataFrame, source: str, counts_path: str, positions
         hops = _raw_hops(rows) if source == "audit_raw" else rows.select(_HOUR, F.lit("ecs_topic").alias("hop"))
         counts = hops.groupBy("hop", _HOUR).agg(F.count(F.lit(1)).alias("records"))
         append_batch(counts, batch_id, f"{counts_path}/{source}")
-        append_batch(rows.select(_HOUR, "topic_partition", "topic_offset"), batch_id,
-                     f"{positions_path}/{source}")
+        append_batch(rows.select("topic_partition", "topic_offset", _HOUR_KEY), batch_id,
+                     f"{positions_path}/{source}", partition_by=[_HOUR_KEY])
         rows.unpersist()
 
     return start(stream.writeStream.foreachBatch(count_batch), checkpoint, trigger)
