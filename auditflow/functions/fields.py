@@ -36,6 +36,23 @@ def epoch_seconds(ts: Column) -> Column:
     return F.unix_micros(ts) / F.lit(1_000_000.0)
 
 
+def utc_hour(ts: Column) -> Column:
+    """The start of the UTC hour holding instant ``ts``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of instant ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_hour_text(ts: Column) -> Column:
+    """The UTC hour of ``ts`` as ``yyyyMMddHH`` text, whatever the session time zone."""
+    hours = F.floor(F.unix_seconds(ts) / 3600)
+    day = F.date_from_unix_date(F.floor(hours / 24).cast("int"))
+    return F.concat(F.date_format(day, "yyyyMMdd"), F.lpad((hours % 24).cast("string"), 2, "0"))
+
+
 def event_outcome(code: Column) -> Column:
     """'unknown' for no code, 'success' below 400 (so the 101 of an exec upgrade succeeds), else 'failure'."""
     return (F.when(code.isNull(), F.lit("unknown"))
@@ -96,9 +113,3 @@ def user_roles(groups: Column) -> Column:
     """The user's groups with order and repeats kept; the empty array when missing."""
     return F.coalesce(groups, F.array().cast("array<string>"))
 
-
-def grant_key_matches(cluster: Column, roles: Column, keys: Column) -> Column:
-    """Whether ``cluster:role`` equals one of ``keys`` for some role; false for a NULL cluster or no roles."""
-    return F.coalesce(
-        cluster.isNotNull() & F.exists(roles, lambda r: F.array_contains(keys, F.concat(cluster, F.lit(":"), r))),
-        F.lit(False))

@@ -187,13 +187,13 @@ def allowlist_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 #: The as-of point used for repeatable runs in the registered query: the last record created before it.
-AS_OF_CREATED_BEFORE = "2026-03-05 12:00:00"
+AS_OF_CREATED_BEFORE = "2026-03-05T12:00:00Z"
 
 
 def allowlist_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live grants as of the last changelog record created before ``AS_OF_CREATED_BEFORE`` (UTC)."""
+    """Live grants as of the last changelog record created before ``AS_OF_CREATED_BEFORE``."""
     log = read_allowlist_log(spark, data_dir)
-    max_offset = (log.filter(F.col("created_ts") < F.to_timestamp(F.lit(AS_OF_CREATED_BEFORE)))
+    max_offset = (log.filter(F.col("created_ts") < fields.event_time(F.lit(AS_OF_CREATED_BEFORE)))
                   .agg(F.max("log_offset")).scalar())
     return allowlist.fold_as_of(log, max_offset).select(*allowlist.LOG_COLUMNS)
 
@@ -388,7 +388,7 @@ def shipping_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     ev = pipeline.events(_raw(spark, data_dir)).withColumn("_t", fields.event_time(F.col("stage_timestamp")))
     lag = (F.unix_micros("broker_ts") - F.unix_micros("_t")) / F.lit(1_000_000.0)
     rows = ev.filter(F.col("_t").isNotNull()).select(
-        *POSITION, F.col("cluster").alias("cluster_name"), F.date_trunc("hour", "_t").alias("event_hour"),
+        *POSITION, F.col("cluster").alias("cluster_name"), fields.utc_hour(F.col("_t")).alias("event_hour"),
         lag.alias("lag")).distinct()
     q = F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy)
     return (rows.groupBy("cluster_name", "event_hour")
@@ -420,7 +420,7 @@ def retained(raw: DataFrame, as_of, hours: int = RETENTION_HOURS) -> DataFrame:
 def purge_raw_store(raw: DataFrame, as_of, out_path: str, hours: int = RETENTION_HOURS) -> None:
     """Write the retained raw records, partitioned by broker date, to a new store location; expired
     records are not carried over. ``as_of`` is explicit and never read from the wall clock."""
-    (retained(raw, as_of, hours).withColumn("landing_date", F.to_date("broker_ts"))
+    (retained(raw, as_of, hours).withColumn("landing_date", fields.utc_date(F.col("broker_ts")))
      .write.mode("overwrite").partitionBy("landing_date").parquet(out_path))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from auditflow.functions.fields import event_time
+from auditflow.functions.fields import event_time, utc_date
 from auditflow.functions.jsontext import strict_json
 from auditflow.streaming.common import start
 
@@ -28,7 +28,7 @@ def landed_records(raw_stream: DataFrame, deduplicate: bool = True) -> DataFrame
     A Kafka source never repeats a position, so the deduplication (and its state, which grows with the
     number of positions) can be switched off there.
     """
-    rows = raw_stream.withColumn("landing_date", F.to_date("broker_ts"))
+    rows = raw_stream.withColumn("landing_date", utc_date(F.col("broker_ts")))
     if deduplicate:
         rows = rows.dropDuplicates(["landing_date", "topic_partition", "topic_offset"])
     return rows.select(*LANDED_COLUMNS)
@@ -64,7 +64,7 @@ def with_event_time(lines: DataFrame) -> DataFrame:
     text = F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))
     t = event_time(text)
     return lines.select("source_file", "line_number", "line", t.alias("event_time"),
-                        F.to_date(t).alias("event_date"))
+                        utc_date(t).alias("event_date"))
 
 
 def ship_log_files(spark: SparkSession, log_dir: str, table_path: str, checkpoint: str,

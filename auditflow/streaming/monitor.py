@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from auditflow.functions.fields import utc_hour, utc_hour_text
 from auditflow.functions.jsontext import is_strict_json
 from auditflow.operators import decode, dedupe
 from auditflow.operators.allowlist import LOG_COLUMNS
@@ -35,8 +36,8 @@ def _new_positions(batch: DataFrame, batch_id: int, positions_path: str) -> Data
     (a short list: the hours one micro-batch spans), so the cost per batch does not grow with history.
     """
     spark = batch.sparkSession
-    rows = (batch.distinct().withColumn(_HOUR, F.date_trunc("hour", "broker_ts"))
-            .withColumn(_HOUR_KEY, F.date_format(_HOUR, "'h'yyyyMMddHH")))
+    rows = (batch.distinct().withColumn(_HOUR, utc_hour(F.col("broker_ts")))
+            .withColumn(_HOUR_KEY, F.concat(F.lit("h"), utc_hour_text(F.col("broker_ts")))))
     hours = [r[_HOUR_KEY] for r in rows.select(_HOUR_KEY).distinct().collect()]
     seen = (earlier_batches(spark, positions_path, batch_id,
                             f"topic_partition int, topic_offset bigint, {_HOUR_KEY} string")

@@ -113,3 +113,17 @@ def test_authz_decision_and_roles(spark):
     got = rows.select(fields.authz_decision(F.col("ann")).alias("d"), fields.user_roles(F.col("groups")).alias("r")).collect()
     assert [r.d for r in got] == ["allow", None, None]
     assert [r.r for r in got] == [["a:b", "a:b", "c"], [], []]
+
+
+def test_utc_calendar_helpers_ignore_the_session_zone(spark):
+    instant = dt.datetime(2026, 3, 2, 23, 30, 5, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(instant,)], "t timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = df.select(fields.utc_date(F.col("t")).alias("d"), fields.utc_hour_text(F.col("t")).alias("h"),
+                            F.unix_seconds(fields.utc_hour(F.col("t"))).alias("s")).first()
+            assert (row.d, row.h, row.s) == (dt.date(2026, 3, 2), "2026030223", 1772492400), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
