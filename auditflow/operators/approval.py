@@ -32,14 +32,20 @@ def is_exec(subresource: Column) -> Column:
 
 
 def stamp(rows: DataFrame, live: DataFrame, key: list[str], out: str = "approved_exec",
-          broadcast_limit: int = BROADCAST_PAIRS_LIMIT) -> DataFrame:
+          broadcast_limit: int | None = None) -> DataFrame:
     """Add ``out`` to ``rows`` (which carry cluster_name, user_roles and subresource, unique on ``key``)
-    against the live grants ``live`` (a ``grant_key`` column)."""
+    against the live grants ``live`` (a ``grant_key`` column). ``broadcast_limit`` defaults to
+    :data:`BROADCAST_PAIRS_LIMIT`."""
+    limit = BROADCAST_PAIRS_LIMIT if broadcast_limit is None else broadcast_limit
     pairs = grant_splits(live.select("grant_key"))
-    if pairs.count() <= broadcast_limit:
+    small = pairs.count() <= limit
+    if small or rows.isStreaming:
+        # A stream cannot be split and put back together, so a large allowlist is joined to it with a
+        # stream-static shuffle join on the cluster instead of a broadcast.
         by_cluster = pairs.groupBy("cluster").agg(F.collect_set("grp").alias("_groups"))
         gated = rows.withColumn("_join_cluster", F.when(is_exec(F.col("subresource")), F.col("cluster_name")))
-        joined = gated.join(F.broadcast(by_cluster), F.col("_join_cluster") == F.col("cluster"), "left")
+        side = F.broadcast(by_cluster) if small else by_cluster
+        joined = gated.join(side, F.col("_join_cluster") == F.col("cluster"), "left")
         hit = F.coalesce(F.exists("user_roles", lambda r: F.array_contains(F.col("_groups"), r)), F.lit(False))
         verdict = F.when(is_exec(F.col("subresource")), F.col("cluster_name").isNotNull() & hit)
         return joined.withColumn(out, verdict).select(*rows.columns, out)

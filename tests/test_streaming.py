@@ -193,3 +193,19 @@ def test_ingested_is_opt_in(spark, sf_tiny):
     extra = json.loads(rows.select(normalize.serialize(ingested=F.col("broker_ts")).alias("d")).first().d)
     assert "ingested" not in plain["event"] and extra["event"]["ingested"]
     assert {k: v for k, v in extra["event"].items() if k != "ingested"} == plain["event"]
+
+
+def test_enrich_stream_with_a_large_allowlist_plan(spark, sf_small, raw, tmp_path, monkeypatch):
+    from auditflow.operators import approval
+    monkeypatch.setattr(approval, "BROADCAST_PAIRS_LIMIT", 0)
+    watched, topic, ck = str(tmp_path / "in"), str(tmp_path / "topic"), str(tmp_path / "ck")
+    _deliver(_stage(raw, str(tmp_path), "raw", 1), watched)
+    live = allowlist.fold(read_allowlist_log(spark, sf_small))
+    docs = flow.enriched_docs(stream_folder(spark, watched, "audit_raw"), live)
+    assert "strategy=broadcast" not in docs._jdf.queryExecution().analyzed().toString()
+    from auditflow.streaming.common import start
+    run_to_end(start(docs.select("doc").writeStream.format("parquet").option("path", topic), ck))
+    got = {json.dumps(json.loads(r.doc), sort_keys=True) for r in spark.read.parquet(topic).distinct().collect()}
+    expected_docs = flow.enriched_docs(raw, live)
+    expected = {json.dumps(json.loads(r.doc), sort_keys=True) for r in expected_docs.select("doc").distinct().collect()}
+    assert got == expected
