@@ -61,7 +61,8 @@ def decode_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
               .when(F.col("_top").isNull(), F.lit("not_object"))
               .when(~types_ok, F.lit("bad_type"))
               .when(F.coalesce(kind != "Event", F.lit(True)), F.lit("not_event")))
-    return compute_once(with_sections, *values, reason.alias(REASON), keep=raw.columns)
+    checked = compute_once(with_sections, reason.alias(REASON))
+    return compute_once(checked, *values, keep=raw.columns + [REASON]).select(*raw.columns, *AUDIT_COLUMNS, REASON)
 
 
 def decoded_records(raw: DataFrame) -> DataFrame:
