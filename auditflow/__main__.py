@@ -4,9 +4,9 @@
     python -m auditflow --list
 
 ``data_dir`` holds ``audit_raw.parquet``, ``allowlist_log.parquet`` and ``ecs_topic.parquet``. On a
-cluster, pass this file to ``spark-submit`` with the same arguments (``--master`` is then ignored in
-favour of the submitted session), or call the query functions directly; ``spark.checkpoint.dir`` must
-name a shared folder.
+cluster, pass this file to ``spark-submit`` with the same arguments (leave ``--master`` out so the
+submitted master is used), or call the query functions directly; ``spark.checkpoint.dir`` must name a
+shared folder.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("out_path", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", default=None, help="e.g. local[*]; default: from spark-submit")
+    parser.add_argument("--partitions", default="200", help="spark.sql.shuffle.partitions (AQE coalesces)")
     parser.add_argument("--list", action="store_true", help="list the query names")
     args = parser.parse_args(argv)
     queries = _queries()
@@ -47,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.query not in queries or not args.data_dir or not args.out_path:
         parser.error("give a known query, a data folder and an output path (see --list)")
-    spark = build_session(args.master)
+    spark = build_session(args.master, shuffle_partitions=int(args.partitions))
     result = queries[args.query](spark, args.data_dir)
     result.write.mode("overwrite").format(args.format).save(args.out_path)
     spark.stop()

@@ -26,10 +26,13 @@ JOB_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "auditflow", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app_name: str = "auditflow", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the job defaults; used by the command line and the tests."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the job defaults; used by the command line and the tests.
+    With ``master=None`` the master comes from ``spark-submit`` or the environment."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(JOB_CONF)
     conf.update({
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
