@@ -25,8 +25,11 @@ def topic_documents(topic: DataFrame) -> DataFrame:
 
 
 def index_entries(topic: DataFrame) -> DataFrame:
-    """The index the document topic converges to: per row_id, the latest record's document."""
-    docs = topic_documents(topic).filter(F.col("row_id").isNotNull())
+    """The index the document topic converges to: per row_id, the latest record's position, broker time
+    and parsed document (``_doc``). The document text is dropped before the shuffle; the parsed form
+    carries the same content."""
+    docs = (topic_documents(topic).filter(F.col("row_id").isNotNull())
+            .select("row_id", "topic_partition", "topic_offset", "broker_ts", "_doc"))
     return dedupe.latest_delivery(docs)
 
 
