@@ -3,8 +3,9 @@
 One pass per line: the line is parsed once into a VARIANT, the read members are pulled out with a cast
 to a declared struct of variants, each member's JSON type is checked, and the typed values are taken
 from the same parse. The parse sits under a generator (``inline``) so that filters on the result are
-not pushed beneath it, which would parse every line a second time; the typed values and the reason
-come out of a second generator for the same reason.
+not pushed beneath it, which would parse every line a second time; the reject reason and the typed
+values come out of two further generators for the same reason (a filter on the reason then runs before
+the values are taken).
 
 Reject reasons, the first that applies:
 
