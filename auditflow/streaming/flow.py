@@ -104,18 +104,20 @@ def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
 
 
 def approval_stream(raw_stream: DataFrame, read_log, stamps_path: str, checkpoint: str,
-                    trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, max_offset: int | None = None) -> StreamingQuery:
     """Stamp exec approval on a raw stream while grants and revocations keep arriving.
 
     ``read_log`` returns the changelog as it stands now; it is re-read and folded for every micro-batch
     (a static DataFrame would not see records added later), so a stamp reflects the allowlist at
-    processing time. The greatest changelog offset that batch folded is written beside each stamp, so
-    a run can be repeated exactly with :func:`auditflow.operators.allowlist.fold_as_of`.
+    processing time. The greatest changelog offset that batch folded is written beside each stamp;
+    passing that offset as ``max_offset`` repeats a run exactly, whatever has arrived since.
     """
     rows = pipeline.ecs_rows(raw_stream).filter(approval.is_exec(F.col("subresource")))
 
     def stamp_batch(batch: DataFrame, batch_id: int) -> None:
         log = read_log()
+        if max_offset is not None:
+            log = log.filter(F.col("log_offset") <= max_offset)
         upto = log.agg(F.max("log_offset")).scalar()
         live = allowlist.fold_as_of(log, upto)
         stamped = approval.stamp(batch, live, POSITION).withColumn("allowlist_offset", upto)

@@ -209,3 +209,41 @@ def test_enrich_stream_with_a_large_allowlist_plan(spark, sf_small, raw, tmp_pat
     expected_docs = flow.enriched_docs(raw, live)
     expected = {json.dumps(json.loads(r.doc), sort_keys=True) for r in expected_docs.select("doc").distinct().collect()}
     assert got == expected
+
+
+def test_approval_stream_sees_new_grants_and_repeats_with_an_offset_bound(spark, sf_small, raw, tmp_path):
+    log = read_allowlist_log(spark, sf_small)
+    cut = log.agg(F.percentile_approx("log_offset", 0.5)).first()[0]
+    log_dir = str(tmp_path / "log")
+    _deliver(_stage(log.filter(F.col("log_offset") <= cut), str(tmp_path), "log1", 1), log_dir)
+    watched, stamps, ck = str(tmp_path / "in"), str(tmp_path / "stamps"), str(tmp_path / "ck")
+    files = _stage(raw, str(tmp_path), "raw", 2)
+
+    def read_log():
+        return spark.read.parquet(log_dir)
+
+    _deliver(files[:1], watched)
+    run_to_end(flow.approval_stream(stream_folder(spark, watched, "audit_raw"), read_log, stamps, ck))
+    _deliver(_stage(log.filter(F.col("log_offset") > cut), str(tmp_path), "log2", 1), log_dir)
+    _deliver(files[1:], watched)
+    run_to_end(flow.approval_stream(stream_folder(spark, watched, "audit_raw"), read_log, stamps, ck))
+    table = flow.read_stamps(spark, stamps)
+    offsets = sorted(r[0] for r in table.select("allowlist_offset").distinct().collect())
+    assert len(offsets) == 2 and offsets[0] <= cut < offsets[1]
+    for upto in offsets:
+        part = table.filter(F.col("allowlist_offset") == upto)
+        live = allowlist.fold_as_of(log, upto)
+        rows = pipeline.ecs_rows(raw.distinct()).join(part.select("topic_partition", "topic_offset"),
+                                                        ["topic_partition", "topic_offset"])
+        expected = {(r.topic_partition, r.topic_offset): r.approved_exec
+                    for r in approval_rows(rows, live).collect()}
+        assert {(r.topic_partition, r.topic_offset): r.approved_exec for r in part.collect()} == expected
+    again, ck2 = str(tmp_path / "again"), str(tmp_path / "ck2")
+    run_to_end(flow.approval_stream(stream_folder(spark, watched, "audit_raw"), read_log, again, ck2,
+                                    max_offset=offsets[0]))
+    assert {r[0] for r in flow.read_stamps(spark, again).select("allowlist_offset").distinct().collect()} == {offsets[0]}
+
+
+def approval_rows(rows, live):
+    from auditflow.operators import approval
+    return approval.stamp(rows, live, ["topic_partition", "topic_offset"])
