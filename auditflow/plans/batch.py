@@ -331,6 +331,41 @@ def grant_usage(spark: SparkSession, data_dir: str) -> DataFrame:
                     "first_seen", "last_seen"))
 
 
+def exec_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per exec request (event_id) for incident review: where and by whom, which command, when
+    its stream started and ended and for how long, its final outcome, and whether it was approved when
+    it started and is approved under today's allowlist.
+
+    Descriptive columns come from the request's final row: its ResponseComplete row when present, else
+    its latest row by stage time (then row_id). approved_then is the as-of stamp of the request's
+    earliest row; approved_now is true when any of its rows is approved today.
+    """
+    log = read_allowlist_log(spark, data_dir)
+    execs = snapshot(pipeline.exec_rows(_table(spark, data_dir)).filter(F.col("event_id").isNotNull())
+                     .select("row_id", "event_id", "stage", "stage_timestamp_raw", "cluster_name", "namespace",
+                             "resource_name", "user_name", "user_roles", "exec_command", "event_outcome",
+                             "status_code", "subresource"))
+    now = pipeline.approved(execs, log, ["row_id"]).select("row_id", F.col("approved_exec").alias("_now"))
+    then = approval.stamp_as_of(execs, log).select("row_id", F.col("approved_exec").alias("_then"))
+    t = fields.event_time(F.col("stage_timestamp_raw"))
+    rows = execs.join(now, "row_id").join(then, "row_id").withColumn("_t", t)
+    final = F.struct("cluster_name", "namespace", "resource_name", "user_name", "exec_command", "event_outcome",
+                     "status_code")
+    final_order = F.struct((F.col("stage") == "ResponseComplete").alias("c"), F.col("_t"), F.col("row_id"))
+    sessions = rows.groupBy("event_id").agg(
+        F.max_by(final, final_order).alias("_final"),
+        F.min(F.when(F.col("stage") == "ResponseStarted", F.col("_t"))).alias("started_at"),
+        F.max(F.when(F.col("stage") == "ResponseComplete", F.col("_t"))).alias("ended_at"),
+        F.min_by(F.col("_then"), F.struct(F.col("_t"), F.col("row_id"))).alias("approved_then"),
+        F.max("_now").alias("approved_now"))
+    return sessions.select(
+        "event_id", "_final.cluster_name", "_final.namespace", "_final.resource_name", "_final.user_name",
+        "_final.exec_command", "started_at", "ended_at",
+        (F.unix_micros("ended_at") - F.unix_micros("started_at")).alias("duration_us"),
+        F.col("_final.event_outcome").alias("final_outcome"), F.col("_final.status_code").alias("status_code"),
+        "approved_then", "approved_now")
+
+
 # --- analyst queries ------------------------------------------------------------------------------
 
 def denied_exec_attempts(spark: SparkSession, data_dir: str) -> DataFrame:

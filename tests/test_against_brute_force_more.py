@@ -109,3 +109,43 @@ def test_grant_usage(spark, path):
                 for k, (n, ids, users, ts) in usage.items()}
     got = {r.grant_key: tuple(r)[1:] for r in batch.grant_usage(spark, path).collect()}
     assert got == expected
+
+
+def test_exec_sessions(spark, path):
+    log = _log_rows(path)
+    live = set(bf.fold(log))
+    table = bf.dedupe(bf.ecs_rows(_raw_rows(path)))
+    by_request = {}
+    for _, (_, _, doc) in table.items():
+        if doc["subresource"] == "exec" and doc["event_id"] is not None:
+            by_request.setdefault(doc["event_id"], []).append(doc)
+
+    def then(doc):
+        t = bf.event_time(doc["stage_timestamp_raw"])
+        return False if t is None else bf.approve(doc, set(bf.fold([r for r in log if r[3] <= t])))
+
+    def order(doc):
+        t = bf.event_time(doc["stage_timestamp_raw"])
+        return (t is not None, t or 0, doc["row_id"])
+
+    def final_key(doc):
+        t = bf.event_time(doc["stage_timestamp_raw"])
+        return (doc["stage"] == "ResponseComplete", t is not None, t or 0, doc["row_id"])
+
+    expected = {}
+    for event_id, docs in by_request.items():
+        final = max(docs, key=final_key)
+        starts = [bf.event_time(d["stage_timestamp_raw"]) for d in docs if d["stage"] == "ResponseStarted"]
+        ends = [bf.event_time(d["stage_timestamp_raw"]) for d in docs if d["stage"] == "ResponseComplete"]
+        starts, ends = [x for x in starts if x], [x for x in ends if x]
+        started, ended = (min(starts) if starts else None), (max(ends) if ends else None)
+        timed = [d for d in docs if bf.event_time(d["stage_timestamp_raw"]) is not None]
+        first = min(timed, key=order) if timed else min(docs, key=lambda d: d["row_id"])
+        duration = (ended - started) // __import__("datetime").timedelta(microseconds=1) if started and ended else None
+        expected[event_id] = (final["cluster_name"], final["namespace"], final["resource_name"], final["user_name"],
+                              tuple(final["exec_command"]), started, ended, duration, final["event_outcome"],
+                              final["status_code"], then(first), any(bf.approve(d, live) for d in docs))
+    got = {r.event_id: (r.cluster_name, r.namespace, r.resource_name, r.user_name, tuple(r.exec_command),
+                        r.started_at, r.ended_at, r.duration_us, r.final_outcome, r.status_code, r.approved_then,
+                        r.approved_now) for r in batch.exec_sessions(spark, path).collect()}
+    assert got == expected
