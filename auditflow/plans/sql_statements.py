@@ -284,6 +284,31 @@ FROM latest WHERE audit_id IS NOT NULL AND at_timestamp IS NOT NULL
 GROUP BY audit_id, at_timestamp HAVING count(DISTINCT row_id) >= 2
 """
 
+#: Raw records kept by the seven-day retention before the latest broker time (inclusive).
+RAW_RETENTION_PURGE_SQL = """
+SELECT topic_partition, topic_offset, broker_ts, line FROM audit_raw
+WHERE broker_ts >= (SELECT max(broker_ts) FROM audit_raw) - INTERVAL 168 HOURS
+"""
+
+#: The landed raw table: one row per topic position, with the broker's UTC date.
+RAW_LANDING_SQL = """
+SELECT DISTINCT topic_partition, topic_offset, broker_ts, line,
+  CAST(timezone('UTC', broker_ts) AS DATE) AS landing_date
+FROM audit_raw
+"""
+
+#: Records per hop and broker hour, raw and document topics.
+HOP_COUNTS_HOURLY_SQL = _DECODED_EVENTS + """,
+hourly AS (
+  SELECT date_trunc('hour', timezone('UTC', broker_ts)) AS hour_start, reason FROM decoded
+)
+SELECT 'raw' AS hop, hour_start, count(*) AS records FROM hourly GROUP BY hour_start
+UNION ALL SELECT 'normalized', hour_start, count(*) FROM hourly WHERE reason IS NULL GROUP BY hour_start
+UNION ALL SELECT 'rejected', hour_start, count(*) FROM hourly WHERE reason IS NOT NULL GROUP BY hour_start
+UNION ALL SELECT 'ecs_topic', date_trunc('hour', timezone('UTC', broker_ts)), count(*)
+  FROM (SELECT DISTINCT topic_partition, topic_offset, broker_ts FROM ecs_topic) GROUP BY 2
+"""
+
 #: Query name -> its SQL statement, for every query stated here.
 QUERY_SQL = {
     "decode_rejects": DECODE_REJECTS_SQL,
@@ -297,6 +322,10 @@ QUERY_SQL = {
     "redelivery_report": REDELIVERY_REPORT_SQL,
     "hop_record_counts": HOP_RECORD_COUNTS_SQL,
     "allowlist_state": ALLOWLIST_STATE_SQL,
+    "allowlist_state_stream": ALLOWLIST_STATE_SQL,
+    "raw_retention_purge": RAW_RETENTION_PURGE_SQL,
+    "raw_landing": RAW_LANDING_SQL,
+    "hop_counts_hourly": HOP_COUNTS_HOURLY_SQL,
     "allowlist_state_as_of": ALLOWLIST_STATE_AS_OF_SQL,
     "allowlist_compaction": ALLOWLIST_COMPACTION_SQL,
     "allowlist_key_history": ALLOWLIST_KEY_HISTORY_SQL,

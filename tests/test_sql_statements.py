@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from auditflow.plans import batch
+from auditflow.streaming import queries as streaming
 from auditflow.plans.sql_statements import QUERY_SQL
 
 DIRS = ["sf0.01", "odd"]
@@ -34,7 +35,8 @@ def _duck(path, sql):
 def test_query_matches_its_sql(spark, data_root, sf, name):
     path = os.path.join(data_root, sf)
     columns, expected = _duck(path, QUERY_SQL[name])
-    got_df = getattr(batch, name)(spark, path)
+    got_df = getattr(batch, name, None) or getattr(streaming, name)
+    got_df = got_df(spark, path)
     assert got_df.columns == columns
     got = [tuple(_norm(x) for x in row) for row in got_df.collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
