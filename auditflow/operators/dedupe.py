@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditflow.schemas import DELIVERY_ORDER
+from auditflow.schemas import DELIVERY_ORDER, POSITION
+from auditflow.session import snapshot
+
+#: Most repeated positions whose chosen copies may be broadcast to every task.
+BROADCAST_REPEATS_LIMIT = 5_000_000
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -33,3 +37,30 @@ def latest_delivery(rows: DataFrame, key: str = "row_id") -> DataFrame:
     """One row per ``key``: the latest delivery by broker time, then partition, then offset."""
     return latest_per_key(rows, [key], DELIVERY_ORDER)
 
+
+
+def one_copy_per_position(scan: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
+    """Records of a raw topic scan with exact repeats of a position (a landing batch written twice)
+    reduced to one physical copy, without shuffling the records themselves.
+
+    Only positions travel through the shuffle: a count per position finds the repeated ones, which are
+    few and are written once to the checkpoint folder. For those, the copy with the least (file, row
+    index in file) is kept, read from the scan's ``_metadata``; that small table is broadcast and every
+    other record passes through untouched. ``scan`` must be a plain file scan (``_metadata`` is read
+    from it). When more than ``broadcast_limit`` positions repeat, the chosen copies are joined back by
+    a shuffle instead.
+    """
+    limit = BROADCAST_REPEATS_LIMIT if broadcast_limit is None else broadcast_limit
+    tagged = scan.select("*", F.struct(F.col("_metadata.file_path").alias("f"),
+                                       F.col("_metadata.row_index").alias("i")).alias("_copy"))
+    repeated = snapshot(scan.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("_n"))
+                        .filter(F.col("_n") > 1).select(*POSITION))
+    count = repeated.count()
+    if count == 0:
+        return scan
+    small = count <= limit
+    chosen = (tagged.join(F.broadcast(repeated) if small else repeated, POSITION, "left_semi")
+              .groupBy(*POSITION).agg(F.min("_copy").alias("_keep")))
+    joined = tagged.join(F.broadcast(chosen) if small else chosen, POSITION, "left")
+    kept = joined.filter(F.col("_keep").isNull() | (F.col("_copy") == F.col("_keep")))
+    return kept.select(*scan.columns)

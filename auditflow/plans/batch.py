@@ -4,8 +4,9 @@
 "One row per audit event" means one per distinct raw record (topic position) whose line is a valid
 audit event. Exact repeats of a record (a landing batch written twice) give identical output rows, so
 they are collapsed with a hash ``distinct`` over the query's own, narrow output columns after the
-projection, which shuffles a few columns instead of whole raw lines. Only outputs holding a map (the
-decoded annotations) collapse the raw records before decoding.
+projection, which shuffles a few columns instead of whole raw lines. Outputs holding a map (the decoded
+annotations) cannot be compared that way; they keep one physical copy per position before decoding,
+which shuffles positions only.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from auditflow.operators import allowlist, approval, decode, normalize
 from auditflow.operators.documents import index_entries, topic_documents
 from auditflow.plans import pipeline
 from auditflow.schemas import AUDIT_COLUMNS, ECS_COLUMNS, ECS_LAYOUT, ECS_OPTIONAL_LEAVES, ECS_SECTIONS, POSITION
-from auditflow.operators.dedupe import latest_delivery
+from auditflow.operators.dedupe import latest_delivery, one_copy_per_position
 from auditflow.session import run_dir, snapshot
 from auditflow.sources.tables import read_allowlist_log, read_audit_raw, read_ecs_topic
 
@@ -35,7 +36,9 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_audit_raw(spark, data_dir).distinct()
+    """One physical copy per raw position, found by shuffling positions only."""
+    scan = read_audit_raw(spark, data_dir)
+    return spread(one_copy_per_position(scan), splits_of=scan)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,3 +30,17 @@ def test_approved_table_job(spark, sf_small, tmp_path):
     assert written.count() == written.select("row_id").distinct().count()
     assert _rows(written.select("row_id", "approved_exec")) == \
         _rows(batch.exec_approval_batch(spark, sf_small).select("row_id", "approved_exec"))
+
+
+def test_one_copy_per_position_keeps_every_position_once(spark, sf_small, tmp_path):
+    from auditflow.operators.dedupe import one_copy_per_position
+    raw = read_audit_raw(spark, sf_small)
+    folder = str(tmp_path / "raw")
+    raw.write.parquet(folder)
+    raw.limit(700).write.mode("append").parquet(folder)
+    scan = spark.read.schema(raw.schema).parquet(folder)
+    expected = _rows(raw.distinct())
+    for limit in (None, 0):
+        kept = one_copy_per_position(scan, broadcast_limit=limit)
+        assert kept.count() == len(expected)
+        assert _rows(kept) == expected
