@@ -5,8 +5,9 @@
 audit event. Exact repeats of a record (a landing batch written twice) give identical output rows, so
 they are collapsed with a hash ``distinct`` over the query's own, narrow output columns after the
 projection, which shuffles a few columns instead of whole raw lines. Outputs holding a map (the decoded
-annotations) cannot be compared that way; they keep one physical copy per position before decoding,
-which shuffles positions only.
+annotations) cannot be compared that way, and wide outputs (whole ECS rows and documents) would shuffle
+as much as the lines; these keep one physical copy per position before decoding, which shuffles
+positions only.
 """
 
 from __future__ import annotations
@@ -75,13 +76,13 @@ def audit_event_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- normalisation --------------------------------------------------------------------------------
 
 def ecs_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thirty-leaf ECS row of each audit event."""
-    return _ecs(spark, data_dir, keep=[]).select(*POSITION, *ECS_COLUMNS).distinct()
+    """The thirty-leaf ECS row of each audit event (wide rows: repeats are dropped before decoding)."""
+    return pipeline.ecs_rows(_distinct_raw(spark, data_dir), keep=[]).select(*POSITION, *ECS_COLUMNS)
 
 
 def ecs_serialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each audit event's ECS document as JSON text, NULLs written explicitly."""
-    return normalize.serialized(_ecs(spark, data_dir, keep=[])).distinct()
+    return normalize.serialized(pipeline.ecs_rows(_distinct_raw(spark, data_dir), keep=[]))
 
 
 def _event_fields(spark: SparkSession, data_dir: str, *columns) -> DataFrame:
