@@ -149,3 +149,21 @@ def test_exec_sessions(spark, path):
                         r.started_at, r.ended_at, r.duration_us, r.final_outcome, r.status_code, r.approved_then,
                         r.approved_now) for r in batch.exec_sessions(spark, path).collect()}
     assert got == expected
+
+
+def _nested(doc):
+    out = {}
+    for path, column, _ in bf.ECS_LEAVES:
+        parts = [path] if path == "@timestamp" else path.split(".")
+        cur = out
+        for p in parts[:-1]:
+            cur = cur.setdefault(p, {})
+        cur[parts[-1]] = doc[column]
+    return out
+
+
+def test_ecs_serialize_documents(spark, path):
+    import json
+    expected = {pos: _nested(doc) for pos, (_, _, doc) in bf.ecs_rows(_raw_rows(path)).items()}
+    got = {(r.topic_partition, r.topic_offset): json.loads(r.doc) for r in batch.ecs_serialize(spark, path).collect()}
+    assert got == expected
