@@ -390,6 +390,26 @@ def exec_command_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.count_distinct("cluster_name").alias("clusters")))
 
 
+def exec_command_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each exec command line first appeared, and where and by whom, with how widely it has been
+    used since, to spot commands that are new. Over deduplicated exec rows whose stage time parses;
+    the first row is the earliest by event time, then row_id. Aggregation per command is partial
+    (``min_by``), so a very common command stays balanced."""
+    rows = (pipeline.exec_rows(_table(spark, data_dir))
+            .withColumn("_t", fields.event_time(F.col("stage_timestamp_raw")))
+            .filter(F.col("_t").isNotNull()))
+    first = F.struct("user_name", "cluster_name", "namespace", "resource_name")
+    return (rows.groupBy("exec_command").agg(
+        F.min("_t").alias("first_seen"),
+        F.min_by(first, F.struct("_t", "row_id")).alias("_first"),
+        F.max("_t").alias("last_seen"),
+        F.count(F.lit(1)).alias("exec_rows"),
+        F.count_distinct("user_name").alias("users"))
+        .select("exec_command", "first_seen", F.col("_first.user_name").alias("first_user"),
+                F.col("_first.cluster_name").alias("first_cluster"), F.col("_first.namespace").alias("first_namespace"),
+                F.col("_first.resource_name").alias("first_pod"), "last_seen", "exec_rows", "users"))
+
+
 def request_stage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stages of each audit request side by side, and how long the request lasted."""
     rows = _table(spark, data_dir).filter(F.col("event_id").isNotNull())

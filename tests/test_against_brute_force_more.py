@@ -167,3 +167,22 @@ def test_ecs_serialize_documents(spark, path):
     expected = {pos: _nested(doc) for pos, (_, _, doc) in bf.ecs_rows(_raw_rows(path)).items()}
     got = {(r.topic_partition, r.topic_offset): json.loads(r.doc) for r in batch.ecs_serialize(spark, path).collect()}
     assert got == expected
+
+
+def test_exec_command_first_seen(spark, path):
+    groups = {}
+    for _, (_, _, doc) in bf.dedupe(bf.ecs_rows(_raw_rows(path))).items():
+        t = bf.event_time(doc["stage_timestamp_raw"])
+        if doc["subresource"] != "exec" or t is None:
+            continue
+        groups.setdefault(tuple(doc["exec_command"]), []).append((t, doc["row_id"], doc))
+    expected = {}
+    for cmd, items in groups.items():
+        t0, _, d0 = min(items, key=lambda x: (x[0], x[1]))
+        users = {d["user_name"] for _, _, d in items if d["user_name"] is not None}
+        expected[cmd] = (t0, d0["user_name"], d0["cluster_name"], d0["namespace"], d0["resource_name"],
+                         max(x[0] for x in items), len(items), len(users))
+    got = {tuple(r.exec_command): (r.first_seen, r.first_user, r.first_cluster, r.first_namespace, r.first_pod,
+                                   r.last_seen, r.exec_rows, r.users)
+           for r in batch.exec_command_first_seen(spark, path).collect()}
+    assert got == expected
