@@ -38,6 +38,8 @@ def build_session(master: str | None = "local[*]", app_name: str = "auditflow",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Snapshot files in the checkpoint folder are removed by Spark once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     })
     conf.update(extra or {})
     for key, value in conf.items():
