@@ -19,7 +19,7 @@ from auditflow.plans import batch
 from auditflow.session import build_session
 from auditflow.streaming import queries as streaming
 
-_HELPERS = {"build_ecs_table", "build_approved_table", "purge_raw_store", "retained", "summarize_unapproved",
+_HELPERS = {"build_ecs_table", "build_approved_table", "build_allowlist_state", "purge_raw_store", "retained", "summarize_unapproved",
             "unapproved_execs"}
 
 

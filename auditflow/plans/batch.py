@@ -185,9 +185,18 @@ def ecs_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- allowlist ------------------------------------------------------------------------------------
 
+def build_allowlist_state(log: DataFrame, state_path: str, quarantine_path: str) -> None:
+    """The fold job: live grants to ``state_path``, records whose body is not JSON (with the reason) to
+    ``quarantine_path``. Both are overwritten, so a rerun replaces them."""
+    allowlist.fold(log).select(*allowlist.LOG_COLUMNS).write.mode("overwrite").parquet(state_path)
+    allowlist.quarantine(log).write.mode("overwrite").parquet(quarantine_path)
+
+
 def allowlist_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live grants of the whole changelog."""
-    return allowlist.fold(read_allowlist_log(spark, data_dir)).select(*allowlist.LOG_COLUMNS)
+    """Live grants of the whole changelog: run the fold job into a fresh work folder, return the state."""
+    out = run_dir(spark, "allowlist_state")
+    build_allowlist_state(read_allowlist_log(spark, data_dir), f"{out}/state", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/state").select(*allowlist.LOG_COLUMNS)
 
 
 #: The as-of point used for repeatable runs in the registered query: the last record created before it.

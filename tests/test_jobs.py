@@ -44,3 +44,14 @@ def test_one_copy_per_position_keeps_every_position_once(spark, sf_small, tmp_pa
         kept = one_copy_per_position(scan, broadcast_limit=limit)
         assert kept.count() == len(expected)
         assert _rows(kept) == expected
+
+
+def test_allowlist_state_job_quarantines_invalid_bodies(spark, sf_tiny, tmp_path):
+    from auditflow.operators import allowlist
+    log = read_allowlist_log(spark, sf_tiny)
+    state, quarantine = str(tmp_path / "state"), str(tmp_path / "quarantine")
+    batch.build_allowlist_state(log, state, quarantine)
+    assert _rows(spark.read.parquet(state)) == _rows(allowlist.fold(log).select(*allowlist.LOG_COLUMNS))
+    bad = spark.read.parquet(quarantine)
+    assert bad.count() == allowlist.quarantine(log).count() > 0
+    assert {r.reason for r in bad.collect()} == {"not_json"}

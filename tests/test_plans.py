@@ -12,7 +12,7 @@ def _plan(df):
 
 BATCH_QUERIES = [name for name in dir(batch) if not name.startswith("_") and callable(getattr(batch, name))
                  and getattr(batch, name).__module__ == batch.__name__ and name.islower()
-                 and name not in {"build_ecs_table", "build_approved_table", "purge_raw_store", "retained",
+                 and name not in {"build_ecs_table", "build_approved_table", "build_allowlist_state", "purge_raw_store", "retained",
                                   "summarize_unapproved", "unapproved_execs"}]
 
 
