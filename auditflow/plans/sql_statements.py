@@ -309,6 +309,45 @@ UNION ALL SELECT 'ecs_topic', date_trunc('hour', timezone('UTC', broker_ts)), co
   FROM (SELECT DISTINCT topic_partition, topic_offset, broker_ts FROM ecs_topic) GROUP BY 2
 """
 
+_AS_OF = _DECODED_EVENTS + """,
+execs AS (
+  SELECT row_id, event_time, cluster, username, user_roles FROM latest WHERE subresource = 'exec'
+),
+probes AS (
+  SELECT row_id, event_time, cluster || ':' || role AS grant_key
+  FROM (SELECT row_id, event_time, cluster, unnest(user_roles) AS role FROM execs
+        WHERE event_time IS NOT NULL AND cluster IS NOT NULL)
+  WHERE role IS NOT NULL
+),
+records AS (
+  SELECT grant_key, timezone('UTC', created_ts) AS t, log_offset, grant_body FROM valid
+),
+matched AS (
+  SELECT p.row_id, bool_or(r.log_offset IS NOT NULL AND r.grant_body IS NOT NULL) AS live
+  FROM probes p ASOF LEFT JOIN records r ON p.grant_key = r.grant_key AND r.t <= p.event_time
+  GROUP BY p.row_id
+),
+then_now AS (
+  SELECT e.row_id, e.event_time, e.cluster AS cluster_name, e.username AS user_name,
+    coalesce(m.live, false) AS approved_then,
+    e.cluster IS NOT NULL AND coalesce(list_has_any(list_transform(e.user_roles, lambda r: e.cluster || ':' || r),
+                                                    (SELECT coalesce(list(grant_key), []) FROM live)), false)
+      AS approved_now
+  FROM execs e LEFT JOIN matched m ON m.row_id = e.row_id
+)
+"""
+
+#: Approval of each deduplicated exec row against the allowlist as it stood at the row's event time.
+EXEC_APPROVAL_AS_OF_SQL = _AS_OF + """
+SELECT row_id, event_time, cluster_name, user_name, approved_then AS approved_exec FROM then_now
+"""
+
+#: Exec rows whose approval then differs from their approval now.
+APPROVAL_DRIFT_SQL = _AS_OF + """
+SELECT row_id, cluster_name, user_name, approved_then, approved_now FROM then_now
+WHERE approved_then <> approved_now
+"""
+
 #: Query name -> its SQL statement, for every query stated here.
 QUERY_SQL = {
     "decode_rejects": DECODE_REJECTS_SQL,
@@ -336,4 +375,6 @@ QUERY_SQL = {
     "unused_grants": UNUSED_GRANTS_SQL,
     "request_stage_pairs": REQUEST_STAGE_PAIRS_SQL,
     "millisecond_collisions": MILLISECOND_COLLISIONS_SQL,
+    "exec_approval_as_of": EXEC_APPROVAL_AS_OF_SQL,
+    "approval_drift": APPROVAL_DRIFT_SQL,
 }
