@@ -348,6 +348,83 @@ SELECT row_id, cluster_name, user_name, approved_then, approved_now FROM then_no
 WHERE approved_then <> approved_now
 """
 
+#: Each topic document checked against the declared document layout.
+ECS_TOPIC_VALIDATE_SQL = """
+WITH topic AS (SELECT DISTINCT topic_partition, topic_offset, doc FROM ecs_topic),
+checked AS (
+  SELECT topic_partition, topic_offset,
+    CASE WHEN NOT json_valid(doc) THEN 'not_json'
+         WHEN json_type(doc) <> 'OBJECT' THEN 'not_object'
+         WHEN NOT (
+      coalesce(json_type(doc, '$.event') IN ('OBJECT', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.user') IN ('OBJECT', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.source') IN ('OBJECT', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.k8s') IN ('OBJECT', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.k8s.audit') IN ('OBJECT', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.orchestrator') IN ('OBJECT', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.orchestrator.cluster') IN ('OBJECT', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.orchestrator.resource') IN ('OBJECT', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.http') IN ('OBJECT', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.http.request') IN ('OBJECT', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.http.response') IN ('OBJECT', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.user_agent') IN ('OBJECT', 'NULL'), true)
+      AND coalesce(json_type(doc, '$."@timestamp"') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.event.id') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.event.start') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.event.end') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.event.type') = 'NULL' OR (json_type(doc, '$.event.type') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(doc, '$.event.type[*]'), lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true)), true)
+      AND coalesce(json_type(doc, '$.event.kind') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.event.action') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.event.outcome') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.event.dataset') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.user.name') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.user.id') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.user.roles') = 'NULL' OR (json_type(doc, '$.user.roles') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(doc, '$.user.roles[*]'), lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true)), true)
+      AND coalesce(json_type(doc, '$.source.ip') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.k8s.audit.stage') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.k8s.audit.level') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.k8s.audit.verb') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.k8s.audit.subresource') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.k8s.audit.request_uri') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.k8s.audit.stage_timestamp_raw') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.k8s.audit.row_id') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.k8s.audit.exec_command') = 'NULL' OR (json_type(doc, '$.k8s.audit.exec_command') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(doc, '$.k8s.audit.exec_command[*]'), lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true)), true)
+      AND coalesce(json_type(doc, '$.k8s.audit.authz_decision') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.orchestrator.type') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.orchestrator.cluster.name') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.orchestrator.namespace') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.orchestrator.resource.type') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.orchestrator.resource.name') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.http.request.method') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.http.response.status_code') = 'NULL' OR (json_type(doc, '$.http.response.status_code') IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract(doc, '$.http.response.status_code') AS INTEGER) IS NOT NULL), true)
+      AND coalesce(json_type(doc, '$.user_agent.original') IN ('VARCHAR', 'NULL'), true)
+      AND coalesce(json_type(doc, '$.k8s.audit.approved_exec') IN ('BOOLEAN', 'NULL'), true)
+         ) THEN 'wrong_type'
+         WHEN coalesce(json_extract_string(doc, '$.k8s.audit.row_id'), '') = '' THEN 'no_row_id'
+    END AS problem
+  FROM topic
+)
+SELECT topic_partition, topic_offset, problem IS NULL AS valid, problem FROM checked
+"""
+
+#: Per live grant, the deduplicated exec activity it approves today.
+GRANT_USAGE_SQL = _DECODED_EVENTS + """,
+probes AS (
+  SELECT DISTINCT row_id, audit_id, username, event_time, cluster || ':' || role AS grant_key
+  FROM (SELECT row_id, audit_id, username, event_time, cluster, unnest(user_roles) AS role FROM latest
+        WHERE subresource = 'exec' AND cluster IS NOT NULL)
+  WHERE role IS NOT NULL
+),
+usage AS (
+  SELECT grant_key, count(*) AS exec_rows, count(DISTINCT audit_id) AS requests, count(DISTINCT username) AS users,
+    min(event_time) AS first_seen, max(event_time) AS last_seen
+  FROM probes GROUP BY grant_key
+)
+SELECT l.grant_key, l.log_offset, coalesce(u.exec_rows, 0) AS exec_rows, coalesce(u.requests, 0) AS requests,
+  coalesce(u.users, 0) AS users, u.first_seen, u.last_seen
+FROM live l LEFT JOIN usage u ON u.grant_key = l.grant_key
+"""
+
 #: Query name -> its SQL statement, for every query stated here.
 QUERY_SQL = {
     "decode_rejects": DECODE_REJECTS_SQL,
@@ -377,4 +454,6 @@ QUERY_SQL = {
     "millisecond_collisions": MILLISECOND_COLLISIONS_SQL,
     "exec_approval_as_of": EXEC_APPROVAL_AS_OF_SQL,
     "approval_drift": APPROVAL_DRIFT_SQL,
+    "ecs_topic_validate": ECS_TOPIC_VALIDATE_SQL,
+    "grant_usage": GRANT_USAGE_SQL,
 }
