@@ -72,6 +72,9 @@ events AS (
     TRY_CAST(json_extract(doc, '$.responseStatus.code') AS INTEGER) AS status_code,
     json_extract_string(doc, '$.stageTimestamp') AS stage_timestamp,
     json_extract_string(doc, '$.requestReceivedTimestamp') AS event_start,
+    json_extract_string(doc, '$.requestURI') AS request_uri,
+    json_extract_string(doc, '$.objectRef.namespace') AS namespace,
+    json_extract_string(doc, '$.objectRef.name') AS resource_name,
     json_extract_string(doc, '$.cluster') AS cluster,
     json_extract_string(doc, '$.user.username') AS username,
     json_extract_string(doc, '$.user.uid') AS uid,
@@ -86,6 +89,16 @@ events AS (
 ),
 rows AS (
   SELECT *, coalesce(audit_id, 'None') || ':' || coalesce(stage, 'None') AS row_id,
+    list_transform(
+      list_filter(
+        list_transform(
+          list_filter(string_split(regexp_extract(regexp_replace(coalesce(request_uri, ''), '[\t\r\n]', '', 'g'),
+                                                  '^[^?#]*\?([^#]*)', 1), '&'), lambda p: p <> ''),
+          lambda p: {'n': url_decode(replace(split_part(p, '=', 1), '+', ' ')),
+                     'v': CASE WHEN position('=' IN p) > 0
+                               THEN url_decode(replace(substr(p, position('=' IN p) + 1), '+', ' ')) ELSE '' END}),
+        lambda kv: kv.n = 'command'),
+      lambda kv: kv.v) AS exec_command,
     regexp_replace(stage_timestamp, '^(.*?\.[0-9]{3})[0-9]+', '\1') AS at_timestamp,
     CASE WHEN regexp_full_match(stage_timestamp,
            '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
@@ -425,6 +438,38 @@ SELECT l.grant_key, l.log_offset, coalesce(u.exec_rows, 0) AS exec_rows, coalesc
 FROM live l LEFT JOIN usage u ON u.grant_key = l.grant_key
 """
 
+#: The decoded command arguments of each audit event.
+EXEC_COMMAND_SQL = _DECODED_EVENTS + """
+SELECT topic_partition, topic_offset, request_uri, exec_command FROM rows
+"""
+
+#: Refused or failed exec attempts among deduplicated rows.
+DENIED_EXEC_ATTEMPTS_SQL = _DECODED_EVENTS + """
+SELECT row_id, at_timestamp, cluster AS cluster_name, namespace, resource_name, username AS user_name, status_code,
+  authz_decision, exec_command
+FROM latest WHERE subresource = 'exec' AND status_code >= 400
+"""
+
+#: How often each exec command line occurs, by how many requests, users and clusters.
+EXEC_COMMAND_COUNTS_SQL = _DECODED_EVENTS + """
+SELECT exec_command, count(*) AS exec_rows, count(DISTINCT audit_id) AS requests, count(DISTINCT username) AS users,
+  count(DISTINCT cluster) AS clusters
+FROM latest WHERE subresource = 'exec' GROUP BY exec_command
+"""
+
+#: Deduplicated exec rows without approval.
+UNAPPROVED_EXEC_HUNT_SQL = _DECODED_EVENTS + """
+SELECT row_id, audit_id AS event_id, at_timestamp, stage_timestamp AS stage_timestamp_raw, stage,
+  cluster AS cluster_name, namespace, resource_name, username AS user_name, user_roles, exec_command,
+  CASE WHEN status_code IS NULL THEN 'unknown' WHEN status_code < 400 THEN 'success' ELSE 'failure' END
+    AS event_outcome,
+  status_code
+FROM latest
+WHERE subresource = 'exec'
+  AND NOT (cluster IS NOT NULL AND coalesce(list_has_any(list_transform(user_roles, lambda r: cluster || ':' || r),
+                                                         (SELECT coalesce(list(grant_key), []) FROM live)), false))
+"""
+
 #: Query name -> its SQL statement, for every query stated here.
 QUERY_SQL = {
     "decode_rejects": DECODE_REJECTS_SQL,
@@ -456,4 +501,8 @@ QUERY_SQL = {
     "approval_drift": APPROVAL_DRIFT_SQL,
     "ecs_topic_validate": ECS_TOPIC_VALIDATE_SQL,
     "grant_usage": GRANT_USAGE_SQL,
+    "exec_command": EXEC_COMMAND_SQL,
+    "denied_exec_attempts": DENIED_EXEC_ATTEMPTS_SQL,
+    "exec_command_counts": EXEC_COMMAND_COUNTS_SQL,
+    "unapproved_exec_hunt": UNAPPROVED_EXEC_HUNT_SQL,
 }
