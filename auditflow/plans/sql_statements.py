@@ -75,6 +75,9 @@ events AS (
     json_extract_string(doc, '$.requestURI') AS request_uri,
     json_extract_string(doc, '$.objectRef.namespace') AS namespace,
     json_extract_string(doc, '$.objectRef.name') AS resource_name,
+    json_extract_string(doc, '$.objectRef.resource') AS resource_type,
+    json_extract_string(doc, '$.level') AS level,
+    json_extract_string(doc, '$.userAgent') AS user_agent,
     json_extract_string(doc, '$.cluster') AS cluster,
     json_extract_string(doc, '$.user.username') AS username,
     json_extract_string(doc, '$.user.uid') AS uid,
@@ -470,6 +473,42 @@ WHERE subresource = 'exec'
                                                          (SELECT coalesce(list(grant_key), []) FROM live)), false))
 """
 
+_ECS_SELECT = """
+  at_timestamp, audit_id AS event_id, event_start, stage_timestamp AS event_end,
+  [CASE WHEN stage = 'ResponseStarted' THEN 'start' ELSE 'end' END] AS event_type, 'event' AS event_kind,
+  coalesce(nullif(subresource, ''), verb) AS event_action,
+  CASE WHEN status_code IS NULL THEN 'unknown' WHEN status_code < 400 THEN 'success' ELSE 'failure' END
+    AS event_outcome,
+  'k8s.audit' AS event_dataset, username AS user_name, uid AS user_id, user_roles, source_ip, stage, level, verb,
+  subresource, request_uri, stage_timestamp AS stage_timestamp_raw, row_id, exec_command, authz_decision,
+  'kubernetes' AS orchestrator_type, cluster AS cluster_name, namespace, resource_type, resource_name,
+  verb AS http_method, status_code, user_agent
+"""
+
+_APPROVED = """
+  CASE WHEN subresource = 'exec' THEN
+    cluster IS NOT NULL AND coalesce(list_has_any(list_transform(user_roles, lambda r: cluster || ':' || r),
+                                                  (SELECT coalesce(list(grant_key), []) FROM live)), false)
+  END"""
+
+#: The thirty-leaf ECS row of each audit event.
+ECS_NORMALIZE_SQL = _DECODED_EVENTS + "SELECT topic_partition, topic_offset," + _ECS_SELECT + "FROM rows"
+
+#: One ECS row per row_id, the latest delivery.
+DEDUPE_ROW_ID_SQL = _DECODED_EVENTS + "SELECT topic_partition, topic_offset, broker_ts," + _ECS_SELECT + "FROM latest"
+
+#: The deduplicated, approval-stamped document table.
+EXEC_APPROVAL_BATCH_SQL = (_DECODED_EVENTS + "SELECT topic_partition, topic_offset," + _ECS_SELECT + ","
+                           + _APPROVED + " AS approved_exec FROM latest")
+
+#: Unapproved exec activity per cluster, user and command line.
+UNAPPROVED_EXEC_SUMMARY_SQL = _DECODED_EVENTS + """,
+stamped AS (SELECT *, """ + _APPROVED + """ AS approved FROM latest)
+SELECT cluster AS cluster_name, username AS user_name, exec_command, count(*) AS rows,
+  count(DISTINCT audit_id) AS requests, min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM stamped WHERE approved = false GROUP BY cluster, username, exec_command
+"""
+
 #: Query name -> its SQL statement, for every query stated here.
 QUERY_SQL = {
     "decode_rejects": DECODE_REJECTS_SQL,
@@ -505,4 +544,9 @@ QUERY_SQL = {
     "denied_exec_attempts": DENIED_EXEC_ATTEMPTS_SQL,
     "exec_command_counts": EXEC_COMMAND_COUNTS_SQL,
     "unapproved_exec_hunt": UNAPPROVED_EXEC_HUNT_SQL,
+    "ecs_normalize": ECS_NORMALIZE_SQL,
+    "dedupe_row_id": DEDUPE_ROW_ID_SQL,
+    "ecs_table_build": DEDUPE_ROW_ID_SQL,
+    "exec_approval_batch": EXEC_APPROVAL_BATCH_SQL,
+    "unapproved_exec_summary": UNAPPROVED_EXEC_SUMMARY_SQL,
 }
