@@ -509,6 +509,46 @@ SELECT cluster AS cluster_name, username AS user_name, exec_command, count(*) AS
 FROM stamped WHERE approved = false GROUP BY cluster, username, exec_command
 """
 
+#: When and where each exec command line first appeared.
+EXEC_COMMAND_FIRST_SEEN_SQL = _DECODED_EVENTS + """
+SELECT exec_command, first_seen, f.u AS first_user, f.c AS first_cluster, f.n AS first_namespace, f.p AS first_pod,
+  last_seen, exec_rows, users
+FROM (
+  SELECT exec_command, min(event_time) AS first_seen,
+    arg_min({'u': username, 'c': cluster, 'n': namespace, 'p': resource_name}, (event_time, row_id)) AS f,
+    max(event_time) AS last_seen, count(*) AS exec_rows, count(DISTINCT username) AS users
+  FROM latest WHERE subresource = 'exec' AND event_time IS NOT NULL GROUP BY exec_command
+)
+"""
+
+_RECORD_SELECT = """
+SELECT topic_partition, topic_offset, broker_ts,
+  json_extract_string(doc, '$.kind') AS kind, json_extract_string(doc, '$.level') AS level,
+  json_extract_string(doc, '$.auditID') AS audit_id, json_extract_string(doc, '$.stage') AS stage,
+  json_extract_string(doc, '$.requestURI') AS request_uri, json_extract_string(doc, '$.verb') AS verb,
+  json_extract_string(doc, '$.user.username') AS username, json_extract_string(doc, '$.user.uid') AS uid,
+  CASE WHEN json_type(doc, '$.user.groups') = 'ARRAY' THEN json_extract_string(doc, '$.user.groups[*]') END AS groups,
+  CASE WHEN json_type(doc, '$.sourceIPs') = 'ARRAY' THEN json_extract_string(doc, '$.sourceIPs[*]') END AS source_ips,
+  json_extract_string(doc, '$.userAgent') AS user_agent,
+  json_extract_string(doc, '$.objectRef.resource') AS resource,
+  json_extract_string(doc, '$.objectRef.namespace') AS namespace,
+  json_extract_string(doc, '$.objectRef.name') AS name,
+  json_extract_string(doc, '$.objectRef.subresource') AS subresource,
+  TRY_CAST(json_extract(doc, '$.responseStatus.code') AS INTEGER) AS status_code,
+  json_extract_string(doc, '$.requestReceivedTimestamp') AS request_received_timestamp,
+  json_extract_string(doc, '$.stageTimestamp') AS stage_timestamp,
+  CASE WHEN json_type(doc, '$.annotations') = 'OBJECT'
+       THEN CAST(json_extract(doc, '$.annotations') AS MAP(VARCHAR, VARCHAR)) END AS annotations,
+  json_extract_string(doc, '$.cluster') AS cluster
+FROM decoded
+"""
+
+#: Typed audit records of every raw record that decodes, whatever its kind.
+JSON_DECODE_SQL = _DECODED_EVENTS + _RECORD_SELECT + "WHERE reason IS NULL OR reason = 'not_event'"
+
+#: Decoded records whose kind is exactly Event.
+AUDIT_EVENT_FILTER_SQL = _DECODED_EVENTS + _RECORD_SELECT + "WHERE reason IS NULL"
+
 #: Query name -> its SQL statement, for every query stated here.
 QUERY_SQL = {
     "decode_rejects": DECODE_REJECTS_SQL,
@@ -549,4 +589,7 @@ QUERY_SQL = {
     "ecs_table_build": DEDUPE_ROW_ID_SQL,
     "exec_approval_batch": EXEC_APPROVAL_BATCH_SQL,
     "unapproved_exec_summary": UNAPPROVED_EXEC_SUMMARY_SQL,
+    "exec_command_first_seen": EXEC_COMMAND_FIRST_SEEN_SQL,
+    "json_decode": JSON_DECODE_SQL,
+    "audit_event_filter": AUDIT_EVENT_FILTER_SQL,
 }

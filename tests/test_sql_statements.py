@@ -18,6 +18,8 @@ def _norm(v):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
