@@ -351,7 +351,8 @@ def exec_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Descriptive columns come from the request's final row: its ResponseComplete row when present, else
     its latest row by stage time (then row_id). approved_then is the as-of stamp of the request's
-    earliest row; approved_now is true when any of its rows is approved today.
+    earliest row with a stage time (any row when none has one); approved_now is true when any of its rows
+    is approved today.
     """
     log = read_allowlist_log(spark, data_dir)
     execs = snapshot(pipeline.exec_rows(_table(spark, data_dir)).filter(F.col("event_id").isNotNull())
@@ -369,7 +370,7 @@ def exec_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by(final, final_order).alias("_final"),
         F.min(F.when(F.col("stage") == "ResponseStarted", F.col("_t"))).alias("started_at"),
         F.max(F.when(F.col("stage") == "ResponseComplete", F.col("_t"))).alias("ended_at"),
-        F.min_by(F.col("_then"), F.struct(F.col("_t"), F.col("row_id"))).alias("approved_then"),
+        F.min_by(F.col("_then"), F.struct(F.col("_t").isNull(), F.col("_t"), F.col("row_id"))).alias("approved_then"),
         F.max("_now").alias("approved_now"))
     return sessions.select(
         "event_id", "_final.cluster_name", "_final.namespace", "_final.resource_name", "_final.user_name",

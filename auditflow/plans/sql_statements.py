@@ -549,6 +549,46 @@ JSON_DECODE_SQL = _DECODED_EVENTS + _RECORD_SELECT + "WHERE reason IS NULL OR re
 #: Decoded records whose kind is exactly Event.
 AUDIT_EVENT_FILTER_SQL = _DECODED_EVENTS + _RECORD_SELECT + "WHERE reason IS NULL"
 
+#: One alert per unapproved exec row_id, with the values of its earliest unapproved delivery.
+UNAPPROVED_EXEC_ALERTS_SQL = _DECODED_EVENTS + """,
+stamped AS (SELECT *, """ + _APPROVED + """ AS approved FROM rows)
+SELECT row_id, audit_id AS event_id, at_timestamp, cluster AS cluster_name, namespace, resource_name,
+  username AS user_name, exec_command
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_id
+                               ORDER BY broker_ts, topic_partition, topic_offset) AS first_rn
+  FROM stamped WHERE approved = false
+) WHERE first_rn = 1
+"""
+
+#: One row per exec request: where, who, which command, start, end, outcome, approval then and now.
+EXEC_SESSIONS_SQL = _AS_OF + """,
+per_row AS (
+  SELECT l.row_id, l.audit_id, l.stage, l.event_time, l.cluster, l.namespace, l.resource_name, l.username,
+    l.exec_command, l.status_code, t.approved_then, t.approved_now
+  FROM latest l JOIN then_now t ON t.row_id = l.row_id
+  WHERE l.subresource = 'exec' AND l.audit_id IS NOT NULL
+),
+grouped AS (
+  SELECT audit_id AS event_id,
+    arg_max({'c': cluster, 'n': namespace, 'p': resource_name, 'u': username, 'x': exec_command,
+             's': status_code},
+            (stage = 'ResponseComplete', event_time IS NOT NULL, coalesce(event_time, TIMESTAMP '1970-01-01'),
+             row_id)) AS f,
+    min(CASE WHEN stage = 'ResponseStarted' THEN event_time END) AS started_at,
+    max(CASE WHEN stage = 'ResponseComplete' THEN event_time END) AS ended_at,
+    arg_min(approved_then, (event_time IS NULL, coalesce(event_time, TIMESTAMP '1970-01-01'), row_id))
+      AS approved_then,
+    bool_or(approved_now) AS approved_now
+  FROM per_row GROUP BY audit_id
+)
+SELECT event_id, f.c AS cluster_name, f.n AS namespace, f.p AS resource_name, f.u AS user_name,
+  f.x AS exec_command, started_at, ended_at, epoch_us(ended_at) - epoch_us(started_at) AS duration_us,
+  CASE WHEN f.s IS NULL THEN 'unknown' WHEN f.s < 400 THEN 'success' ELSE 'failure' END AS final_outcome,
+  f.s AS status_code, approved_then, approved_now
+FROM grouped
+"""
+
 #: Query name -> its SQL statement, for every query stated here.
 QUERY_SQL = {
     "decode_rejects": DECODE_REJECTS_SQL,
@@ -591,5 +631,7 @@ QUERY_SQL = {
     "unapproved_exec_summary": UNAPPROVED_EXEC_SUMMARY_SQL,
     "exec_command_first_seen": EXEC_COMMAND_FIRST_SEEN_SQL,
     "json_decode": JSON_DECODE_SQL,
+    "unapproved_exec_alerts": UNAPPROVED_EXEC_ALERTS_SQL,
+    "exec_sessions": EXEC_SESSIONS_SQL,
     "audit_event_filter": AUDIT_EVENT_FILTER_SQL,
 }
