@@ -44,7 +44,7 @@ def test_latest_per_key_aggregates_before_the_shuffle(spark, sf_tiny):
 
 
 def test_scan_prunes_columns(spark, sf_tiny):
-    plan = _plan(batch.allowlist_state(spark, sf_tiny))
-    assert "ReadSchema: struct<log_offset:bigint,grant_key:string,grant_body:string,created_ts:timestamp>" in plan
-    raw_plan = _plan(batch.event_ingested(spark, sf_tiny))
-    assert "FileScan parquet" in raw_plan
+    plan = _plan(batch.ecs_topic_validate(spark, sf_tiny))
+    assert "ReadSchema: struct<topic_partition:int,topic_offset:bigint,doc:string>" in plan
+    raw_plan = _plan(batch.raw_retention_purge(spark, sf_tiny))
+    assert "PushedFilters" in raw_plan
