@@ -37,10 +37,12 @@ def index_entries(topic: DataFrame) -> DataFrame:
 def documents_of_envelopes(records: DataFrame) -> DataFrame:
     """The document carried by each topic record: the record is seen as a transport envelope (the
     document under ``payload`` beside date, topic, error and key), the payload is lifted and the
-    transport fields dropped, leaving the document (``_doc``) next to the record's position."""
+    transport fields dropped, leaving the document (``doc`` text and parsed ``_doc``) next to the record's
+    position."""
     envelope = records.select(
         "topic_partition", "topic_offset", "broker_ts", "row_id",
-        F.struct(F.col("_doc").alias("_doc")).alias("payload"), F.col("broker_ts").alias("date"),
+        F.struct(F.col("_doc").alias("_doc"), F.col("doc").alias("doc")).alias("payload"),
+        F.col("broker_ts").alias("date"),
         F.lit(None).cast("string").alias("topic"), F.lit(None).cast("string").alias("error"),
         F.lit(None).cast("string").alias("key"))
     return drop_transport_fields(lift_envelope(envelope))

@@ -33,8 +33,7 @@ def index_entries_of(records: DataFrame, run: int = LIVE_RUN) -> tuple[DataFrame
     become entries; the others are quarantined with the reason."""
     docs = topic_documents(records)
     good = documents_of_envelopes(docs.filter(F.col("row_id").isNotNull()))
-    entries = good.select("row_id", F.to_json("_doc").alias("doc"), *POSITION, "broker_ts",
-                          F.lit(run).alias("run"))
+    entries = good.select("row_id", "doc", *POSITION, "broker_ts", F.lit(run).alias("run"))
     quarantine = (docs.filter(F.col("row_id").isNull())
                   .select(*POSITION, "broker_ts", "doc",
                           F.when(F.col("_doc").isNull(), F.lit("not_object")).otherwise(F.lit("no_row_id"))
