@@ -208,3 +208,13 @@ def _unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
         apart = a != b
         a, b = a[apart], b[apart]
         parent[b] = a  # of several writes to a root one stays; the others come round again
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, the one with the smallest ``doc_id``.
+
+    Rows that repeat an id are one document and stay or go together; rows without an id stay.
+    """
+    found = near_duplicates(docs, shingle, max_bits)
+    surplus = found.filter("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
