@@ -5,13 +5,33 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable
 
-import numpy as np
+import regex
 
 #: Three white-space characters, or two at the end: the only gaps whose tokens depend on their length.
 WIDE_GAP = re.compile(r"\s\s(?:\s|\Z)")
 
+#: How byte-level tokenizers split a text into pieces.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Characters whose class or spacing may differ between regular-expression libraries.
+UNUSUAL = re.compile("[^\0-\u02ff]|[\x1c-\x1f\x85\xa0]")
+
+#: A part without control characters or any of these.
+USUAL = re.compile("[\x20-\x7e\xa1-\u02ff]+")
+
+
+def byte_characters() -> list[str]:
+    """The character that stands for each byte in byte-level vocabularies: printable ones for themselves,
+    the others in order from U+0100."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = iter(range(0x100, 0x200))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
+BYTE_NAMES = {b: x for b, x in enumerate(byte_characters()) if chr(b) != x}
+
 
 class WordEncoder:
     """Encodes texts exactly as the ``tokenizers`` library does without added special tokens.
@@ -31,7 +51,7 @@ class WordEncoder:
         self.by_word = (config["normalizer"] is None and splitter.get("type") == "ByteLevel"
                         and splitter["use_regex"] and not splitter["add_prefix_space"])
         self.special = [x["content"] for x in config["added_tokens"]]
-        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids[:1]
+        self.pieces: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
         self.most_words = most_words
 
@@ -40,25 +60,32 @@ class WordEncoder:
         parts = [self._parts(x) for x in texts]
         if len(self.known) > self.most_words:
             self.known.clear()
-        self._learn({x for own in parts for x in own}.difference(self.known))
-        return [b"".join(map(self.known.__getitem__, own)) for own in parts]
+            self.pieces.clear()
+        self._learn({x for own in parts if isinstance(own, list) for x in own}.difference(self.known))
+        return [b"".join(map(self.known.__getitem__, x)) if isinstance(x, list) else self._whole([x])[0] for x in parts]
 
-    def _learn(self, parts: set[str]) -> None:
-        """Encode words in lines of their own, many at a time, and take the ids apart at the line ends."""
-        plain = re.compile(r"\s?[^\s\0]+(\s[^\s\0]+)*").fullmatch if self.by_word else lambda x: False
-        lines = [x for x in parts if plain(x) and "\n" not in x and not any(y in x for y in self.special)]
-        for i in range(0, len(lines), 4096):
-            own = lines[i:i + 4096]
-            found = self.tokenizer.encode_batch_fast(["\n".join(own) + "\n"], add_special_tokens=False)[0].ids
-            ids = np.array(found, "<u4")
-            ends = np.flatnonzero(ids == self.line_end).tolist()
-            raw = ids.tobytes()
-            self.known.update((x, raw[4 * a:4 * b]) for x, a, b in zip(own, [0, *(e + 1 for e in ends)], ends))
-        others = list(parts.difference(self.known))
-        for x, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[x] = np.array(found.ids, "<u4").tobytes()
-
-    def _parts(self, text: str) -> list[str]:
+    def _parts(self, text: str) -> list[str] | str:
+        """The parts of a text that can be encoded alone, or the text if it has to stay whole."""
         if not self.by_word or "\0" in text or WIDE_GAP.search(text) or any(x in text for x in self.special):
-            return [text]
+            return text
         return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", x.ids).tobytes() for x in found]
+
+    def _learn(self, parts: set[str]) -> None:
+        """Encode new parts: usual ones piece by piece with the tokenizer's model, others with all of it."""
+        pieces, split, usual, tokenize = self.pieces, PIECES.findall, USUAL.fullmatch, self.tokenizer.model.tokenize if self.by_word else None
+        others = []
+        for x in parts:
+            if not usual(x):
+                others.append(x)
+                continue
+            own = split(x)
+            for piece in own:
+                if piece not in pieces:
+                    name = piece.replace(" ", BYTE_NAMES[32]) if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_NAMES)
+                    pieces[piece] = array("I", [t.id for t in tokenize(name)]).tobytes()
+            self.known[x] = pieces[own[0]] if len(own) == 1 else b"".join([pieces[p] for p in own])
+        self.known.update(zip(others, self._whole(others)))

@@ -98,12 +98,13 @@ def repeated_passages(docs: DataFrame, length: int = 50, prefix: int = 20) -> Da
             yield pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*out)], ["doc_id", "start", "passage", "new"])
 
     kept = stored(docs.select("doc_id", "text").mapInArrow(suffixes, "doc_id bigint, suffix bigint"), "suffixes")
-    equal = kept.groupBy("suffix").agg(F.count("*").alias("n")).filter("n > 1").select("suffix")
+    # Stored, so that the join below can split a suffix or passage that very many documents share.
+    equal = stored(kept.groupBy("suffix").agg(F.count("*").alias("n")).filter("n > 1").select("suffix"), "equal_suffixes")
     shared = kept.join(equal, "suffix").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("suffix").alias("shared"))
     around = stored(docs.join(shared, F.col("doc_id").eqNullSafe(F.col("_id"))).select("doc_id", "text", "shared")
                       .mapInArrow(extended, "doc_id bigint, start int, passage bigint, new int"), "passages")
-    repeated = (around.groupBy("passage").agg(F.sum("new").alias("n"), F.min("doc_id").alias("first_doc_id"))
-                .filter("n > 1").select("passage", "first_doc_id"))
+    repeated = stored(around.groupBy("passage").agg(F.sum("new").alias("n"), F.min("doc_id").alias("first_doc_id"))
+                .filter("n > 1").select("passage", "first_doc_id"), "repeated_passages")
     found = (around.join(repeated, "passage").groupBy(F.col("doc_id").alias("_id"))
              .agg(F.array_sort(F.collect_set("start")).alias("starts"), F.min("first_doc_id").alias("first_doc_id"))
              .withColumn("spans", _spans(length)("starts")))

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,18 +23,10 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from auditflow.llm.encoding import UNUSUAL, byte_characters
+
 #: Distance of a character that ends a word from the same character inside one.
 END = 0x10000
-#: Characters whose lower case, composition or spacing is left to the library.
-UNUSUAL = re.compile("[^\0-˿]|[\x1c-\x1f\x85\xa0]")
-
-
-def byte_characters() -> list[str]:
-    """The character that stands for each byte in byte-level vocabularies: printable ones for themselves,
-    the others in order from U+0100."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = iter(range(0x100, 0x200))
-    return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
 class Transducer:
