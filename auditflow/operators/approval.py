@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from auditflow.functions.fields import event_time
 from auditflow.operators.allowlist import grant_splits, valid_records
-from auditflow.operators.scan import last_before, time_bucket
+from auditflow.operators.scan import greatest_before, time_bucket
 from auditflow.session import snapshot
 
 #: Most (cluster, group) pairs that may be broadcast to every task.
@@ -43,7 +43,10 @@ def stamp(rows: DataFrame, live: DataFrame, key: list[str], out: str = "approved
         # A stream cannot be split and put back together, so a large allowlist is joined to it with a
         # stream-static shuffle join on the cluster instead of a broadcast.
         by_cluster = pairs.groupBy("cluster").agg(F.collect_set("grp").alias("_groups"))
-        gated = rows.withColumn("_join_cluster", F.when(is_exec(F.col("subresource")), F.col("cluster_name")))
+        # Rows that can't match keep keys of their own, so that a shuffle spreads them.
+        alone = F.concat(F.lit("\0"), *(F.coalesce(F.col(k).cast("string"), F.lit("")) for k in key))
+        wanted = is_exec(F.col("subresource")) & F.col("cluster_name").isNotNull()
+        gated = rows.withColumn("_join_cluster", F.when(wanted, F.col("cluster_name")).otherwise(alone))
         side = F.broadcast(by_cluster) if small else by_cluster
         joined = gated.join(side, F.col("_join_cluster") == F.col("cluster"), "left")
         hit = F.coalesce(F.exists("user_roles", lambda r: F.array_contains(F.col("_groups"), r)), F.lit(False))
@@ -64,7 +67,7 @@ def stamp_as_of(exec_rows: DataFrame, log: DataFrame, bucket_seconds: int = 3600
     """Approval of each exec row against the allowlist as it stood at the row's event time.
 
     ``exec_rows`` is unique on row_id and carries stage_timestamp_raw, cluster_name, user_name and
-    user_roles. The grants live at time t are the fold of the valid records created at or before t. This
+    user_roles. The grants live at time t are the fold of the valid records created at or before t (the greatest offset decides). This
     is an as-of join between each (row, role) probe and its key's changelog, done as one ordered scan
     per key over probes and records together (records first on equal times), bucketed by time so that a
     busy key is spread over many tasks. A row with no event time, no cluster or no role is not approved.
@@ -78,14 +81,16 @@ def stamp_as_of(exec_rows: DataFrame, log: DataFrame, bucket_seconds: int = 3600
               .filter(F.col("_role").isNotNull())
               .select("row_id", F.concat("cluster_name", F.lit(":"), "_role").alias("grant_key"),
                       F.col("event_time").alias("_t"), F.lit(1).alias("_side"),
-                      F.lit(None).cast("long").alias("log_offset"), F.lit(None).cast("boolean").alias("_live")))
+                      F.lit(None).cast("struct<log_offset: bigint, live: boolean>").alias("_record")))
     records = valid_records(log).select(
         F.lit(None).cast("string").alias("row_id"), "grant_key", F.col("created_ts").alias("_t"),
-        F.lit(0).alias("_side"), "log_offset", F.col("grant_body").isNotNull().alias("_live"))
-    scanned = last_before(probes.unionByName(records), ["grant_key"], time_bucket(F.col("_t"), bucket_seconds),
-                          ["_t", "_side", "log_offset"], "_live", "_live_then")
+        F.lit(0).alias("_side"), F.struct("log_offset", F.col("grant_body").isNotNull().alias("live")).alias("_record"))
+    # Most roles never had a grant; their probes need no scan.
+    probes = probes.join(records.select("grant_key").distinct(), "grant_key", "left_semi")
+    scanned = greatest_before(probes.unionByName(records), ["grant_key"], time_bucket(F.col("_t"), bucket_seconds),
+                              ["_t", "_side"], "_record", "_then")
     approved = (scanned.filter(F.col("_side") == 1)
-                .groupBy("row_id").agg(F.max(F.coalesce(F.col("_live_then"), F.lit(False))).alias("_approved")))
+                .groupBy("row_id").agg(F.max(F.coalesce(F.col("_then.live"), F.lit(False))).alias("_approved")))
     return (rows.join(approved, "row_id", "left")
             .withColumn("approved_exec", F.coalesce(F.col("_approved"), F.lit(False)))
             .select("row_id", "event_time", "cluster_name", "user_name", "approved_exec"))

@@ -8,7 +8,7 @@ row of a hot key in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditflow.schemas import DELIVERY_ORDER, POSITION
@@ -33,10 +33,17 @@ def earliest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFr
     return df.groupBy(*keys).agg(winner).select(*keys, "_winner.*").select(*df.columns)
 
 
-def latest_delivery(rows: DataFrame, key: str = "row_id") -> DataFrame:
-    """One row per ``key``: the latest delivery by broker time, then partition, then offset."""
-    return latest_per_key(rows, [key], DELIVERY_ORDER)
+def latest_delivery(rows: DataFrame, key: str = "row_id", only: Column | None = None) -> DataFrame:
+    """One row per ``key``: the latest delivery by broker time, then partition, then offset.
 
+    With ``only``, keys whose latest delivery doesn't meet that condition are left out. The others take part
+    with their order alone, so their values never reach the shuffle.
+    """
+    if only is None:
+        return latest_per_key(rows, [key], DELIVERY_ORDER)
+    values = F.when(only, F.struct(*(c for c in rows.columns if c != key)))
+    winner = F.max_by(values, F.struct(*DELIVERY_ORDER)).alias("_winner")
+    return rows.groupBy(key).agg(winner).filter(F.col("_winner").isNotNull()).select(key, "_winner.*").select(*rows.columns)
 
 
 def one_copy_per_position(scan: DataFrame, broadcast_limit: int | None = None) -> DataFrame:

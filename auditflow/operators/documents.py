@@ -3,13 +3,28 @@ converge to when upserted by row_id."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditflow.functions.jsontext import is_object, strict_json
 from auditflow.functions.once import compute_once
 from auditflow.operators import dedupe
-from auditflow.operators.normalize import drop_transport_fields, lift_envelope
+from auditflow.operators.normalize import TRANSPORT_FIELDS
+
+
+def unwrapped(doc: Column) -> Column:
+    """The document in a consumed record's JSON text.
+
+    If ``payload`` is an object, its members move to the top level in its place and replace others of the same
+    name; then the transport fields go from the top level. Text without either, or that is no object, stays.
+    """
+    members = F.try_variant_get(strict_json(doc), "$", "map<string,variant>")
+    payload = F.try_variant_get(F.try_element_at(members, F.lit("payload")), "$", "map<string,variant>")
+    inner = F.coalesce(payload, F.create_map().cast("map<string,variant>"))
+    outer = F.map_filter(members, lambda k, v: ~F.map_contains_key(inner, k) & ((k != "payload") | payload.isNull()))
+    whole = F.map_filter(F.map_concat(outer, inner), lambda k, v: ~k.isin(*TRANSPORT_FIELDS))
+    changed = payload.isNotNull() | F.exists(F.map_keys(members), lambda k: k.isin(*TRANSPORT_FIELDS))
+    return F.when(changed, F.to_json(whole, {"ignoreNullFields": "false"})).otherwise(doc)
 
 
 def topic_documents(topic: DataFrame) -> DataFrame:
@@ -31,18 +46,3 @@ def index_entries(topic: DataFrame) -> DataFrame:
     docs = (topic_documents(topic).filter(F.col("row_id").isNotNull())
             .select("row_id", "topic_partition", "topic_offset", "broker_ts", "_doc"))
     return dedupe.latest_delivery(docs)
-
-
-
-def documents_of_envelopes(records: DataFrame) -> DataFrame:
-    """The document carried by each topic record: the record is seen as a transport envelope (the
-    document under ``payload`` beside date, topic, error and key), the payload is lifted and the
-    transport fields dropped, leaving the document (``doc`` text and parsed ``_doc``) next to the record's
-    position."""
-    envelope = records.select(
-        "topic_partition", "topic_offset", "broker_ts", "row_id",
-        F.struct(F.col("_doc").alias("_doc"), F.col("doc").alias("doc")).alias("payload"),
-        F.col("broker_ts").alias("date"),
-        F.lit(None).cast("string").alias("topic"), F.lit(None).cast("string").alias("error"),
-        F.lit(None).cast("string").alias("key"))
-    return drop_transport_fields(lift_envelope(envelope))

@@ -4,8 +4,7 @@
   columns, in one ``select``;
 * :func:`ecs_document` nests those columns into the document struct and :func:`serialize` encodes it as
   JSON, writing NULLs explicitly; ``approved_exec`` may be added per row and is then omitted, not NULL,
-  on rows where it does not apply;
-* :func:`lift_envelope` and :func:`drop_transport_fields` turn a transport envelope back into a document.
+  on rows where it does not apply.
 """
 
 from __future__ import annotations
@@ -116,14 +115,3 @@ def serialized(rows: DataFrame, approved_col: str | None = None) -> DataFrame:
     """Position and JSON document of each ECS row."""
     approved = F.col(approved_col) if approved_col else None
     return rows.select(*POSITION, serialize(approved).alias("doc"))
-
-
-def lift_envelope(envelope: DataFrame, payload: str = "payload") -> DataFrame:
-    """Promote the members of the ``payload`` struct to top-level columns, beside the transport fields."""
-    others = [c for c in envelope.columns if c != payload]
-    return envelope.select(*others, f"{payload}.*")
-
-
-def drop_transport_fields(df: DataFrame) -> DataFrame:
-    """Remove the transport members (date, topic, error, key), and nothing else."""
-    return df.drop(*TRANSPORT_FIELDS)

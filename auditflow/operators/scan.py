@@ -62,3 +62,17 @@ def last_before(df: DataFrame, keys: list[str], bucket: Column, order: list[str]
     result = joined.withColumn(out, F.coalesce(F.last(F.col(value), ignorenulls=True).over(within),
                                                F.col("_carry_in")))
     return result.drop("_bucket", "_carry_in")
+
+
+def greatest_before(df: DataFrame, keys: list[str], bucket: Column, order: list[str], value: str, out: str
+                    ) -> DataFrame:
+    """Add ``out``: per row, the greatest ``value`` among the earlier rows of the same ``keys`` and those
+    equal in ``order``; NULL when there is none. ``bucket`` must never decrease along ``order``."""
+    part = [*keys, "_bucket"]
+    with_bucket = df.withColumn("_bucket", bucket)
+    across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (with_bucket.groupBy(*part).agg(F.max(value).alias("_greatest"))
+             .select(*part, F.max("_greatest").over(across).alias("_carry_in")))
+    within = Window.partitionBy(*part).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = with_bucket.join(carry, part, "left")
+    return joined.withColumn(out, F.greatest(F.max(value).over(within), "_carry_in")).drop("_bucket", "_carry_in")

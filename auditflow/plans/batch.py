@@ -267,7 +267,8 @@ def unapproved_execs(table: DataFrame) -> DataFrame:
 
 def unapproved_exec_hunt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who ran which command in which pod on which cluster, without approval."""
-    return unapproved_execs(_approved_table(spark, data_dir))
+    execs = pipeline.deduplicated_execs(_raw(spark, data_dir))
+    return unapproved_execs(pipeline.approved(execs, read_allowlist_log(spark, data_dir), ["row_id"]))
 
 
 def summarize_unapproved(hunt: DataFrame) -> DataFrame:
@@ -286,14 +287,14 @@ def unapproved_exec_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exec_approval_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval of each deduplicated exec row against the allowlist as it stood when the row happened."""
-    execs = pipeline.exec_rows(_table(spark, data_dir))
+    execs = pipeline.deduplicated_execs(_raw(spark, data_dir))
     return approval.stamp_as_of(execs, read_allowlist_log(spark, data_dir))
 
 
 def approval_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exec rows whose approval then (as of their time) differs from their approval now."""
     log = read_allowlist_log(spark, data_dir)
-    execs = snapshot(pipeline.exec_rows(_table(spark, data_dir))
+    execs = snapshot(pipeline.deduplicated_execs(_raw(spark, data_dir))
                      .select("row_id", "stage_timestamp_raw", "cluster_name", "user_name", "user_roles", "subresource"))
     then = approval.stamp_as_of(execs, log).select("row_id", "cluster_name", "user_name",
                                                    F.col("approved_exec").alias("approved_then"))
@@ -305,7 +306,7 @@ def approval_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unused_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live grants that no exec row ever used."""
-    used = (pipeline.exec_rows(_table(spark, data_dir))
+    used = (pipeline.deduplicated_execs(_raw(spark, data_dir))
             .filter(F.col("cluster_name").isNotNull())
             .select("cluster_name", F.explode(F.array_distinct("user_roles")).alias("role"))
             .select(F.concat("cluster_name", F.lit(":"), "role").alias("grant_key"))
@@ -323,7 +324,7 @@ def grant_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     grants counts for both. Aggregation per key is partial, so a busy grant stays balanced.
     """
     live = allowlist.fold(read_allowlist_log(spark, data_dir))
-    probes = (pipeline.exec_rows(_table(spark, data_dir))
+    probes = (pipeline.deduplicated_execs(_raw(spark, data_dir))
               .filter(F.col("cluster_name").isNotNull())
               .select("row_id", "event_id", "user_name", fields.event_time(F.col("stage_timestamp_raw")).alias("t"),
                       "cluster_name", F.explode(F.array_distinct("user_roles")).alias("role"))
@@ -355,7 +356,7 @@ def exec_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     is approved today.
     """
     log = read_allowlist_log(spark, data_dir)
-    execs = snapshot(pipeline.exec_rows(_table(spark, data_dir)).filter(F.col("event_id").isNotNull())
+    execs = snapshot(pipeline.deduplicated_execs(_raw(spark, data_dir)).filter(F.col("event_id").isNotNull())
                      .select("row_id", "event_id", "stage", "stage_timestamp_raw", "cluster_name", "namespace",
                              "resource_name", "user_name", "user_roles", "exec_command", "event_outcome",
                              "status_code", "subresource"))
@@ -382,9 +383,19 @@ def exec_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- analyst queries ------------------------------------------------------------------------------
 
+def user_exec_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's exec activity, with refused and unapproved counts, to see who holds shell access."""
+    execs = pipeline.deduplicated_execs(_raw(spark, data_dir))
+    return pipeline.approved(execs, read_allowlist_log(spark, data_dir), ["row_id"]).groupBy("user_name").agg(
+        F.count(F.lit(1)).alias("exec_rows"), F.count_distinct("event_id").alias("requests"),
+        F.count_distinct("cluster_name").alias("clusters"),
+        F.count_if(F.col("event_outcome") == "failure").alias("refused_rows"),
+        F.count_if(~F.col("approved_exec")).alias("unapproved_rows"))
+
+
 def denied_exec_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exec attempts that were refused or failed (status 400 or more)."""
-    return (pipeline.exec_rows(_table(spark, data_dir))
+    return (pipeline.deduplicated_execs(_raw(spark, data_dir))
             .filter(F.col("event_outcome") == "failure")
             .select("row_id", "at_timestamp", "cluster_name", "namespace", "resource_name", "user_name",
                     "status_code", "authz_decision", "exec_command"))
@@ -392,7 +403,7 @@ def denied_exec_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exec_command_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each exec command line occurs, and by how many requests, users and clusters."""
-    return (pipeline.exec_rows(_table(spark, data_dir))
+    return (pipeline.deduplicated_execs(_raw(spark, data_dir))
             .groupBy("exec_command").agg(
                 F.count(F.lit(1)).alias("exec_rows"),
                 F.count_distinct("event_id").alias("requests"),
@@ -405,7 +416,7 @@ def exec_command_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     used since, to spot commands that are new. Over deduplicated exec rows whose stage time parses;
     the first row is the earliest by event time, then row_id. Aggregation per command is partial
     (``min_by``), so a very common command stays balanced."""
-    rows = (pipeline.exec_rows(_table(spark, data_dir))
+    rows = (pipeline.deduplicated_execs(_raw(spark, data_dir))
             .withColumn("_t", fields.event_time(F.col("stage_timestamp_raw")))
             .filter(F.col("_t").isNotNull()))
     first = F.struct("user_name", "cluster_name", "namespace", "resource_name")
@@ -422,7 +433,8 @@ def exec_command_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_stage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stages of each audit request side by side, and how long the request lasted."""
-    rows = _table(spark, data_dir).filter(F.col("event_id").isNotNull())
+    columns = ["event_id", "stage", "event_start", "event_end"]
+    rows = pipeline.deduplicated(_raw(spark, data_dir), columns).filter(F.col("event_id").isNotNull())
     pairs = rows.groupBy("event_id").agg(
         F.array_sort(F.collect_set("stage")).alias("stages"),
         F.count(F.lit(1)).alias("rows"),

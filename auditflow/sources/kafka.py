@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 def read_topic(spark: SparkSession, bootstrap: str, topic: str, streaming: bool = True,
                max_offsets_per_trigger: int | None = None, extra: dict[str, str] | None = None) -> DataFrame:
-    """A topic from its earliest retained offset, in Spark's Kafka row shape."""
+    """A topic from its earliest retained offset, in Spark's Kafka row shape.
+
+    A stream fails when records expired before it read them, as a gap in an audit trail must not pass
+    unseen; ``extra={"failOnDataLoss": "false"}`` lets it go on.
+    """
     reader = spark.readStream if streaming else spark.read
     reader = (reader.format("kafka").option("kafka.bootstrap.servers", bootstrap).option("subscribe", topic)
               .option("startingOffsets", "earliest"))
     if streaming:
-        reader = reader.option("failOnDataLoss", "false")
+        reader = reader.option("failOnDataLoss", "true")
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for key, value in (extra or {}).items():
@@ -44,8 +48,8 @@ def as_changelog(kafka_rows: DataFrame) -> DataFrame:
                              F.col("value").cast("string").alias("grant_body"), F.col("timestamp").alias("created_ts"))
 
 
-def publish(docs: DataFrame, bootstrap: str, topic: str, checkpoint: str):
+def publish(docs: DataFrame, bootstrap: str, topic: str, checkpoint: str, trigger: dict | None = None):
     """Publish a stream of JSON documents (column ``doc``) as unkeyed records, at least once."""
     return (docs.select(F.col("doc").alias("value")).writeStream.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap).option("topic", topic)
-            .option("checkpointLocation", checkpoint).start())
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "0 seconds"})).start())

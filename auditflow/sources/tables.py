@@ -28,7 +28,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_path(spark, table_path(data_dir, name), name)
+
+
+def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet table at ``path``, which holds records of table ``name``."""
+    accept_repeated_members(spark)
+    return spark.read.schema(_SCHEMAS[name]).parquet(path)
+
+
+def accept_repeated_members(spark: SparkSession) -> None:
+    """JSON allows a member name to repeat; with this setting the last one counts, else the text is rejected."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def read_audit_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,20 +59,23 @@ def read_ecs_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
-    """Read a landed topic table as a stream, from the earliest file, with its declared schema.
+    """Read a landed topic table as a stream, from the earliest file, with its declared schema."""
+    return stream_path(spark, table_path(data_dir, name), name, max_files_per_trigger)
 
-    The file source watches a folder, so the table's file is picked out of ``data_dir`` by its name.
+
+def stream_path(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the Parquet table at ``path``, one file or a folder of part files, as a stream.
+
+    The file source takes a single file only by a pattern, so the path is given as one that matches it alone.
     """
-    reader = (spark.readStream.schema(_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir.rstrip("/"))
+    path = path.rstrip("/")
+    return stream_folder(spark, f"{path[:-1]}[{path[-1]}]", name, max_files_per_trigger)
 
 
 def stream_folder(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
                   ) -> DataFrame:
     """Read every Parquet file that lands in ``folder`` as a stream of table ``name``'s records."""
+    accept_repeated_members(spark)
     reader = spark.readStream.schema(_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -42,9 +42,15 @@ def normalized_docs(raw_stream: DataFrame, partitions: int | None = None) -> Dat
     return _counted(rows.select(*POSITION, "broker_ts", normalize.serialize().alias("doc")), "published")
 
 
-def enriched_docs(raw_stream: DataFrame, live: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Documents with ``k8s.audit.approved_exec`` on exec rows (absent elsewhere), against ``live``."""
-    rows = approval.stamp(pipeline.ecs_rows(spread_stream(_counted(raw_stream, "raw"), partitions)), live, POSITION)
+def enriched_docs(raw_stream: DataFrame, live: DataFrame, partitions: int | None = None,
+                  default_cluster: str | None = None) -> DataFrame:
+    """Documents with ``k8s.audit.approved_exec`` on exec rows (absent elsewhere), against ``live``.
+
+    Events without a cluster get ``default_cluster``, if one is given."""
+    rows = pipeline.ecs_rows(spread_stream(_counted(raw_stream, "raw"), partitions))
+    if default_cluster is not None:
+        rows = rows.withColumn("cluster_name", F.coalesce("cluster_name", F.lit(default_cluster)))
+    rows = approval.stamp(rows, live, POSITION)
     docs = rows.select(*POSITION, "broker_ts", normalize.serialize(F.col("approved_exec")).alias("doc"))
     return _counted(docs, "published")
 
@@ -78,9 +84,10 @@ def alert_stream(raw_stream: DataFrame, log: DataFrame, alerts_path: str, checkp
                  trigger: dict | None = None) -> StreamingQuery:
     """Raise one alert per unapproved exec row_id, the first time it is seen.
 
-    Each micro-batch keeps its earliest delivery per row_id, drops row_ids alerted by earlier batches
-    (an anti-join against the alert table, which holds unapproved exec rows only and stays small), and
-    appends the rest tagged with the batch id; :func:`read_alerts` keeps each row_id's first alert.
+    Each micro-batch keeps its earliest delivery per row_id and drops those that earlier batches alerted
+    from an earlier delivery (the alert table holds unapproved exec rows only and stays small). The rest is
+    appended, tagged with the batch id: new alerts, and corrections by earlier deliveries that came late.
+    :func:`read_alerts` gives each row_id once, with the values of its earliest delivery.
     """
     live = snapshot(allowlist.fold(log))
     stamped = approval.stamp(pipeline.ecs_rows(raw_stream), live, POSITION)
@@ -89,8 +96,10 @@ def alert_stream(raw_stream: DataFrame, log: DataFrame, alerts_path: str, checkp
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         first = dedupe.earliest_per_key(batch, ["row_id"], _ALERT_ORDER)
-        seen = earlier_batches(spark, alerts_path, batch_id, "row_id string")
-        new = first.join(seen.select("row_id"), "row_id", "left_anti")
+        seen = earlier_batches(spark, alerts_path, batch_id, "row_id string, broker_ts timestamp, topic_partition int, topic_offset bigint")
+        known = seen.groupBy("row_id").agg(F.min(F.struct(*_ALERT_ORDER)).alias("_known"))
+        new = (first.join(known, "row_id", "left")
+               .filter(F.col("_known").isNull() | (F.struct(*_ALERT_ORDER) < F.col("_known"))).drop("_known"))
         append_batch(new.select(*ALERT_COLUMNS, *_ALERT_ORDER), batch_id, alerts_path)
 
     writer = unapproved.select(*ALERT_COLUMNS, *_ALERT_ORDER).writeStream.foreachBatch(raise_alerts)
@@ -98,9 +107,9 @@ def alert_stream(raw_stream: DataFrame, log: DataFrame, alerts_path: str, checkp
 
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    """One alert per row_id: the one raised by the earliest batch (a retried batch repeats identical rows)."""
+    """One alert per row_id, from its earliest delivery (a retried batch repeats identical rows)."""
     table = spark.read.parquet(alerts_path)
-    return dedupe.earliest_per_key(table, ["row_id"], [BATCH]).select(*ALERT_COLUMNS)
+    return dedupe.earliest_per_key(table, ["row_id"], _ALERT_ORDER).select(*ALERT_COLUMNS)
 
 
 def approval_stream(raw_stream: DataFrame, read_log, stamps_path: str, checkpoint: str,

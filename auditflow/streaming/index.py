@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auditflow.operators import dedupe
-from auditflow.operators.documents import documents_of_envelopes, topic_documents
+from auditflow.operators.documents import topic_documents, unwrapped
 from auditflow.plans import pipeline
 from auditflow.operators.normalize import serialize
 from auditflow.schemas import POSITION
@@ -31,8 +31,8 @@ LIVE_RUN = 0
 def index_entries_of(records: DataFrame, run: int = LIVE_RUN) -> tuple[DataFrame, DataFrame]:
     """(entries, quarantine) of document topic records: documents with a non-empty string row_id
     become entries; the others are quarantined with the reason."""
-    docs = topic_documents(records)
-    good = documents_of_envelopes(docs.filter(F.col("row_id").isNotNull()))
+    docs = topic_documents(records.withColumn("doc", unwrapped(F.col("doc"))))
+    good = docs.filter(F.col("row_id").isNotNull())
     entries = good.select("row_id", "doc", *POSITION, "broker_ts", F.lit(run).alias("run"))
     quarantine = (docs.filter(F.col("row_id").isNull())
                   .select(*POSITION, "broker_ts", "doc",
@@ -45,18 +45,36 @@ def sync_index(doc_stream: DataFrame, index_path: str, quarantine_path: str, che
                trigger: dict | None = None) -> StreamingQuery:
     """Consume the document topic into the index, from the earliest offset, with a checkpoint.
 
-    Entries are written under the index's current run, so after a replay the live consumer's newer
-    deliveries compete with the replayed entries by broker time."""
-    run = current_run(doc_stream.sparkSession, index_path)
+    A record that was on the topic before a replay keeps the run before it, however often it is read;
+    newer ones get the replay's run and compete with the replayed entries by broker time."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        entries, quarantine = index_entries_of(batch, run)
-        append_batch(entries, batch_id, index_path)
+        entries, quarantine = index_entries_of(batch)
+        append_batch(_with_runs(entries, index_path), batch_id, index_path)
         append_batch(quarantine, batch_id, quarantine_path)
 
     return start(doc_stream.writeStream.foreachBatch(upsert), checkpoint, trigger)
 
 
+def _with_runs(entries: DataFrame, index_path: str) -> DataFrame:
+    """``entries`` with the number of the last replay that their record came after."""
+    spark, path = entries.sparkSession, _replays_path(index_path)
+    if not path_exists(spark, path):
+        return entries
+    # One row for each replay and topic partition.
+    ends = spark.read.parquet(path).groupBy("run").agg(F.map_from_entries(F.collect_set(F.struct("topic_partition", "end_offset"))).alias("ends"))
+    ends = ends.agg(F.collect_list(F.struct("run", "ends")).alias("_replays"))
+    after = F.transform(F.filter("_replays", lambda r: F.coalesce(F.try_element_at(r["ends"], F.col("topic_partition")) < F.col("topic_offset"), F.lit(True))),
+                        lambda r: r["run"])
+    replays = F.lit(True)
+    return (entries.withColumn("_all", replays).join(F.broadcast(ends.withColumn("_all", replays)), "_all")
+            .withColumn("run", F.coalesce(F.array_max(after), F.lit(LIVE_RUN))).select(*ENTRY_COLUMNS))
+
+
+def _replays_path(index_path: str) -> str:
+    return f"{index_path.rstrip('/')}-replays"
+
+
 def resolve_index(spark: SparkSession, index_path: str) -> DataFrame:
     """The index as a search engine would serve it: one entry per row_id."""
     entries = spark.read.parquet(index_path).select(*ENTRY_COLUMNS)
@@ -84,11 +102,14 @@ def replay_entries(raw: DataFrame, as_of, hours: int, run: int) -> DataFrame:
     return table.select("row_id", serialize().alias("doc"), *POSITION, "broker_ts", F.lit(run).alias("run"))
 
 
-def replay(spark: SparkSession, raw: DataFrame, index_path: str, as_of, hours: int) -> int:
+def replay(spark: SparkSession, raw: DataFrame, topic: DataFrame, index_path: str, as_of, hours: int) -> int:
     """Re-run all retained raw records into the index under a new run number, replacing the entries of
     every row_id the replay produces. The live consumer must be stopped first so that it does not
-    append older-run entries while the replay is written. Returns the run number used."""
+    append older-run entries while the replay is written. ``topic`` is the document topic as it stands: its
+    last offsets are kept, so that reading it again doesn't undo the replay. Returns the run number used."""
     run = current_run(spark, index_path) + 1
+    (topic.groupBy("topic_partition").agg(F.max("topic_offset").alias("end_offset")).withColumn("run", F.lit(run))
+     .write.mode("append").parquet(_replays_path(index_path)))
     # The replay is written as one batch, tagged with its run number.
     append_batch(replay_entries(raw, as_of, hours, run), run, index_path)
     return run

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from auditflow.plans.batch import RETENTION_HOURS
 from auditflow.session import run_dir
-from auditflow.sources.tables import (ALLOWLIST_LOG, AUDIT_RAW, ECS_TOPIC, read_allowlist_log, read_audit_raw,
-                                      stream_table)
-from auditflow.streaming import flow, index, landing, monitor
+from auditflow.sources.tables import (ALLOWLIST_LOG, AUDIT_RAW, ECS_TOPIC, read_allowlist_log, read_audit_raw, read_ecs_topic,
+                                      stream_table, table_path)
+from auditflow.streaming import flow, index, job, landing, monitor
 from auditflow.streaming.common import run_to_end
 
 
@@ -42,6 +42,15 @@ def audit_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/topic").select("doc").distinct()
 
 
+def audit_job_start(spark: SparkSession, data_dir: str, default_cluster: str | None = "kc-amber-prod") -> DataFrame:
+    """The distinct documents that the continuous job publishes when it is started from its command line."""
+    out = run_dir(spark, "audit_job")
+    named = [] if default_cluster is None else ["--default-cluster", default_cluster]
+    run_to_end(job.start_job(spark, [table_path(data_dir, AUDIT_RAW), table_path(data_dir, ALLOWLIST_LOG), f"{out}/topic",
+                                     f"{out}/checkpoint", "--once", *named]))
+    return spark.read.parquet(f"{out}/topic").select("doc").distinct()
+
+
 def _synced_index(spark: SparkSession, data_dir: str) -> str:
     out = run_dir(spark, "index")
     run_to_end(index.sync_index(stream_table(spark, data_dir, ECS_TOPIC), f"{out}/entries", f"{out}/quarantine",
@@ -60,7 +69,7 @@ def audit_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = _synced_index(spark, data_dir)
     raw = read_audit_raw(spark, data_dir)
     as_of = raw.agg(F.max("broker_ts")).scalar()
-    run = index.replay(spark, raw, entries, as_of, RETENTION_HOURS)
+    run = index.replay(spark, raw, read_ecs_topic(spark, data_dir), entries, as_of, RETENTION_HOURS)
     resolved = index.resolve_index(spark, entries)
     origin = F.when(F.col("run") == run, F.lit("replay")).otherwise(F.lit("previous"))
     return resolved.select("row_id", "doc", origin.alias("origin"))

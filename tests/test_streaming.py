@@ -162,7 +162,7 @@ def test_replay_replaces_only_what_it_produces(spark, sf_small, tmp_path):
     before = {r.row_id: r.doc for r in index.resolve_index(spark, entries).collect()}
     raw = read_audit_raw(spark, sf_small)
     as_of = raw.agg(F.max("broker_ts")).first()[0]
-    run = index.replay(spark, raw, entries, F.lit(as_of), 168)
+    run = index.replay(spark, raw, read_ecs_topic(spark, sf_small), entries, F.lit(as_of), 168)
     after = {r.row_id: (r.doc, r.run) for r in index.resolve_index(spark, entries).collect()}
     replayed = {r.row_id: r.doc for r in index.replay_entries(raw, F.lit(as_of), 168, run).collect()}
     assert set(after) == set(before) | set(replayed)
@@ -171,7 +171,7 @@ def test_replay_replaces_only_what_it_produces(spark, sf_small, tmp_path):
             assert (r, json.loads(doc)) == (run, json.loads(replayed[row_id]))
         else:
             assert json.loads(doc) == json.loads(before[row_id])
-    index.replay(spark, raw, entries, F.lit(as_of), 168)
+    index.replay(spark, raw, read_ecs_topic(spark, sf_small), entries, F.lit(as_of), 168)
     twice = {r.row_id: json.loads(r.doc) for r in index.resolve_index(spark, entries).collect()}
     assert twice == {k: json.loads(d) for k, (d, _) in after.items()}
     assert normalize.DATASET == "k8s.audit"
