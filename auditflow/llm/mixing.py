@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from auditflow.llm.tables import stored
 from auditflow.session import snapshot
 
 #: Running totals are summed in slots: this many for each source, and for each unit of virtual time.
@@ -72,7 +73,8 @@ def mixture_limits(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), roun
     """
     slot = F.shiftrightunsigned("place", 64 - SLOT_BITS)
     rows = snapshot(docs.withColumn("place", shuffle_hash("doc_id")))
-    targets = snapshot(source_targets(rows, weights, rounds))
+    # Read from a file, whose size tells Spark whether the sources are few enough for a broadcast.
+    targets = stored(source_targets(rows, weights, rounds), "source_targets")
     # Signed order within a slot is the order of the hash, as all its rows share the top bits.
     served = running_total(rows.withColumn("slot", slot), ["source"], "slot", ["place", "size"], "size", "served")
     timed = served.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
@@ -88,8 +90,8 @@ def mixture_limits(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), roun
     limit = [F.max(F.when(F.col("round") == i, unsigned)).alias(f"r{i}") for i in range(rounds)]
     limits = (queue.filter(F.col("finish") <= last).groupBy("source").agg(*limit)
               .select(F.col("source").alias("_source"), F.array(*(f"r{i}.place" for i in range(rounds))).alias("upto")))
-    return rows, (targets.join(limits, F.col("source").eqNullSafe(F.col("_source")), "left")
-                  .select("source", "source_size", "target", "upto"))
+    return rows, stored(targets.join(limits, F.col("source").eqNullSafe(F.col("_source")), "left")
+                        .select("source", "source_size", "target", "upto"), "source_limits")
 
 
 def copies(place: Column, upto: Column) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditflow.llm.components import connected_components
+from auditflow.llm.tables import stored
 from auditflow.session import snapshot
 
 BITS = 64
@@ -216,5 +217,6 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4
     Rows that repeat an id are one document and stay or go together; rows without an id stay.
     """
     found = near_duplicates(docs, shingle, max_bits)
-    surplus = found.filter("doc_id != component_id").select("doc_id").distinct()
+    # Read from a file, so that Spark knows its size and moves no texts if it can be broadcast.
+    surplus = stored(found.filter("doc_id != component_id").select("doc_id").distinct(), "near_duplicates")
     return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
