@@ -106,11 +106,11 @@ def learn(docs: DataFrame, labels: DataFrame, most_rows: int = 4000) -> Lexicon:
     return replace(lexicon, slope=slope, offset=offset)
 
 
-def choose_words(toxic: list[set[str]], clean: list[set[str]], times: int = 3) -> dict[str, float]:
+def choose_words(toxic: list[set[str]], clean: list[set[str]], times: int = 8) -> dict[str, float]:
     """Word beginnings that mark toxic texts, with the log of how much commoner they are there.
 
-    Each step takes the beginning that is in most toxic texts that aren't yet covered ``times`` times, among
-    those at least 20 times commoner there; of equals the longest, which says most.
+    Each step takes, among beginnings at least 50 times commoner there, the one that adds most weight to toxic
+    texts that aren't yet covered ``times`` times; of equals the longest, which says most.
     """
     def starts(words: set[str]) -> set[str]:
         return {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
@@ -119,8 +119,9 @@ def choose_words(toxic: list[set[str]], clean: list[set[str]], times: int = 3) -
     seen = Counter(x for words in toxic for x in starts(words))
     seen = {x: n for x, n in seen.items() if n >= least}
     other = Counter(x for words in clean for x in starts(words) if x in seen)
-    weight = {x: float(np.log((n + 0.5) / (len(toxic) + 1)) - np.log((other[x] + 0.5) / (len(clean) + 1))) for x, n in seen.items()}
-    weight = {x: w for x, w in weight.items() if w > np.log(min(20, len(clean) / len(toxic) * least * 2))}
+    # One standard deviation less than was counted, so that a few chance hits don't make a word toxic.
+    weight = {x: float(np.log((n - n ** 0.5 + 0.5) / (len(toxic) + 1)) - np.log((other[x] + 0.5) / (len(clean) + 1))) for x, n in seen.items()}
+    weight = {x: w for x, w in weight.items() if w > np.log(50)}
     where: dict[str, list[int]] = {x: [] for x in weight}
     for i, words in enumerate(toxic):
         for x in starts(words):
@@ -131,7 +132,7 @@ def choose_words(toxic: list[set[str]], clean: list[set[str]], times: int = 3) -
     chosen: dict[str, float] = {}
     while where:
         gain = {x: int(np.count_nonzero(need[i])) for x, i in where.items()}
-        best = max(gain, key=lambda x: (gain[x], len(x), x))
+        best = max(gain, key=lambda x: (gain[x] * weight[x], len(x), x))
         if gain[best] < least:
             break
         need[where[best]] = np.maximum(need[where[best]] - 1, 0)
