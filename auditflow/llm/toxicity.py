@@ -143,7 +143,7 @@ def choose_words(toxic: list[set[str]], clean: list[set[str]], times: int = 8) -
 
 def logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:
     """Slope and offset of a logistic regression with a slight penalty, both classes weighing the same."""
-    if y.min(initial=1) == y.max(initial=0):
+    if len(set(y.tolist())) < 2:
         return 1.0, -3.0
     scale = x.std() or 1.0
     data = np.stack([x / scale, np.ones(len(x))], axis=1)
