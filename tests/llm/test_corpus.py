@@ -189,7 +189,7 @@ def test_toxicity_on_held_out_labels(spark, empty):
     score = by_id(table.select("doc_id", toxicity.toxicity_of("text", lexicon).alias("x")))
     assert all((score[i].x >= 0.5) == (i % 4 == 0) for i, _ in rows if i % 5 == 0) and score[-1].x == score[-2].x < 0.5
     assert toxicity.learn(empty, labels.limit(0)).score("anything") < 0.5
-    spared = toxicity.Lexicon({"zwonk": 5.0}, frozenset([" zwonk paper"]), 1.0, -1.0)
+    spared = toxicity.Lexicon({"zwonk": 5.0}, frozenset(["zwonk paper"]), 1.0, -1.0)
     assert spared.density("a zwonk paper") == 0 < spared.density("a zwonk, said")
 
 
