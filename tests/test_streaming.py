@@ -111,7 +111,13 @@ def test_alerts_are_raised_once(spark, sf_small, raw, tmp_path):
     _deliver(files[2:] + _stage(raw, str(tmp_path), "again", 2), watched)
     run_to_end(flow.alert_stream(stream_folder(spark, watched, "audit_raw", 1), log, alerts, ck))
     table = spark.read.parquet(alerts)
-    assert table.count() == table.select("row_id").distinct().count()
+    # A row_id comes again only as a correction: from an earlier delivery, in a later batch.
+    written = {}
+    for r in table.orderBy("batch_id").collect():
+        place = (r.broker_ts, r.topic_partition, r.topic_offset)
+        assert r.row_id not in written or place < written[r.row_id]
+        written[r.row_id] = place
+    assert flow.read_alerts(spark, alerts).count() == len(written)
     rows = pipeline.approved(pipeline.ecs_rows(raw.distinct()), log, ["topic_partition", "topic_offset"])
     expected = {r.row_id for r in rows.filter(F.col("approved_exec") == F.lit(False)).select("row_id").collect()}
     assert {r.row_id for r in flow.read_alerts(spark, alerts).collect()} == expected
