@@ -20,6 +20,8 @@ UNUSUAL = re.compile("[^\0-\u02ff]|[\x1c-\x1f\x85\xa0]")
 
 #: A part without control characters or any of these.
 USUAL = re.compile("[\x20-\x7e\xa1-\u02ff]+")
+#: A part that is one piece.
+PLAIN_WORD = re.compile(" ?[A-Za-z]+")
 
 
 def byte_characters() -> list[str]:
@@ -41,11 +43,12 @@ class WordEncoder:
     characters or special tokens, and tokenizers of other kinds, go through the library whole.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 200_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for every core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenize = self.tokenizer.model.tokenize
         config = json.loads(tokenizer_json)
         splitter = config["pre_tokenizer"] or {}
         self.by_word = (config["normalizer"] is None and splitter.get("type") == "ByteLevel"
@@ -76,16 +79,18 @@ class WordEncoder:
 
     def _learn(self, parts: set[str]) -> None:
         """Encode new parts: usual ones piece by piece with the tokenizer's model, others with all of it."""
-        pieces, split, usual, tokenize = self.pieces, PIECES.findall, USUAL.fullmatch, self.tokenizer.model.tokenize if self.by_word else None
-        others = []
+        known, pieces, others, plain = self.known, self.pieces, [], PLAIN_WORD.fullmatch
         for x in parts:
-            if not usual(x):
+            if plain(x):
+                known[x] = pieces.get(x) or self._piece(x)
+            elif USUAL.fullmatch(x):
+                known[x] = b"".join([pieces.get(p) or self._piece(p) for p in PIECES.findall(x)])
+            else:
                 others.append(x)
-                continue
-            own = split(x)
-            for piece in own:
-                if piece not in pieces:
-                    name = piece.replace(" ", BYTE_NAMES[32]) if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_NAMES)
-                    pieces[piece] = array("I", [t.id for t in tokenize(name)]).tobytes()
-            self.known[x] = pieces[own[0]] if len(own) == 1 else b"".join([pieces[p] for p in own])
         self.known.update(zip(others, self._whole(others)))
+
+    def _piece(self, piece: str) -> bytes:
+        """The ids of a piece, which the tokenizer's model knows under the names of its bytes."""
+        name = piece.replace(" ", BYTE_NAMES[32]) if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_NAMES)
+        self.pieces[piece] = found = array("I", [t.id for t in self.tokenize(name)]).tobytes()
+        return found
