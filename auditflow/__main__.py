@@ -15,7 +15,7 @@ import argparse
 import inspect
 import sys
 
-from auditflow.plans import batch
+from auditflow.plans import activity, batch
 from auditflow.session import build_session
 from auditflow.streaming import queries as streaming
 
@@ -25,7 +25,7 @@ _HELPERS = {"build_ecs_table", "build_approved_table", "build_allowlist_state",
 
 def _queries() -> dict:
     found = {}
-    for module in (batch, streaming):
+    for module in (batch, activity, streaming):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_") and name not in _HELPERS:
                 found[name] = fn

@@ -12,7 +12,7 @@ positions only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditflow.functions import fields
@@ -320,7 +320,7 @@ def grant_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     first and last event time, so a review can see how much each grant is used and by whom.
 
     Each deduplicated exec row is expanded to one ``cluster:role`` key per distinct role and joined to
-    the live keys (broadcast behind the same size check as the approval stamp); a row approved by two
+    the live keys; a row approved by two
     grants counts for both. Aggregation per key is partial, so a busy grant stays balanced.
     """
     live = allowlist.fold(read_allowlist_log(spark, data_dir))
@@ -330,9 +330,7 @@ def grant_usage(spark: SparkSession, data_dir: str) -> DataFrame:
                       "cluster_name", F.explode(F.array_distinct("user_roles")).alias("role"))
               .filter(F.col("role").isNotNull())
               .withColumn("grant_key", F.concat("cluster_name", F.lit(":"), "role")))
-    keys = live.select("grant_key")
-    small = keys.count() <= approval.BROADCAST_PAIRS_LIMIT
-    used = probes.join(F.broadcast(keys) if small else keys, "grant_key")
+    used = probes.join(live.select("grant_key"), "grant_key")
     usage = used.groupBy("grant_key").agg(
         F.count(F.lit(1)).alias("exec_rows"),
         F.count_distinct("event_id").alias("requests"),
@@ -498,20 +496,38 @@ def retained(raw: DataFrame, as_of, hours: int = RETENTION_HOURS) -> DataFrame:
     return raw.filter(F.col("broker_ts") >= as_of - F.make_interval(hours=F.lit(hours)))
 
 
-def purge_raw_store(raw: DataFrame, as_of, out_path: str, hours: int = RETENTION_HOURS) -> None:
-    """Write the retained raw records, partitioned by broker date, to a new store location; expired
-    records are not carried over. ``as_of`` is explicit and never read from the wall clock."""
-    (retained(raw, as_of, hours).withColumn("landing_date", fields.utc_date(F.col("broker_ts")))
-     .write.mode("overwrite").partitionBy("landing_date").parquet(out_path))
+def purge_raw_store(raw: DataFrame, as_of: Column, hours: int = RETENTION_HOURS) -> DataFrame:
+    """Land ``raw`` in a store of its own, partitioned by broker date, delete what has expired and return the store.
+
+    Expired dates are deleted as a whole. Only the date of the cut-off is rewritten, from a snapshot of what it
+    keeps. Records without a broker time count as expired. ``as_of`` is explicit, never the wall clock.
+    """
+    spark, store = raw.sparkSession, run_dir(raw.sparkSession, "raw_store")
+    undated = F.lit("0001-01-01").cast("date")
+    dated = raw.withColumn("landing_date", F.coalesce(fields.utc_date(F.col("broker_ts")), undated))
+    dated.write.partitionBy("landing_date").parquet(store)
+    landed = spark.read.schema(dated.schema).parquet(store)
+    oldest = as_of - F.make_interval(hours=F.lit(hours))
+    cut_off = spark.range(1).select(fields.utc_date(oldest).cast("string")).first()[0]
+    if cut_off is None:  # an empty topic has no latest time to count from
+        return landed
+    kept = snapshot(retained(landed.filter(F.col("landing_date") == F.lit(cut_off).cast("date")), as_of, hours))
+
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(store)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for folder in files.listStatus(root):
+        date = folder.getPath().getName().removeprefix("landing_date=")
+        if folder.isDirectory() and date < cut_off:
+            files.delete(folder.getPath(), True)
+    kept.drop("landing_date").write.mode("overwrite").parquet(f"{store}/landing_date={cut_off}")
+    return spark.read.schema(dated.schema).parquet(store)
 
 
 def raw_retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purge raw records older than seven days before the latest broker time, into a new store."""
+    """Keep raw records for seven days before the latest broker time; older ones are deleted from the store."""
     raw = read_audit_raw(spark, data_dir)
     as_of = raw.agg(F.max("broker_ts")).scalar()
-    out = run_dir(spark, "raw_store")
-    purge_raw_store(raw, as_of, out)
-    return spark.read.parquet(out).select("topic_partition", "topic_offset", "broker_ts", "line")
+    return purge_raw_store(raw, as_of).select("topic_partition", "topic_offset", "broker_ts", "line")
 
 
 # --- document topic -------------------------------------------------------------------------------

@@ -589,6 +589,41 @@ SELECT event_id, f.c AS cluster_name, f.n AS namespace, f.p AS resource_name, f.
 FROM grouped
 """
 
+#: Kinds of request by their bytes in the log, with the running share of the larger ones.
+AUDIT_NOISE_REPORT_SQL = _DECODED_EVENTS + """,
+kinds AS (
+  SELECT username AS user_name, verb, resource_type, subresource, level, count(*) AS records,
+    sum(strlen(line))::BIGINT AS bytes
+  FROM rows GROUP BY ALL
+)
+SELECT *, bytes / (sum(bytes) OVER ())::BIGINT AS share,
+  (sum(bytes) OVER (ORDER BY bytes DESC))::BIGINT / (sum(bytes) OVER ())::BIGINT AS covered_share
+FROM kinds
+"""
+
+#: Neighbouring event times of a cluster that lie more than 15 minutes apart.
+AUDIT_SILENCE_GAPS_SQL = _DECODED_EVENTS + """,
+seen AS (
+  SELECT cluster AS cluster_name, event_time AS gap_start,
+    lead(event_time) OVER (PARTITION BY cluster ORDER BY event_time) AS gap_end
+  FROM rows WHERE cluster IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT *, epoch_us(coalesce(gap_end, (SELECT max(gap_start) FROM seen))) - epoch_us(gap_start) AS gap_us
+FROM seen WHERE gap_us > 900000000
+"""
+
+#: Refused exec rows with the first success of the same user on the same cluster within a day.
+EXEC_DENIED_THEN_ALLOWED_SQL = _DECODED_EVENTS + """,
+execs AS (SELECT row_id, username AS user_name, cluster AS cluster_name, event_time, status_code
+          FROM latest WHERE subresource = 'exec')
+SELECT d.row_id, d.user_name, d.cluster_name, d.event_time AS denied_time, a.row_id AS allowed_row_id,
+  a.event_time AS allowed_time
+FROM execs d JOIN execs a ON a.user_name = d.user_name AND a.cluster_name = d.cluster_name
+  AND a.event_time > d.event_time AND a.event_time <= d.event_time + INTERVAL 24 HOUR
+WHERE d.status_code = 403 AND a.status_code < 400
+QUALIFY row_number() OVER (PARTITION BY d.row_id ORDER BY a.event_time, a.row_id) = 1
+"""
+
 #: Query name -> its SQL statement, for every query stated here.
 QUERY_SQL = {
     "decode_rejects": DECODE_REJECTS_SQL,
@@ -634,4 +669,7 @@ QUERY_SQL = {
     "unapproved_exec_alerts": UNAPPROVED_EXEC_ALERTS_SQL,
     "exec_sessions": EXEC_SESSIONS_SQL,
     "audit_event_filter": AUDIT_EVENT_FILTER_SQL,
+    "audit_noise_report": AUDIT_NOISE_REPORT_SQL,
+    "audit_silence_gaps": AUDIT_SILENCE_GAPS_SQL,
+    "exec_denied_then_allowed": EXEC_DENIED_THEN_ALLOWED_SQL,
 }

@@ -10,7 +10,7 @@ from auditflow.functions.fields import event_outcome, event_time
 from auditflow.functions.jsontext import is_strict_json
 from auditflow.operators import approval
 from auditflow.operators.documents import unwrapped
-from auditflow.plans import batch
+from auditflow.plans import activity, batch
 from auditflow.schemas import ALLOWLIST_LOG, ECS_TOPIC, RAW_TOPIC
 from auditflow.session import checkpoint_root
 from auditflow.sources.tables import accept_repeated_members, stream_folder, stream_table
@@ -81,6 +81,29 @@ def test_retention_keeps_seven_days(spark, folder):
     assert rows(batch.raw_retention_purge(spark, folder), "topic_partition", "topic_offset") == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 0)]
 
 
+def test_purge_deletes_expired_dates_and_part_of_the_last(spark):
+    raw = spark.createDataFrame([(0, i, t, str(i)) for i, t in enumerate(
+        [None, at(-3000), at(-31), at(-30), at(0), at(5000)])], RAW_TOPIC)
+    store = batch.purge_raw_store(raw, F.lit(at(30)), hours=1)
+    assert rows(store, "topic_offset") == [(3,), (4,), (5,)]
+    assert {str(r[0]) for r in store.select("landing_date").distinct().collect()} == {"2026-03-02", "2026-03-05"}
+    assert batch.purge_raw_store(raw.limit(0), F.lit(None).cast("timestamp")).count() == 0
+
+
+def test_activity_queries(spark, tmp_path):
+    events = [("x", 0, 403, "east"), ("same", 0, 101, "east"), ("z2", 30, 101, "east"), ("z1", 30, 200, "east"), ("w", 31, 403, "east"),
+              ("day", 31 + 1440, 101, "east"), ("late", 1472, 403, "east"), ("west", 5, 101, "west")]
+    raw = [(0, i, at(minute), line(name, "s", minute, user="bob", code=code, cluster=cluster)) for i, (name, minute, code, cluster) in enumerate(events)]
+    spark.createDataFrame(raw + raw[:2], RAW_TOPIC).write.parquet(f"{tmp_path}/audit_raw.parquet")
+    data = str(tmp_path)
+    assert rows(activity.exec_denied_then_allowed(spark, data), "row_id", "allowed_row_id") == [("w:s", "day:s"), ("x:s", "z1:s")]
+    minute = 60_000_000
+    gaps = activity.audit_silence_gaps(spark, data).select("cluster_name", "gap_us", F.col("gap_end").isNull())
+    assert rows(gaps, "*") == [("east", 30 * minute, False), ("east", 1440 * minute, False), ("west", 1467 * minute, True)]
+    noise = activity.audit_noise_report(spark, data).first()
+    assert (noise.records, noise.bytes, noise.share, noise.covered_share) == (8, sum(len(r[3]) for r in raw), 1, 1)
+
+
 def test_streams_read_tables_of_part_files_and_single_files(spark, folder, sf_tiny):
     for data, name in ((folder, "audit_raw"), (sf_tiny, "audit_raw")):
         query = stream_table(spark, data, name).writeStream.format("memory").queryName("seen").trigger(availableNow=True).start()
