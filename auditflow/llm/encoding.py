@@ -20,8 +20,8 @@ UNUSUAL = re.compile("[^\0-\u02ff]|[\x1c-\x1f\x85\xa0]")
 
 #: A part without control characters or any of these.
 USUAL = re.compile("[\x20-\x7e\xa1-\u02ff]+")
-#: A part that is one piece.
-PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+#: A part that is a word of Latin letters and the marks after it, if any: one piece each.
+LATIN_WORD = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af]+)([!-/:-@\[-`{-~]*)")
 
 
 def byte_characters() -> list[str]:
@@ -79,10 +79,11 @@ class WordEncoder:
 
     def _learn(self, parts: set[str]) -> None:
         """Encode new parts: usual ones piece by piece with the tokenizer's model, others with all of it."""
-        known, pieces, others, plain = self.known, self.pieces, [], PLAIN_WORD.fullmatch
+        known, pieces, others, latin = self.known, self.pieces, [], LATIN_WORD.fullmatch
         for x in parts:
-            if plain(x):
-                known[x] = pieces.get(x) or self._piece(x)
+            if found := latin(x):
+                word, marks = found.groups()
+                known[x] = (pieces.get(word) or self._piece(word)) + (marks and (pieces.get(marks) or self._piece(marks)) or b"")
             elif USUAL.fullmatch(x):
                 known[x] = b"".join([pieces.get(p) or self._piece(p) for p in PIECES.findall(x)])
             else:
