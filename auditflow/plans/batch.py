@@ -563,12 +563,18 @@ def raw_ecs_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each row_id's deduplicated raw document with the latest document on the topic."""
     raw_side = _table(spark, data_dir).select(*[F.col(c).alias(f"r_{c}") for c in ECS_COLUMNS])
     topic = index_entries(_topic(spark, data_dir))
-    topic_cols = []
-    for path, column, kind in ECS_LAYOUT:
-        member = F.try_variant_get("_doc", _leaf_path(path), "variant")
-        topic_cols.append(F.when(has_json_type(member, kind), typed(member, kind)).alias(f"t_{column}"))
-        topic_cols.append((~has_json_type(member, kind)).alias(f"m_{column}"))
-    topic_side = compute_once(topic, F.col("row_id").alias("t_key"), *topic_cols, keep=[])
+    # Each section is looked up once and its leaves are taken from it, each with one check of its type.
+    sections = {path.rpartition(".")[0] for path, _, _ in ECS_LAYOUT} - {""}
+    found = compute_once(topic, *[F.try_variant_get("_doc", _leaf_path(x), "variant").alias(x.replace(".", "_"))
+                                  for x in sorted(sections)], keep=["row_id", "_doc"])
+    leaves = []
+    for path, column, _ in ECS_LAYOUT:
+        section, _, name = path.rpartition(".")
+        leaves.append(F.try_variant_get(section.replace(".", "_") or "_doc", _leaf_path(name), "variant").alias(column))
+    members = compute_once(found, *leaves, F.col("row_id").alias("t_key"), keep=[])
+    checked = compute_once(members, *[(~has_json_type(F.col(c), kind)).alias(f"m_{c}") for _, c, kind in ECS_LAYOUT])
+    topic_side = checked.select("t_key", *[f"m_{c}" for _, c, _ in ECS_LAYOUT], *[
+        F.when(~F.col(f"m_{c}"), typed(F.col(c), kind)).alias(f"t_{c}") for _, c, kind in ECS_LAYOUT])
     joined = raw_side.join(topic_side, F.col("r_row_id") == F.col("t_key"), "full_outer")
     differs = [F.when(F.col(f"m_{c}") | ~F.col(f"r_{c}").eqNullSafe(F.col(f"t_{c}")), F.lit(p))
                for p, c, _ in ECS_LAYOUT]
