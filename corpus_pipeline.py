@@ -12,6 +12,8 @@ from auditflow.session import run_dir
 
 #: A document whose likeliest language has less than this chance is in none of them.
 LEAST_LANGUAGE_SCORE = 0.3
+#: A document of which more than this share of the words is benchmark text goes whole; others lose only the passages.
+MOST_BENCHMARK_SHARE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,9 +31,13 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without benchmark passages."""
+    """Documents with the benchmark passages cut out; those that are mostly benchmark text go."""
     bound_batches(spark)
-    return decontaminate.without_passages(docs, read(spark, data_dir, "benchmark"))
+    kept = decontaminate.without_passages(docs, read(spark, data_dir, "benchmark"), max_share=MOST_BENCHMARK_SHARE)
+    if "n_chars" not in docs.columns:
+        return kept
+    length = F.length("text")  # less than was counted where a passage is gone
+    return kept.withColumn("n_chars", F.when(length < F.col("n_chars"), length.cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -180,6 +180,17 @@ def test_benchmark_passages(spark, docs, texts, empty, monkeypatch):
     assert cut.first().text == "Start. ! End"
 
 
+def test_pipeline_cuts_benchmark_passages_out_of_long_documents(spark, tmp_path):
+    rnd = random.Random(8)
+    item, before, after = sentence(rnd, 20), sentence(rnd, 60), sentence(rnd, 60)
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, f"{before}. {item}. {after}"), (2, f"so {item} it"), (3, before), (4, None)]
+    table = spark.createDataFrame([(i, x, x and len(x)) for i, x in rows], "doc_id int, text string, n_chars bigint")
+    kept = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.uncontaminated(spark, table, str(tmp_path)).collect()}
+    cut = f"{before}. . {after}"
+    assert kept == {1: (cut, len(cut)), 3: (before, len(before)), 4: (None, None)}
+
+
 def test_toxicity_on_held_out_labels(spark, empty):
     rnd = random.Random(9)
     rows = [(i, sentence(rnd, 30) + (f" {rnd.choice(['Zwonk', 'zw0nk', 'zwоnk'])}{rnd.choice('abc')} " if i % 4 == 0 else " ") + sentence(rnd, 30)) for i in range(800)]
