@@ -9,6 +9,7 @@ of a piece); each fingerprint has one for its block size and one for the double.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 WINDOW = 7
 LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
-#: A block size is chosen that gives at least half as many pieces; more than these end in one last piece.
-MOST_PIECES = 64
+#: The largest block size is chosen that gives this many cuts and no piece of over a quarter of the text.
+LEAST_CUTS = 32
 
 
 def fingerprint(data: bytes) -> str:
@@ -33,33 +34,75 @@ def fingerprint(data: bytes) -> str:
     rolled *= np.uint32(0x2C1B3C6D)
     sums = np.cumsum(rolled ^ (rolled >> np.uint32(13)), dtype=np.uint32)
     # A place is a cut at block size 2^k if the top k bits are 0, so the cuts of larger blocks are among them.
-    power = max(2, (len(data) // (MOST_PIECES // 2)).bit_length())
-    cuts = np.flatnonzero(rolled >> np.uint32(30) == 0)
-    values = rolled[cuts]
-    while power > 2 and np.count_nonzero(values >> np.uint32(32 - power) == 0) < MOST_PIECES // 2:
-        power -= 1
-    return ":".join([str(1 << power), *(_signature(sums, cuts[values >> np.uint32(32 - p) == 0]) for p in (power, power + 1))])
+    power = max(2, (len(data) // LEAST_CUTS).bit_length())
+    places = np.flatnonzero(rolled >> np.uint32(30) == 0)
+    values = rolled[places]
+
+    def cuts(power: int) -> np.ndarray:
+        return places[values >> np.uint32(32 - power) == 0]
+
+    def longest_piece(power: int) -> int:
+        return np.diff(cuts(power), prepend=0, append=len(data)).max()
+
+    enough = [p for p in range(max(2, (len(data) // LEAST_CUTS).bit_length()), 1, -1) if len(cuts(p)) >= LEAST_CUTS]
+    # Repeated lines can have all the cuts of a size. A run of one character has none at any size.
+    power = next((p for p in enough if longest_piece(p) <= len(data) // 4), enough[0] if enough else 2)
+    return ":".join([str(1 << power), *(_signature(sums, cuts(p)) for p in (power, power + 1))])
 
 
 def _signature(sums: np.ndarray, cuts: np.ndarray) -> str:
     if not len(sums):
         return ""
-    ends = np.unique(np.append(cuts[:MOST_PIECES - 1], len(sums) - 1))
+    ends = np.unique(np.append(cuts, len(sums) - 1))
     pieces = np.diff(sums[ends], prepend=np.uint32(0)) * np.uint32(0x9E3779B1)
     return LETTERS[pieces >> np.uint32(26)].tobytes().decode()
 
 
-def likeness(a: Column | str, b: Column | str) -> Column:
+def edit_distance(a: str, b: str) -> int:
+    """Levenshtein distance, a whole column of its table at a time in the bits of integers.
+
+    Signatures of long texts of repeated lines have many thousands of letters, too many for a cell at a time.
+    """
+    start = len(commonprefix((a, b)))
+    a, b = a[start:], b[start:]
+    end = len(commonprefix((a[::-1], b[::-1])))
+    a, b = a[:len(a) - end], b[:len(b) - end]
+    if not a or not b:
+        return len(a) + len(b)
+    places: dict[str, int] = {}
+    for i, x in enumerate(a):
+        places[x] = places.get(x, 0) | 1 << i
+    every, last, distance = (1 << len(a)) - 1, len(a) - 1, len(a)
+    up, down = every, 0  # where the column's next cell is one more, and one less
+    for x in b:
+        same = places.get(x, 0)
+        level = (((same & up) + up) ^ up) | same
+        more, less = down | (every & ~(level | up)), up & level
+        distance += (more >> last & 1) - (less >> last & 1)
+        more, less = (more << 1 | 1) & every, less << 1 & every
+        same |= down
+        up, down = less | (every & ~(same | more)), more & same
+    return distance
+
+
+def compare(a: str | None, b: str | None) -> float:
     """How alike two fingerprints are, from 0 to 1; 0 if their block sizes differ by more than a factor of 2."""
-    a, b = (F.split(x, ":") for x in (a, b))
-    size_a, size_b = a[0].cast("bigint"), b[0].cast("bigint")
+    if a is None or b is None:
+        return 0.0
+    (size_a, *a), (size_b, *b) = a.split(":"), b.split(":")
+    larger = int(size_a).bit_length() - int(size_b).bit_length()
+    if abs(larger) > 1:
+        return 0.0
+    x, y = a[larger < 0], b[larger > 0]
+    return 1 - edit_distance(x, y) / max(len(x), len(y), 1)
 
-    def alike(x: Column, y: Column) -> Column:
-        longest = F.greatest(F.length(x), F.length(y))
-        return F.when(longest == 0, 1.0).otherwise(1 - F.levenshtein(x, y) / longest)
 
-    return (F.when(size_a == size_b, F.greatest(alike(a[1], b[1]), alike(a[2], b[2])))
-            .when(size_a == 2 * size_b, alike(a[1], b[2])).when(size_b == 2 * size_a, alike(a[2], b[1])).otherwise(0.0))
+def likeness(a: Column | str, b: Column | str) -> Column:
+    """Column of how alike two columns of fingerprints are."""
+    def run(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array(map(compare, a.to_pylist(), b.to_pylist()), pa.float64())
+
+    return F.arrow_udf(run, "double")(a, b)
 
 
 def with_next(docs: DataFrame, slots: int) -> DataFrame:

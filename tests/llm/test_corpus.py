@@ -140,6 +140,26 @@ def test_piecewise_fingerprints(docs, texts, empty):
     assert piecewise.edited_fingerprints(empty).count() == 0
 
 
+def test_fingerprints_cover_the_whole_of_repetitive_texts():
+    for seed in range(20):
+        rnd = random.Random(seed)
+        same, one, other = (sentence(rnd, 12) + "\n" for _ in range(3))
+        text, changed, longer = (piecewise.fingerprint(x.encode()) for x in (same * 300 + one * 300, same * 300 + other * 300, same * 301 + one * 300))
+        assert piecewise.compare(text, changed) < 0.8 and piecewise.compare(text, longer) > 0.98
+
+
+def test_edit_distance():
+    rnd = random.Random(2)
+    for _ in range(500):
+        a, b = ("".join(rnd.choices("abc", k=rnd.randint(0, 12))) for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row = row, [i]
+            for j, y in enumerate(b):
+                row.append(min(row[j] + 1, before[j + 1] + 1, before[j] + (x != y)))
+        assert piecewise.edit_distance(a, b) == row[-1]
+
+
 def test_language_on_held_out_texts(spark, docs, empty):
     rnd = random.Random(5)
     rows = [(i, sentence(rnd, 30, letters), lang) for i in range(400) for lang, letters in (("xa", "bdfgk"), ("xb", "lmnpr"))]
