@@ -2,8 +2,9 @@
 
 Email addresses, IP addresses, payment cards and phone numbers of the usual formats are always found. Beside
 them, broad generators propose everything that resembles a number or an address; their spans may overlap the
-others. Gradient-boosted trees learn from the format and the surroundings of candidates which of them are
-like the known ones, and a threshold calibrated for a wanted precision selects what is added.
+others. Gradient-boosted trees learn from format and surroundings which candidates are personal data. Their
+examples are known spans rewritten as people also write them (phone numbers without country code, addresses with
+"[at]"), against what can be neither. A threshold calibrated for a wanted precision selects what is added.
 
 Everything is built from DataFrame functions. Patterns match possessively and begin only where a match can
 begin, so long runs of digits or letters take linear time.
@@ -28,11 +29,15 @@ FORMATS = [
 ]
 GENERATORS = [
     ("number", r"(?<![0-9A-Za-z])[+(]?[0-9](?:[ ()./-]{0,2}[0-9])++", r"[0-9]"),
-    ("address", r"(?<![\w.+-])[\w.+-]++ ?(?:@|[\[(]at[\])]) ?[\w-]++(?: ?(?:\.|[\[(]dot[\])]) ?[\w-]++)*+", r"@|[\[(]at[\])]"),
+    ("address", r"(?<![\w.+-])[\w.+-]++ ?(?:@|[\[(]at[\])]) ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)*+", r"@|[\[(]at[\])]"),
 ]
 KINDS = [kind for kind, _, _ in FORMATS + GENERATORS]
 CONTEXT = 16
-FEATURES = ["length", "digits", "gaps", "marks", "letters", "plus", "brackets", "glued", "assigned", "named", "closed", "is_address"]
+FEATURES = ["length", "digits", "gaps", "marks", "letters", "plus", "brackets", "glued", "assigned", "named", "closed", "is_address", "date", "announced", "dotted"]
+DATE = r"^(?:(?:19|20)[0-9]{2}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)?[0-9]{2})(?![0-9])"
+#: Words before a phone number.
+ANNOUNCED = r"(?i)(?:tel|phone|fon|mobil|cell|call|fax)[^0-9]*$"
+DOTTED = r"(?:\.|[\[(]dot[\])]) ?\p{L}[\w-]+$"
 
 
 def matches(text: Column, kind: str, pattern: str, test: str) -> Column:
@@ -94,24 +99,59 @@ def featured(candidates: DataFrame) -> DataFrame:
     flag = lambda test: test.cast("int").cast("double")
     values = [F.length(hit).cast("double"), count("[0-9]"), count(" "), count("[./-]"), count(r"\p{L}"), flag(hit.startswith("+")), count(r"[()\[\]]"),
               flag(before.rlike(r"[\p{L}0-9_]$")), flag(before.rlike("[=\"']\\s*$")), flag(before.rlike(r"\p{L}\s*:\s*$")),
-              flag(after.rlike(r"^[\p{L}0-9_\"']")), flag(F.col("kind") == "address")]
+              flag(after.rlike(r"^[\p{L}0-9_\"']")), flag(F.col("kind") == "address"),
+              flag(hit.rlike(DATE)), flag(before.rlike(ANNOUNCED)), flag(hit.rlike(DOTTED))]
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(candidates.withColumns(dict(zip(FEATURES, values))))
 
 
+def impossible() -> Column:
+    """Whether a candidate can be neither a phone number nor an email address."""
+    hit, before, after = F.col("hit"), F.col("before"), F.coalesce("after", F.lit(""))
+    digits = F.regexp_count(hit, F.lit("[0-9]"))
+    plain = hit.rlike(r"^[1-9][0-9]*(?:\.[0-9]+)?$") & ~before.rlike(ANNOUNCED)  # an amount or the number of something
+    part = before.rlike(r"[\p{L}0-9_=#$€£]$") | after.rlike(r"^[\p{L}0-9_]")
+    number = ~digits.between(7, 15) | hit.rlike(DATE) | hit.rlike(r"^[0-9]+(?:\.[0-9]+){3}$") | plain | part
+    return F.when(F.col("kind") == "address", ~hit.rlike(DOTTED)).otherwise(number)
+
+
+def examples(found: DataFrame) -> DataFrame:
+    """Labelled candidates: known phone numbers and email addresses in other spellings, and impossible ones.
+
+    Candidates that could be personal data have no label, however common they are.
+    """
+    hit = F.col("hit")
+    local = F.regexp_replace(hit, r"^\+[0-9]{1,3}(?=[ (.-])[ .-]*|^\+", "")
+    bare = F.regexp_replace(local, "[()]", "")
+    host = lambda dot: F.regexp_replace(F.substring_index(hit, "@", -1), r"\.", dot)
+    name = F.substring_index(hit, "@", 1)
+    example = lambda text, label: F.struct(text.alias("hit"), F.lit(label).alias("label"))
+    phones = F.array(example(F.substring(hit, 2, 99), 1.0), example(local, 1.0), example(bare, 1.0),
+                     example(F.regexp_replace(bare, "[ .-]+", "-"), 1.0), example(F.regexp_replace(local, r"^.*\) ?", ""), 1.0),
+                     example(F.right(hit, F.lit(4)), 0.0), example(F.repeat(F.regexp_replace(hit, "[^0-9]", ""), F.lit(2)), 0.0))
+    addresses = F.array(example(F.concat(name, F.lit(" [at] "), host(" [dot] ")), 1.0), example(F.concat(name, F.lit("(at)"), host(".")), 1.0),
+                        example(F.concat(name, F.lit(" (at) "), host("(dot)")), 1.0), example(F.concat_ws("@", name, F.substring_index(host("."), ".", 1)), 0.0))
+    rewritten = (found.filter("known and kind in ('phone', 'email')")
+                 .select(F.when(F.col("kind") == "phone", "number").otherwise("address").alias("kind"), "before", "after",
+                         F.explode(F.when(F.col("kind") == "phone", phones).otherwise(addresses)).alias("x")).select("kind", "x.hit", "before", "after", "x.label"))
+    others = found.filter(F.col("kind").isin("number", "address") & ~F.col("covered")).filter(impossible())
+    return rewritten.union(others.select("kind", "hit", "before", "after", F.lit(0.0)))
+
+
 def selected(found: DataFrame, precision: float = 0.98, sample_rows: int = 20_000) -> DataFrame:
-    """The candidates in ``found`` that resemble known personal data but overlap none.
+    """The candidates in ``found`` that are likely personal data but overlap no known span.
 
-    The trees are trained on about ``sample_rows`` candidates, chosen by a hash: those that overlap a known
-    span against the others. The threshold is the lowest chance from which up at least ``precision`` of the
-    sample's other half are known spans. With candidates of one sort only, none is selected.
+    The trees are trained on about ``sample_rows`` examples, chosen by a hash. The threshold is the lowest
+    chance from which up at least ``precision`` of the sample's other half are personal data. Without known
+    phone numbers and email addresses there is nothing to learn from, and none is selected.
     """
-    candidates = found.filter(F.col("kind").isin([kind for kind, _, _ in GENERATORS]))
-    sizes = {r.covered: r["count"] for r in candidates.groupBy("covered").count().collect()}
+    labelled = examples(found)
+    sizes = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
+    candidates = found.filter(F.col("kind").isin("number", "address") & ~F.col("covered")).filter(~impossible())
     if len(sizes) < 2:
         return candidates.filter(F.lit(False))
     place = F.pmod(F.xxhash64("hit", "before", "after"), F.lit(1 << 20))
-    sample = stored(featured(candidates.filter(place < (1 << 20) * min(1.0, sample_rows / sum(sizes.values()))))
-                    .select("features", F.col("covered").cast("double").alias("label"), (place % 2).alias("half")), "candidates")
+    share = F.when(F.col("label") == 1, min(1.0, sample_rows / 2 / sizes[1.0])).otherwise(min(1.0, sample_rows / 2 / sizes[0.0]))
+    sample = stored(featured(labelled.filter(place < (1 << 20) * share)).select("features", "label", (place % 2).alias("half")), "candidates")
     taught = sample.filter("half = 0")
     if taught.select("label").distinct().count() < 2:
         return candidates.filter(F.lit(False))
@@ -123,7 +163,7 @@ def selected(found: DataFrame, precision: float = 0.98, sample_rows: int = 20_00
     for x in bins:  # at most 101
         good, n = good + x.good, n + x.n
         threshold = x.chance if good >= precision * n else threshold
-    return model.transform(featured(candidates.filter("not covered"))).filter(chance >= threshold).select(found.columns)
+    return model.transform(featured(candidates)).filter(chance >= F.greatest(F.lit(threshold), F.lit(0.5))).select(found.columns)
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

@@ -115,6 +115,24 @@ def test_personal_data(docs, empty):
     assert personal_data.personal_data(empty).count() == 0
 
 
+def test_common_local_phones_and_obfuscated_addresses_are_found(spark):
+    # All numbers and addresses are made up for the test.
+    rnd = random.Random(4)
+    n = lambda k: "".join(rnd.choices("123456789", k=k))
+    word = lambda: sentence(rnd, 1)
+    known = [lambda: f"+49 ({n(2)}) {n(3)}-{n(4)}", lambda: f"{word()}.{word()}@{word()}.org"]
+    wanted = [lambda: f"({n(3)}) {n(3)}-{n(4)}", lambda: f"0{n(2)} {n(3)}-{n(4)}", lambda: f"{n(3)}-{n(3)}-{n(4)}",
+              lambda: f"{word()} [at] {word()} [dot] org", lambda: f"{word()}.{word()}(at){word()}.com"]
+    other = [lambda: f"20{rnd.randint(10, 29)}-0{n(1)}-1{n(1)}", lambda: n(4), lambda: n(10), lambda: f"{n(7)}.{n(2)}", lambda: f"{word()}@{word()}"]
+    rows = [(i, sentence(rnd, 5) + ". ", kind, make()) for kind, makers, count in (("known", known, 40), ("wanted", wanted, 150), ("other", other, 60))
+            for make in makers for i in range(count)]
+    rows = [(i, before + hit + ". " + sentence(rnd, 4), kind, len(before), len(before + hit)) for i, (_, before, kind, hit) in enumerate(rows)]
+    found = by_id(personal_data.personal_data(spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")))
+    for i, text, kind, start, stop in rows:
+        places = [tuple(map(int, x.split(":")[1:])) for x in found[i].spans.split(",") if x]
+        assert places == ([] if kind == "other" else [(start, stop)]), text
+
+
 def test_repeated_passages(docs, texts, empty):
     words = [(x or "").lower().split() for x in texts]
     places = {}
