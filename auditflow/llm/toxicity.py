@@ -2,14 +2,17 @@
 
 Texts are folded first: lower case, look-alike letters of other scripts and digits that stand for letters as
 those letters, everything else between words as one space. The lexicon holds beginnings of words, so endings
-don't hide a word. Exception phrases are two-word contexts in which a listed word is harmless. The weights
+don't hide a word; words of up to three letters are held whole. Exception phrases are two-word contexts in which a listed word is harmless. The weights
 found are summed, divided by the root of the text's length in words, and turned into a chance.
 """
 
 from __future__ import annotations
 
+import re
+import sys
+import unicodedata
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -25,18 +28,33 @@ DIGITS = {"0": "o", "1": "i", "!": "i", "l": "i", "3": "e", "4": "a", "@": "a",
 LOOK_ALIKES = {"а": "a", "в": "b", "е": "e", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c", "т": "t",
                "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s", "α": "a", "ε": "e", "ι": "i", "κ": "k", "ο": "o",
                "ρ": "p", "τ": "t", "υ": "u", "χ": "x", "ν": "v"}
-FOLD = str.maketrans({chr(i): " " for i in range(128) if not chr(i).isalnum()} | {"​": None, "‍": None, "­": None}
-                     | DIGITS | LOOK_ALIKES)
+#: Words of fewer letters are listed whole, with the space after them.
 SHORTEST, LONGEST = 4, 14
 
 
+class Folding(dict):
+    """A table for ``str.translate`` that learns a character when it first comes up.
+
+    Letters, digits and their marks stay, invisible characters go, and everything else becomes a space.
+    """
+
+    def __missing__(self, code: int) -> int | str | None:
+        kind = unicodedata.category(chr(code))
+        self[code] = code if kind[0] in "LMN" else None if kind == "Cf" else " "
+        return self[code]
+
+
+FOLD = Folding(str.maketrans(DIGITS | LOOK_ALIKES))
+
+
 def folded(text: str) -> str:
-    return " ".join(["", *text.lower().translate(FOLD).split(), ""])
+    text = re.sub(r"!+(?!\w)", " ", text.lower())  # after a word, it stands for no letter
+    return " ".join(["", *text.translate(FOLD).split(), ""])
 
 
 @dataclass
 class Lexicon:
-    """Weights of word beginnings (folded), harmless two-word phrases, and how a density becomes a chance."""
+    """Weights of word beginnings (folded; a space at the end stands for the end of the word), harmless two-word phrases, and how a density becomes a chance."""
 
     weights: dict[str, float]
     exceptions: frozenset[str] = field(default_factory=frozenset)
@@ -71,7 +89,7 @@ class Lexicon:
         return float(1 / (1 + np.exp(-(self.slope * self.density(text) + self.offset))))
 
 
-def learn(docs: DataFrame, labels: DataFrame, most_rows: int = 4000) -> Lexicon:
+def learn(docs: DataFrame, labels: DataFrame, most_rows: int = 8000) -> Lexicon:
     """Learn a lexicon from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
     About ``most_rows`` labelled rows are used, a third of them toxic, chosen by a hash of the id; this bounds
@@ -88,8 +106,11 @@ def learn(docs: DataFrame, labels: DataFrame, most_rows: int = 4000) -> Lexicon:
     def words(texts: pa.Array) -> pa.Array:
         return pa.array([sorted(set(folded(x).split())) for x in texts.to_pylist()], pa.list_(pa.string()))
 
-    rows = sample.select("toxic", F.arrow_udf(words, "array<string>")("text").alias("words")).distinct().collect()
-    lexicon = Lexicon(choose_words([set(r.words) for r in rows if r.toxic], [set(r.words) for r in rows if not r.toxic]))
+    rows = sample.select("toxic", F.arrow_udf(words, "array<string>")("text").alias("words")).distinct().toLocalIterator()
+    seen: dict[int, list[list[str]]] = {0: [], 1: []}
+    for r in rows:
+        seen[r.toxic].append([sys.intern(x) for x in r.words])  # one copy of each word in memory
+    lexicon = Lexicon(choose_words(seen[1], seen[0]))
 
     def phrases(texts: pa.Array) -> pa.Array:
         return pa.array([sorted({p for p, _ in lexicon.matches(folded(x))}) for x in texts.to_pylist()], pa.list_(pa.string()))
@@ -106,16 +127,17 @@ def learn(docs: DataFrame, labels: DataFrame, most_rows: int = 4000) -> Lexicon:
     return replace(lexicon, slope=slope, offset=offset)
 
 
-def choose_words(toxic: list[set[str]], clean: list[set[str]], times: int = 8) -> dict[str, float]:
+def choose_words(toxic: list[Collection[str]], clean: list[Collection[str]], times: int = 8) -> dict[str, float]:
     """Word beginnings that mark toxic texts, with the log of how much commoner they are there.
 
     Each step takes, among beginnings at least 50 times commoner there, the one that adds most weight to toxic
     texts that aren't yet covered ``times`` times; of equals the longest, which says most.
     """
-    def starts(words: set[str]) -> set[str]:
-        return {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
+    def starts(words: Collection[str]) -> set[str]:
+        return {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)} | {w + " " for w in words if len(w) < SHORTEST}
 
-    least = max(2, len(toxic) // 100)
+    # Sixteen texts are enough to tell a rare word from chance, however many there are.
+    least = max(2, min(16, len(toxic) // 100))
     seen = Counter(x for words in toxic for x in starts(words))
     seen = {x: n for x, n in seen.items() if n >= least}
     other = Counter(x for words in clean for x in starts(words) if x in seen)

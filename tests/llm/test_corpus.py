@@ -242,6 +242,20 @@ def test_toxicity_on_held_out_labels(spark, empty):
     assert spared.density("a zwonk paper") == 0 < spared.density("a zwonk, said")
 
 
+def test_toxic_words_beside_any_punctuation():
+    lexicon = toxicity.Lexicon({"zwonk": 5.0, "zok ": 5.0})
+    for text in ("“zwonk”", "¡zwonk!", "so—zwonk", "a…zwonk", "zw\u200bonk", "«zok»", "zok!", "a zok", "zok, he said"):
+        assert lexicon.density(text) > 0, text
+    assert lexicon.density("zoku, azok, azwonk") == 0
+
+
+def test_short_and_rare_toxic_words_are_learned():
+    rnd = random.Random(6)
+    clean = [set(sentence(rnd, 30).split()) for _ in range(8000)]
+    toxic = [set(sentence(rnd, 30).split()) | {"zwonk" if i % 200 == 0 else "zok" if i % 2 else "zwibble"} for i in range(4000)]
+    assert set(toxicity.choose_words(toxic, clean)) == {"zwonk", "zok ", "zwibble"}
+
+
 def test_mixture(docs, texts, empty):
     single = docs.dropDuplicates(["doc_id"])
     found = by_id(mixing.mix(single))
