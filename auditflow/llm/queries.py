@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditflow.llm import (decontaminate, language, mixing, personal_data, piecewise, repeats, simhash, token_counts,
+from auditflow.llm import (decontaminate, language, licenses, mixing, personal_data, piecewise, repeats, simhash, token_counts,
                            token_files, toxicity)
 from auditflow.llm.tables import read
 from auditflow.session import run_dir
@@ -102,3 +102,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document a mixture of the sources with weights 5, 2 and 1 takes."""
     return mixing.mix(read(spark, data_dir, "documents"), weights=(5, 2, 1), rounds=3)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences each document names, where, and how strict they are."""
+    found = read(spark, data_dir, "documents").select("doc_id", licenses.licenses_in("text").alias("found")).select("doc_id", "found.*")
+    return found.select("doc_id", "n_words", F.size("places").cast("bigint").alias("n_base"), F.array_min("places").alias("first_word"),
+                        F.array_max("places").alias("last_word"), F.array_join("counted_labels", ",").alias("base_labels"),
+                        F.array_join("labels", ",").alias("labels"), "score")
