@@ -1,115 +1,159 @@
-"""The search index keyed on row_id, kept as an append-only table of entries resolved on read.
-
-Spark has no MERGE for plain Parquet, so an upsert is an append: every entry carries its row_id, its
-document, the position and broker time of the record it came from, and a ``run`` number. Reading the
-index keeps, per row_id, the entry with the greatest (run, broker_ts, topic_partition, topic_offset).
-Redelivered records and retried micro-batches append entries that lose or tie with identical content,
-so they change nothing; a replay writes a higher run and therefore replaces what it produces, leaving
-every other row_id as it was. :func:`compact_index` rewrites the resolved index to a new location.
+"""The search index keyed on row_id, kept as Parquet with a log of commits.
+
+Spark has no MERGE for plain Parquet, so an upsert adds a folder of entries, and the index counts it from the moment
+that its commit is written. A write that was stopped leaves a folder without a commit, which nobody reads.
+
+Of several entries with one row_id, the one of the latest ``run`` counts, and within a run the latest record by
+broker time, partition and offset. Consumed records and replays take turns: records before the first replay have run
+0, the replay 1, records after it 2, and so on. Commits say which offsets the consumer had reached, so a record keeps
+its run however often it is read, and reading the topic again doesn't undo a replay.
+
+:func:`compact_index` writes the current entries to a new location, with what later readers and writers need to go
+on from there. Reading passes over these compacted entries once, without a shuffle, and looks up only newer ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auditflow.operators import dedupe
 from auditflow.operators.documents import topic_documents, unwrapped
-from auditflow.plans import pipeline
 from auditflow.operators.normalize import serialize
+from auditflow.plans import pipeline
 from auditflow.schemas import POSITION
 from auditflow.streaming.common import append_batch, path_exists, start
 
-ENTRY_COLUMNS = ["row_id", "doc", "topic_partition", "topic_offset", "broker_ts", "run"]
-RESOLVE_ORDER = ["run", "broker_ts", "topic_partition", "topic_offset"]
+ENTRY = "row_id string, doc string, topic_partition int, topic_offset bigint, broker_ts timestamp, run int"
+ENTRY_COLUMNS = ["row_id", "doc", *POSITION, "broker_ts", "run"]
+RESOLVE_ORDER = ["run", "broker_ts", *POSITION]
+
+#: ``kind`` is 'consumed', 'replayed' or 'compacted'; ``reached`` holds offsets by topic partition: the last ones of a
+#: consumed batch, or those that the consumer had reached when a replay began.
+COMMIT = "kind string, folder string, reached map<int, bigint>, run int"
+
+
+def is_replay(run: Column) -> Column:
+    """Whether a run number belongs to a replay."""
+    return run % 2 == 1
+
+
+def commits(spark: SparkSession, index_path: str) -> list[Row]:
+    """What was committed to the index since it was started or compacted: one small row for each batch or replay."""
+    path = f"{index_path}/commits"
+    return spark.read.schema(COMMIT).parquet(path).collect() if path_exists(spark, path) else []
+
+
+def _commit(spark: SparkSession, index_path: str, rows: list[tuple]) -> None:
+    # One file, which appears as a whole or not at all.
+    spark.createDataFrame(rows, COMMIT).coalesce(1).write.mode("append").parquet(f"{index_path}/commits")
 
-#: Run number of entries written by the live consumer; replays use higher numbers.
-LIVE_RUN = 0
 
+def _write(entries: DataFrame, index_path: str) -> str:
+    """Write entries to a folder of their own; they count once that is committed."""
+    folder = f"entries/{uuid.uuid4().hex}"
+    entries.select(*ENTRY_COLUMNS).write.parquet(f"{index_path}/{folder}")
+    return folder
 
-def index_entries_of(records: DataFrame, run: int = LIVE_RUN) -> tuple[DataFrame, DataFrame]:
+
+def _reached(log: list[Row]) -> dict[int, int]:
+    """The last offset of each topic partition that the consumer has committed."""
+    out: dict[int, int] = {}
+    for row in log:
+        if row.kind != "replayed":
+            for partition, offset in (row.reached or {}).items():
+                out[partition] = max(offset, out.get(partition, offset))
+    return out
+
+
+def _run_of_records(log: list[Row]) -> Column:
+    """The run of a consumed record: two for each replay that it came after."""
+    replays = {row.run: row.reached for row in log if row.kind == "replayed"}
+    ends = F.from_json(F.lit(json.dumps(list(replays.values()))), "array<map<string, bigint>>")
+    partition = F.col("topic_partition").cast("string")
+    after = F.filter(ends, lambda end: F.coalesce(F.try_element_at(end, partition), F.lit(-1)) < F.col("topic_offset"))
+    return 2 * F.size(after)
+
+
+def index_entries_of(records: DataFrame, run: Column) -> tuple[DataFrame, DataFrame]:
     """(entries, quarantine) of document topic records: documents with a non-empty string row_id
     become entries; the others are quarantined with the reason."""
     docs = topic_documents(records.withColumn("doc", unwrapped(F.col("doc"))))
-    good = docs.filter(F.col("row_id").isNotNull())
-    entries = good.select("row_id", "doc", *POSITION, "broker_ts", F.lit(run).alias("run"))
-    quarantine = (docs.filter(F.col("row_id").isNull())
-                  .select(*POSITION, "broker_ts", "doc",
-                          F.when(F.col("_doc").isNull(), F.lit("not_object")).otherwise(F.lit("no_row_id"))
-                          .alias("reason")))
-    return entries, quarantine
+    entries = docs.filter(F.col("row_id").isNotNull()).select("row_id", "doc", *POSITION, "broker_ts", run.alias("run"))
+    reason = F.when(F.col("_doc").isNull(), F.lit("not_object")).otherwise(F.lit("no_row_id"))
+    return entries, docs.filter(F.col("row_id").isNull()).select(*POSITION, "broker_ts", "doc", reason.alias("reason"))
 
 
 def sync_index(doc_stream: DataFrame, index_path: str, quarantine_path: str, checkpoint: str,
                trigger: dict | None = None) -> StreamingQuery:
     """Consume the document topic into the index, from the earliest offset, with a checkpoint.
 
-    A record that was on the topic before a replay keeps the run before it, however often it is read;
-    newer ones get the replay's run and compete with the replayed entries by broker time."""
+    Records that come after a replay replace its entries, whatever their times. After :func:`compact_index`, go on
+    with the same checkpoint and the new location."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        entries, quarantine = index_entries_of(batch)
-        append_batch(_with_runs(entries, index_path), batch_id, index_path)
+        spark = batch.sparkSession
+        entries, quarantine = index_entries_of(batch, _run_of_records(commits(spark, index_path)))
         append_batch(quarantine, batch_id, quarantine_path)
+        folder = _write(entries, index_path)
+        last = {r.topic_partition: r.last for r in batch.groupBy("topic_partition").agg(F.max("topic_offset").alias("last")).collect()}
+        _commit(spark, index_path, [("consumed", folder, last, None)])
 
     return start(doc_stream.writeStream.foreachBatch(upsert), checkpoint, trigger)
 
 
-def _with_runs(entries: DataFrame, index_path: str) -> DataFrame:
-    """``entries`` with the number of the last replay that their record came after."""
-    spark, path = entries.sparkSession, _replays_path(index_path)
-    if not path_exists(spark, path):
-        return entries
-    # One row for each replay and topic partition.
-    ends = spark.read.parquet(path).groupBy("run").agg(F.map_from_entries(F.collect_set(F.struct("topic_partition", "end_offset"))).alias("ends"))
-    ends = ends.agg(F.collect_list(F.struct("run", "ends")).alias("_replays"))
-    after = F.transform(F.filter("_replays", lambda r: F.coalesce(F.try_element_at(r["ends"], F.col("topic_partition")) < F.col("topic_offset"), F.lit(True))),
-                        lambda r: r["run"])
-    replays = F.lit(True)
-    return (entries.withColumn("_all", replays).join(F.broadcast(ends.withColumn("_all", replays)), "_all")
-            .withColumn("run", F.coalesce(F.array_max(after), F.lit(LIVE_RUN))).select(*ENTRY_COLUMNS))
+def resolve_index(spark: SparkSession, index_path: str) -> DataFrame:
+    """The index as a search engine would serve it: one entry per row_id."""
+    log = commits(spark, index_path)
 
+    def entries(compacted: bool) -> DataFrame | None:
+        folders = [f"{index_path}/{row.folder}" for row in log if row.folder and (row.kind == "compacted") == compacted]
+        return spark.read.schema(ENTRY).parquet(*folders) if folders else None
 
-def _replays_path(index_path: str) -> str:
-    return f"{index_path.rstrip('/')}-replays"
+    old, new = entries(True), entries(False)
+    if new is None:
+        return spark.createDataFrame([], ENTRY) if old is None else old
+    new = dedupe.latest_per_key(new, ["row_id"], RESOLVE_ORDER)
+    if old is None:
+        return new
+    # Records that are read again can be older than what was compacted. Documents aren't read for this.
+    known = old.select("row_id", F.struct(*RESOLVE_ORDER).alias("_known")).join(new.select("row_id"), "row_id", "left_semi")
+    newer = (new.join(known, "row_id", "left").filter(F.col("_known").isNull() | (F.struct(*RESOLVE_ORDER) > F.col("_known")))
+             .select(*ENTRY_COLUMNS))
+    return old.join(newer.select("row_id"), "row_id", "left_anti").select(*ENTRY_COLUMNS).unionByName(newer)
 
 
-def resolve_index(spark: SparkSession, index_path: str) -> DataFrame:
-    """The index as a search engine would serve it: one entry per row_id."""
-    entries = spark.read.parquet(index_path).select(*ENTRY_COLUMNS)
-    return dedupe.latest_per_key(entries, ["row_id"], RESOLVE_ORDER)
+def compact_index(spark: SparkSession, index_path: str, out_path: str) -> None:
+    """Write the index to the new location ``out_path`` with one entry per row_id; the old location stays as it is.
 
+    The consumer must be stopped, and goes on with ``out_path``. Stopped halfway, the new location holds no index yet,
+    and compaction can be started again."""
+    log = commits(spark, index_path)
+    if any(row.kind == "compacted" for row in commits(spark, out_path)):
+        raise ValueError(f"{out_path} already holds an index")
+    folder = _write(resolve_index(spark, index_path), out_path)
+    replays = [("replayed", None, row.reached, row.run) for row in log if row.kind == "replayed"]
+    _commit(spark, out_path, [("compacted", folder, _reached(log), None), *replays])
 
-def compact_index(spark: SparkSession, index_path: str, out_path: str) -> None:
-    """Write the resolved index to ``out_path`` (a new location), one entry per row_id."""
-    resolve_index(spark, index_path).write.mode("overwrite").parquet(out_path)
 
+def replay_entries(raw: DataFrame, as_of: Column, hours: int, run: int) -> DataFrame:
+    """Index entries re-derived by the current rules from the raw records retained at ``as_of``:
+    audit events, ECS rows, latest delivery per row_id, documents."""
+    kept = raw.filter(F.col("broker_ts") >= as_of - F.make_interval(hours=F.lit(hours)))
+    return pipeline.deduplicated(kept).select("row_id", serialize().alias("doc"), *POSITION, "broker_ts", F.lit(run).alias("run"))
 
-def current_run(spark: SparkSession, index_path: str) -> int:
-    """The highest run number in the index (the live run when the index is new)."""
-    if not path_exists(spark, index_path):
-        return LIVE_RUN
-    last = spark.read.parquet(index_path).agg(F.max("run")).first()[0]
-    return last if last is not None else LIVE_RUN
 
+def replay(spark: SparkSession, raw: DataFrame, index_path: str, as_of: Column, hours: int) -> int:
+    """Re-run all retained raw records into the index, replacing the entries of every row_id that they give.
 
-def replay_entries(raw: DataFrame, as_of, hours: int, run: int) -> DataFrame:
-    """Index entries re-derived by the current rules from the raw records retained at ``as_of``:
-    distinct retained records, audit events, ECS rows, latest delivery per row_id, documents."""
-    kept = raw.filter(F.col("broker_ts") >= as_of - F.make_interval(hours=F.lit(hours))).distinct()
-    table = pipeline.deduplicated(kept)
-    return table.select("row_id", serialize().alias("doc"), *POSITION, "broker_ts", F.lit(run).alias("run"))
-
-
-def replay(spark: SparkSession, raw: DataFrame, topic: DataFrame, index_path: str, as_of, hours: int) -> int:
-    """Re-run all retained raw records into the index under a new run number, replacing the entries of
-    every row_id the replay produces. The live consumer must be stopped first so that it does not
-    append older-run entries while the replay is written. ``topic`` is the document topic as it stands: its
-    last offsets are kept, so that reading it again doesn't undo the replay. Returns the run number used."""
-    run = current_run(spark, index_path) + 1
-    (topic.groupBy("topic_partition").agg(F.max("topic_offset").alias("end_offset")).withColumn("run", F.lit(run))
-     .write.mode("append").parquet(_replays_path(index_path)))
-    # The replay is written as one batch, tagged with its run number.
-    append_batch(replay_entries(raw, as_of, hours, run), run, index_path)
+    The consumer must be stopped first, and goes on from its checkpoint afterwards. The replay counts as a whole once
+    all is written: stopped halfway it changes nothing, and can be started again. Returns its run number."""
+    log = commits(spark, index_path)
+    run = max((row.run for row in log if row.kind == "replayed"), default=-1) + 2
+    folder = _write(replay_entries(raw, as_of, hours, run), index_path)
+    _commit(spark, index_path, [("replayed", folder, _reached(log), run)])
     return run

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from auditflow.plans.batch import RETENTION_HOURS
 from auditflow.session import run_dir
-from auditflow.sources.tables import (ALLOWLIST_LOG, AUDIT_RAW, ECS_TOPIC, read_allowlist_log, read_audit_raw, read_ecs_topic,
+from auditflow.sources.tables import (ALLOWLIST_LOG, AUDIT_RAW, ECS_TOPIC, read_allowlist_log, read_audit_raw,
                                       stream_table, table_path)
 from auditflow.streaming import flow, index, job, landing, monitor
 from auditflow.streaming.common import run_to_end
@@ -69,10 +69,9 @@ def audit_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = _synced_index(spark, data_dir)
     raw = read_audit_raw(spark, data_dir)
     as_of = raw.agg(F.max("broker_ts")).scalar()
-    run = index.replay(spark, raw, read_ecs_topic(spark, data_dir), entries, as_of, RETENTION_HOURS)
-    resolved = index.resolve_index(spark, entries)
-    origin = F.when(F.col("run") == run, F.lit("replay")).otherwise(F.lit("previous"))
-    return resolved.select("row_id", "doc", origin.alias("origin"))
+    index.replay(spark, raw, entries, as_of, RETENTION_HOURS)
+    origin = F.when(index.is_replay(F.col("run")), F.lit("replay")).otherwise(F.lit("previous"))
+    return index.resolve_index(spark, entries).select("row_id", "doc", origin.alias("origin"))
 
 
 def unapproved_exec_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,7 +130,7 @@ def test_reading_the_topic_again_keeps_a_replay(spark, folder, tmp_path):
         return {r.row_id: json.loads(r.doc).get("note", "replayed") for r in index.resolve_index(spark, entries).collect()}
 
     assert sync("first") == {"a:ResponseStarted": "before"}
-    index.replay(spark, spark.createDataFrame(RAW, RAW_TOPIC), spark.read.parquet(topic), entries, F.lit(at(30)), 168)
+    index.replay(spark, spark.createDataFrame(RAW, RAW_TOPIC), entries, F.lit(at(30)), 168)
     assert sync("fresh")["a:ResponseStarted"] == "replayed"
     spark.createDataFrame([record(1, 60, "after")], ECS_TOPIC).write.mode("append").parquet(topic)
     assert sync("fresh")["a:ResponseStarted"] == "after"
