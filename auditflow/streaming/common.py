@@ -49,3 +49,17 @@ def path_exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def committed(spark, path: str) -> list[str]:
+    """Names of the folders in ``path`` that hold a Parquet file, in order.
+
+    Such a folder is written as one file, which appears as a whole or not at all, so it can commit a batch."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/*.parquet")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted({f.getPath().getParent().getName() for f in found or []})
+
+
+def commit_batch(spark, path: str) -> None:
+    """Write the folder ``path`` so that :func:`committed` names it."""
+    spark.range(1).coalesce(1).write.parquet(path)

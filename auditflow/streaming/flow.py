@@ -5,8 +5,8 @@
 * :func:`enrich_stream`: the same, plus the exec approval stamp against an allowlist folded once before
   the stream starts (a stream-static broadcast join).
 * :func:`alert_stream`: one alert per unapproved exec row_id, the first time it is seen.
-* :func:`approval_stream`: exec approval while the allowlist keeps changing; the changelog is folded
-  again for every micro-batch and the offset it reached is recorded beside each stamp.
+* :func:`approval_stream`: exec approval while the allowlist keeps changing; every micro-batch folds in what is new
+  in the changelog, and the offset that it reached is recorded beside each stamp.
 
 No watermark is set anywhere on this path: a late or replayed audit event is never dropped.
 """
@@ -21,7 +21,7 @@ from auditflow.operators import allowlist, approval, dedupe, normalize
 from auditflow.plans import pipeline
 from auditflow.schemas import POSITION
 from auditflow.session import snapshot
-from auditflow.streaming.common import BATCH, append_batch, earlier_batches, start
+from auditflow.streaming.common import BATCH, append_batch, committed, earlier_batches, start
 
 
 def spread_stream(stream: DataFrame, partitions: int | None) -> DataFrame:
@@ -75,6 +75,7 @@ def enrich_stream(raw_stream: DataFrame, log: DataFrame, topic_path: str, checkp
     return publish_files(enriched_docs(raw_stream, live, partitions), topic_path, checkpoint, trigger)
 
 
+GRANTS = "grant_key string, log_offset bigint, grant_body string, created_ts timestamp"
 ALERT_COLUMNS = ["row_id", "event_id", "at_timestamp", "cluster_name", "namespace", "resource_name", "user_name",
                  "exec_command"]
 _ALERT_ORDER = ["broker_ts", "topic_partition", "topic_offset"]
@@ -116,20 +117,16 @@ def approval_stream(raw_stream: DataFrame, read_log, stamps_path: str, checkpoin
                     trigger: dict | None = None, max_offset: int | None = None) -> StreamingQuery:
     """Stamp exec approval on a raw stream while grants and revocations keep arriving.
 
-    ``read_log`` returns the changelog as it stands now; it is re-read and folded for every micro-batch
-    (a static DataFrame would not see records added later), so a stamp reflects the allowlist at
-    processing time. The greatest changelog offset that batch folded is written beside each stamp;
-    passing that offset as ``max_offset`` repeats a run exactly, whatever has arrived since.
+    ``read_log`` returns the changelog as it stands now, so a stamp reflects the allowlist at processing time. The
+    live grants are kept beside the stamps; each micro-batch reads only changelog records after those that they hold. The
+    greatest offset in them is written with each stamp; passing that as ``max_offset`` repeats a run exactly, whatever
+    has arrived since.
     """
     rows = pipeline.ecs_rows(raw_stream).filter(approval.is_exec(F.col("subresource")))
 
     def stamp_batch(batch: DataFrame, batch_id: int) -> None:
-        log = read_log()
-        if max_offset is not None:
-            log = log.filter(F.col("log_offset") <= max_offset)
-        upto = log.agg(F.max("log_offset")).scalar()
-        live = allowlist.fold_as_of(log, upto)
-        stamped = approval.stamp(batch, live, POSITION).withColumn("allowlist_offset", upto)
+        live, upto = updated_allowlist(batch.sparkSession, read_log(), f"{stamps_path}/_allowlist", max_offset)
+        stamped = approval.stamp(batch, live, POSITION).withColumn("allowlist_offset", F.lit(upto).cast("bigint"))
         append_batch(stamped.select(*POSITION, "broker_ts", "row_id", "cluster_name", "user_name", "approved_exec",
                                     "allowlist_offset"), batch_id, stamps_path)
 
@@ -137,6 +134,25 @@ def approval_stream(raw_stream: DataFrame, read_log, stamps_path: str, checkpoin
     return start(writer, checkpoint, trigger)
 
 
+def updated_allowlist(spark: SparkSession, log: DataFrame, path: str, max_offset: int | None = None) -> tuple[DataFrame, int | None]:
+    """The live grants with all changelog records so far, and the greatest offset in them (None if there are none).
+
+    ``path`` keeps the grants by that offset. Only later records are read and folded in."""
+    kept = committed(spark, path)
+    last = int(kept[-1]) if kept else None
+    live = spark.read.schema(GRANTS).parquet(f"{path}/{kept[-1]}") if kept else spark.createDataFrame([], GRANTS)
+    newer = log.select(*allowlist.LOG_COLUMNS).filter(F.lit(True) if last is None else F.col("log_offset") > last)
+    if max_offset is not None:
+        newer = newer.filter(F.col("log_offset") <= max_offset)
+    upto = newer.agg(F.max("log_offset")).first()[0]
+    if upto is None:
+        return live, last
+    # Records that come in while this runs are for the next batch.
+    state = f"{path}/{upto:020d}"
+    allowlist.fold_as_of(live.unionByName(newer), upto).coalesce(1).write.parquet(state)
+    return spark.read.schema(GRANTS).parquet(state), upto
+
+
 def read_stamps(spark: SparkSession, stamps_path: str) -> DataFrame:
     """The latest stamp per raw position."""
     table = spark.read.parquet(stamps_path)

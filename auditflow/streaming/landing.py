@@ -1,61 +1,73 @@
 """Landing raw audit records for replay.
 
 * :func:`land_raw_records` lands the raw topic in a table partitioned by the broker's UTC date. Records
-  are copied unchanged (NULL lines included). A landing batch written twice upstream yields one row per
-  topic position: a streaming deduplication on the position, whose state Spark checkpoints. The file
-  sink is exactly-once, so a retried micro-batch writes nothing twice.
+  are copied unchanged (NULL lines included), one row per topic position: the table knows which ranges of offsets
+  it holds, so neither a retried micro-batch nor a topic that is read again writes anything twice.
 * :func:`ship_log_files` lands rotated audit-log files line by line, with event time assigned from the
-  line's ``stageTimestamp`` and the original text kept, partitioned by event date. The file source
-  records which files it has read in the checkpoint, so a restart neither re-lands nor skips a file.
+  line's ``stageTimestamp`` and the original text kept, partitioned by event date. The checkpoint records which files
+  were read and the table which batches are whole, so a restart neither re-lands nor skips a line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auditflow.functions.fields import event_time, utc_date
 from auditflow.functions.jsontext import strict_json
-from auditflow.streaming.common import start
+from auditflow.schemas import POSITION
+from auditflow.streaming import offsets
+from auditflow.streaming.common import commit_batch, committed, start
 
-LANDED_COLUMNS = ["topic_partition", "topic_offset", "broker_ts", "line", "landing_date"]
+LANDED = "topic_partition int, topic_offset bigint, broker_ts timestamp, line string, landing_date date"
+SHIPPED = "source_file string, line_number bigint, line string, event_time timestamp, event_date date"
 
 
-def landed_records(raw_stream: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """Raw records with their landing date, one per topic position when ``deduplicate``.
+def land_raw_records(raw_stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
+                     deduplicate: bool = True) -> StreamingQuery:
+    """Start landing raw records in ``table_path``, partitioned by landing date; read it with :func:`read_landed`.
 
-    A Kafka source never repeats a position, so the deduplication (and its state, which grows with the
-    number of positions) can be switched off there.
+    A topic never repeats a position, but a table that a landing batch was written to twice does. For a Kafka source
+    ``deduplicate`` can be off, which saves the shuffle of each batch. Records that were landed before stay out either way.
     """
-    rows = raw_stream.withColumn("landing_date", utc_date(F.col("broker_ts")))
-    if deduplicate:
-        rows = rows.dropDuplicates(["landing_date", "topic_partition", "topic_offset"])
-    return rows.select(*LANDED_COLUMNS)
 
+    def land(batch: DataFrame, batch_id: int) -> None:
+        attempt, held = offsets.new_attempt(), _held_path(table_path)
+        rows = offsets.unseen(batch, held)
+        rows = rows.dropDuplicates(POSITION) if deduplicate else rows
+        (rows.withColumn("landing_date", utc_date(F.col("broker_ts"))).withColumn(offsets.ATTEMPT, F.lit(attempt))
+         .write.mode("append").partitionBy("landing_date", offsets.ATTEMPT).parquet(table_path))
+        offsets.commit(batch, held, attempt)
 
-def land_raw_records(raw_stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
-                     deduplicate: bool = True) -> StreamingQuery:
-    """Start the landing stream into ``table_path`` (Parquet, partitioned by landing_date)."""
-    writer = (landed_records(raw_stream, deduplicate).writeStream.format("parquet").outputMode("append")
-              .partitionBy("landing_date").option("path", table_path))
-    return start(writer, checkpoint, trigger)
+    return start(raw_stream.writeStream.foreachBatch(land), checkpoint, trigger)
+
+
+def _held_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}/_offsets"  # readers of the table pass over names like this
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
-    """The landed raw table (only files committed by the stream are read)."""
-    return spark.read.parquet(table_path).select(*LANDED_COLUMNS)
+    """The landed raw table, without the rows of batches that were stopped halfway."""
+    rows = spark.read.schema(f"{LANDED}, {offsets.ATTEMPT} string").parquet(table_path)
+    return rows.filter(F.col(offsets.ATTEMPT).isin(offsets.attempts(spark, _held_path(table_path)))).drop(offsets.ATTEMPT)
 
 
-def log_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each whole audit-log file (``path``, ``value``): the file's base name, the
-    1-based line number and the line without its newline. Blank and malformed lines are kept."""
-    lines = F.split(F.col("value"), "\n", -1)
-    # A newline-terminated file ends in an empty piece after its last newline; it is not a line.
-    kept = F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    return files.select(F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("source_file"),
-                        F.posexplode(kept).alias("_pos", "line")) \
-        .select("source_file", (F.col("_pos") + 1).cast("long").alias("line_number"), "line")
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Lines with their 1-based number in their file: ``source_file``, ``line_number``, ``line``.
+
+    ``lines`` has ``file``, ``split`` (where in the file the task's share begins) and ``line``, each split's lines one after
+    another in one partition. Lines are counted for each split, and the counts of the splits before are added, so a
+    large file is read by many tasks and no line is shuffled.
+    """
+    row = lines.withColumn("_row", F.monotonically_increasing_id())
+    before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (row.groupBy("file", "split").agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+              .withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0))).drop("_lines"))
+    number = F.col("_row") - F.col("_first") + F.col("_before") + 1
+    # One row for each split of the batch's files.
+    return row.join(F.broadcast(splits), ["file", "split"]).select(F.regexp_extract("file", r"([^/]*)$", 1).alias("source_file"),
+                                                                   number.alias("line_number"), "line")
 
 
 def with_event_time(lines: DataFrame) -> DataFrame:
@@ -69,12 +81,27 @@ def with_event_time(lines: DataFrame) -> DataFrame:
 
 def ship_log_files(spark: SparkSession, log_dir: str, table_path: str, checkpoint: str,
                    trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start shipping the rotated ``*.log`` files of ``log_dir`` into ``table_path``, partitioned by
-    event_date. Each file is read whole (rotation bounds its size), so line numbers are exact."""
-    reader = spark.readStream.format("text").option("wholetext", "true").option("pathGlobFilter", "*.log")
+    """Start shipping the rotated ``*.log`` files of ``log_dir`` into ``table_path``, partitioned by event date; read
+    it with :func:`read_shipped`. A file must be complete when it appears. Lines end with a newline character."""
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("pathGlobFilter", "*.log")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(log_dir).select(F.col("_metadata.file_path").alias("path"), "value")
-    writer = (with_event_time(log_lines(files)).writeStream.format("parquet").outputMode("append")
-              .partitionBy("event_date").option("path", table_path))
-    return start(writer, checkpoint, trigger)
+    lines = reader.load(log_dir).select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+                                        F.col("value").alias("line"))
+
+    def ship(batch: DataFrame, batch_id: int) -> None:
+        name, done = f"{batch_id:012d}", f"{table_path}/_batches"
+        if any(x.startswith(name) for x in committed(spark, done)):
+            return  # all was written before the stream stopped
+        attempt = offsets.new_attempt()
+        (with_event_time(numbered_lines(batch)).withColumn(offsets.ATTEMPT, F.lit(attempt))
+         .write.mode("append").partitionBy("event_date", offsets.ATTEMPT).parquet(table_path))
+        commit_batch(spark, f"{done}/{name}-{attempt}")
+
+    return start(lines.writeStream.foreachBatch(ship), checkpoint, trigger)
+
+
+def read_shipped(spark: SparkSession, table_path: str) -> DataFrame:
+    """The shipped lines, without those of batches that were stopped halfway."""
+    rows = spark.read.schema(f"{SHIPPED}, {offsets.ATTEMPT} string").parquet(table_path)
+    return rows.filter(F.col(offsets.ATTEMPT).isin(offsets.attempts(spark, f"{table_path}/_batches"))).drop(offsets.ATTEMPT)

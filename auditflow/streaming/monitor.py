@@ -1,10 +1,7 @@
 """Continuous monitoring and state jobs.
 
 * :func:`hop_count_stream` counts records per hop and broker hour. A record counts in the hour of its
-  own broker time however late it is read. Each micro-batch collapses exact repeats, drops positions
-  already counted by earlier batches (an anti-join against the positions table, pruned to the hours the
-  batch touches), and appends its counts and positions tagged with the batch id; :func:`read_hop_counts`
-  sums distinct count rows, so a retried batch counts nothing twice.
+  own broker time however late it is read, and once: the counts know which ranges of offsets are in them.
 * :func:`allowlist_state_stream` keeps the live allowlist as changelog records stream in: a streaming
   aggregation per key with ``max_by`` on the offset, whose state Spark checkpoints, so a record with a
   greater offset wins even when it arrives first or in the same batch. Invalid bodies are quarantined
@@ -17,63 +14,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from auditflow.functions.fields import utc_hour, utc_hour_text
+from auditflow.functions.fields import utc_hour
 from auditflow.functions.jsontext import is_strict_json
 from auditflow.operators import decode, dedupe
 from auditflow.operators.allowlist import LOG_COLUMNS
-from auditflow.streaming.common import BATCH, append_batch, earlier_batches, start
+from auditflow.schemas import POSITION
+from auditflow.streaming import offsets
+from auditflow.streaming.common import append_batch, start
 
-_HOUR = "hour_start"
-
-
-_HOUR_KEY = "hour_key"
-
-
-def _new_positions(batch: DataFrame, batch_id: int, positions_path: str) -> DataFrame:
-    """The batch's distinct records whose position no earlier batch counted, with their hour.
-
-    The positions table is partitioned by broker hour, and only the hours this batch touches are read
-    (a short list: the hours one micro-batch spans), so the cost per batch does not grow with history.
-    """
-    spark = batch.sparkSession
-    rows = (batch.distinct().withColumn(_HOUR, utc_hour(F.col("broker_ts")))
-            .withColumn(_HOUR_KEY, F.concat(F.lit("h"), utc_hour_text(F.col("broker_ts")))))
-    hours = [r[_HOUR_KEY] for r in rows.select(_HOUR_KEY).distinct().collect()]
-    seen = (earlier_batches(spark, positions_path, batch_id,
-                            f"topic_partition int, topic_offset bigint, {_HOUR_KEY} string")
-            .filter(F.col(_HOUR_KEY).isin(hours)))
-    return rows.join(seen.select(_HOUR_KEY, "topic_partition", "topic_offset"),
-                     [_HOUR_KEY, "topic_partition", "topic_offset"], "left_anti")
-
-
-def _raw_hops(rows: DataFrame) -> DataFrame:
-    decoded = decode.decode_lines(rows)
-    hop = F.when(F.col(decode.REASON).isNull(), F.lit("normalized")).otherwise(F.lit("rejected"))
-    per_record = decoded.select(_HOUR, F.array(F.lit("raw"), hop).alias("_hops"))
-    return per_record.select(_HOUR, F.explode("_hops").alias("hop"))
-
-
-def hop_count_stream(stream: DataFrame, source: str, counts_path: str, positions_path: str, checkpoint: str,
+def hop_count_stream(stream: DataFrame, source: str, counts_path: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Count ``source`` records ('audit_raw' or 'ecs_topic') per hop and broker hour."""
+    table, held = f"{counts_path}/{source}", f"{counts_path}/{source}/_offsets"
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = _new_positions(batch, batch_id, f"{positions_path}/{source}").cache()
-        hops = _raw_hops(rows) if source == "audit_raw" else rows.select(_HOUR, F.lit("ecs_topic").alias("hop"))
-        counts = hops.groupBy("hop", _HOUR).agg(F.count(F.lit(1)).alias("records"))
-        append_batch(counts, batch_id, f"{counts_path}/{source}")
-        append_batch(rows.select("topic_partition", "topic_offset", _HOUR_KEY), batch_id,
-                     f"{positions_path}/{source}", partition_by=[_HOUR_KEY])
-        rows.unpersist()
+        attempt = offsets.new_attempt()
+        rows = offsets.unseen(batch, held).withColumn("hour_start", utc_hour(F.col("broker_ts")))
+        if source == "audit_raw":
+            rows = decode.decode_lines(rows)
+            hops = F.array(F.lit("raw"), F.when(F.col(decode.REASON).isNull(), F.lit("normalized")).otherwise(F.lit("rejected")))
+        else:
+            hops = F.array(F.lit("ecs_topic"))
+        # Copies of a record are dropped once its line is no longer needed.
+        counts = (rows.select(*POSITION, "hour_start", hops.alias("hops")).dropDuplicates(POSITION)
+                  .select(F.explode("hops").alias("hop"), "hour_start").groupBy("hop", "hour_start").agg(F.count("*").alias("records")))
+        counts.withColumn(offsets.ATTEMPT, F.lit(attempt)).write.mode("append").partitionBy(offsets.ATTEMPT).parquet(table)
+        offsets.commit(batch, held, attempt)
 
     return start(stream.writeStream.foreachBatch(count_batch), checkpoint, trigger)
 
 
-def read_hop_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    """Records per (hop, hour_start), summed over batches; repeated rows of a retried batch count once."""
-    counts = spark.read.option("recursiveFileLookup", "true").parquet(counts_path)
-    return (counts.select("hop", _HOUR, BATCH, "records").distinct()
-            .groupBy("hop", _HOUR).agg(F.sum("records").cast("long").alias("records")))
+def read_hop_counts(spark: SparkSession, counts_path: str, sources: tuple[str, ...] = ("audit_raw",)) -> DataFrame:
+    """Records per (hop, hour_start) of the ``sources`` that were counted."""
+    counts = None
+    for source in sources:
+        table = f"{counts_path}/{source}"
+        own = (spark.read.schema(f"hop string, hour_start timestamp, records bigint, {offsets.ATTEMPT} string").parquet(table)
+               .filter(F.col(offsets.ATTEMPT).isin(offsets.attempts(spark, f"{table}/_offsets"))))
+        counts = own if counts is None else counts.unionByName(own)
+    return counts.groupBy("hop", "hour_start").agg(F.sum("records").alias("records"))
 
 
 def allowlist_state_stream(log_stream: DataFrame, state_path: str, quarantine_path: str, checkpoint: str,

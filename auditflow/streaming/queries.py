@@ -87,8 +87,8 @@ def hop_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "hop_counts")
     for source in (AUDIT_RAW, ECS_TOPIC):
         run_to_end(monitor.hop_count_stream(stream_table(spark, data_dir, source), source, f"{out}/counts",
-                                            f"{out}/positions", f"{out}/checkpoint/{source}"))
-    return monitor.read_hop_counts(spark, f"{out}/counts")
+                                            f"{out}/checkpoint/{source}"))
+    return monitor.read_hop_counts(spark, f"{out}/counts", (AUDIT_RAW, ECS_TOPIC))
 
 
 def allowlist_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:

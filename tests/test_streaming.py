@@ -141,13 +141,11 @@ def test_allowlist_stream_orders_by_offset(spark, sf_small, tmp_path):
 
 def test_hop_counts_hourly_count_each_record_once(spark, raw, tmp_path):
     files = _stage(raw, str(tmp_path), "raw", 4)
-    watched, counts, positions, ck = (str(tmp_path / n) for n in ("in", "counts", "positions", "ck"))
+    watched, counts, ck = (str(tmp_path / n) for n in ("in", "counts", "ck"))
     _deliver(files[:2], watched)
-    run_to_end(monitor.hop_count_stream(stream_folder(spark, watched, "audit_raw", 1), "audit_raw", counts,
-                                        positions, ck))
+    run_to_end(monitor.hop_count_stream(stream_folder(spark, watched, "audit_raw", 1), "audit_raw", counts, ck))
     _deliver(files[2:] + _stage(raw, str(tmp_path), "again", 1), watched)
-    run_to_end(monitor.hop_count_stream(stream_folder(spark, watched, "audit_raw", 1), "audit_raw", counts,
-                                        positions, ck))
+    run_to_end(monitor.hop_count_stream(stream_folder(spark, watched, "audit_raw", 1), "audit_raw", counts, ck))
     got = {(r.hop, r.hour_start): r.records for r in monitor.read_hop_counts(spark, counts).collect()}
     decoded = decode.decode_lines(raw.distinct()).withColumn("h", F.date_trunc("hour", "broker_ts"))
     expected = {}
