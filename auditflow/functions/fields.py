@@ -14,6 +14,8 @@ DECISION_ANNOTATION = "authorization.k8s.io/decision"
 #: Date and time, up to six digits of the fraction, and the offset; T and Z may be lower-case.
 _RFC3339 = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[Tt]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)[0-9]*"
             r"(?:[Zz]|([+-])([01][0-9]|2[0-3]):([0-5][0-9]))$")
+#: The usual form, in UTC.
+_UTC = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?Z$"
 
 
 def timestamp_millis(ts: Column) -> Column:
@@ -28,12 +30,16 @@ def timestamp_millis(ts: Column) -> Column:
 def event_time(ts: Column) -> Column:
     """RFC 3339 text as a timestamp: Z or a numeric offset is honoured, fractional digits beyond six are
     dropped (not rounded), no fraction is a whole second; NULL, empty or unparsable text gives NULL."""
+    # Nearly all times end in Z, and a cast reads them as they are. Others are taken apart.
+    return F.when(ts.rlike(_UTC), ts.try_cast("timestamp")).when(ts.rlike(_RFC3339), _local_time(ts))
+
+
+def _local_time(ts: Column) -> Column:
     part = lambda i: F.regexp_extract(ts, _RFC3339, i)
     local = F.try_to_timestamp(F.concat(part(1), F.lit("T"), part(2), F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
     # Spark reads offsets up to 18 hours only, so larger ones are subtracted here as well.
     minutes = F.coalesce(part(4).try_cast("int") * 60 + part(5).try_cast("int"), F.lit(0))
-    micros = F.unix_micros(local) - F.when(part(3) == "-", -minutes).otherwise(minutes) * F.lit(60_000_000).cast("bigint")
-    return F.when(ts.rlike(_RFC3339), F.timestamp_micros(micros))
+    return F.timestamp_micros(F.unix_micros(local) - F.when(part(3) == "-", -minutes).otherwise(minutes) * F.lit(60_000_000).cast("bigint"))
 
 
 def epoch_seconds(ts: Column) -> Column:

@@ -28,8 +28,9 @@ def unwrapped(doc: Column) -> Column:
 
 
 def topic_documents(topic: DataFrame) -> DataFrame:
-    """Document topic records with their parsed doc (``_doc`` VARIANT) and its row_id (NULL when the doc
+    """Document topic records, out of their envelopes if they have any, with their parsed doc (``_doc`` VARIANT) and its row_id (NULL when the doc
     is not a JSON object or has no non-empty string row_id)."""
+    topic = topic.withColumn("doc", unwrapped(F.col("doc")))
     parsed = compute_once(topic, strict_json(F.col("doc")).alias("_parsed"))
     doc = F.when(is_object(F.col("_parsed")), F.col("_parsed"))
     parsed = compute_once(parsed, doc.alias("_doc"), keep=topic.columns)

@@ -25,11 +25,17 @@ from auditflow.streaming.common import BATCH, append_batch, committed, earlier_b
 
 
 def spread_stream(stream: DataFrame, partitions: int | None) -> DataFrame:
-    """Spread each micro-batch over ``partitions`` tasks before the CPU-heavy parse when the source
-    yields fewer (a file source reads one file per task; a Kafka source can use ``minPartitions``)."""
+    """Spread each micro-batch over ``partitions`` tasks before the CPU-heavy parse. This shuffles all lines, so it is for
+    sources that can't be split, such as a table of one row group (see :func:`tasks_for`)."""
     return stream.repartition(partitions) if partitions else stream
 
 
+def tasks_for(table: DataFrame) -> int | None:
+    """How many tasks to spread a stream of this table over: None if its splits occupy all cores anyway."""
+    slots = table.sparkSession.sparkContext.defaultParallelism
+    return None if table.rdd.getNumPartitions() >= slots else slots
+
+
 def _counted(df: DataFrame, name: str) -> DataFrame:
     """``df`` with its per-micro-batch record count published as observed metric ``name`` (read it from
     the query's ``lastProgress['observedMetrics']``), to watch each hop of the flow."""

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from auditflow.functions.once import spread
 from auditflow.operators import dedupe
-from auditflow.operators.documents import topic_documents, unwrapped
+from auditflow.operators.documents import topic_documents
 from auditflow.operators.normalize import serialize
 from auditflow.plans import pipeline
 from auditflow.schemas import POSITION
@@ -79,29 +80,29 @@ def _run_of_records(log: list[Row]) -> Column:
     return 2 * F.size(after)
 
 
-def index_entries_of(records: DataFrame, run: Column) -> tuple[DataFrame, DataFrame]:
-    """(entries, quarantine) of document topic records: documents with a non-empty string row_id
-    become entries; the others are quarantined with the reason."""
-    docs = topic_documents(records.withColumn("doc", unwrapped(F.col("doc"))))
-    entries = docs.filter(F.col("row_id").isNotNull()).select("row_id", "doc", *POSITION, "broker_ts", run.alias("run"))
-    reason = F.when(F.col("_doc").isNull(), F.lit("not_object")).otherwise(F.lit("no_row_id"))
-    return entries, docs.filter(F.col("row_id").isNull()).select(*POSITION, "broker_ts", "doc", reason.alias("reason"))
+def read_documents(records: DataFrame) -> DataFrame:
+    """Documents of topic records with their ``row_id``, or with the ``reason`` why they have none."""
+    docs = topic_documents(records)
+    reason = F.when(F.col("_doc").isNull(), F.lit("not_object")).when(F.col("row_id").isNull(), F.lit("no_row_id"))
+    return docs.select("row_id", "doc", *POSITION, "broker_ts", reason.alias("reason"))
 
 
 def sync_index(doc_stream: DataFrame, index_path: str, quarantine_path: str, checkpoint: str,
                trigger: dict | None = None) -> StreamingQuery:
     """Consume the document topic into the index, from the earliest offset, with a checkpoint.
 
-    Records that come after a replay replace its entries, whatever their times. After :func:`compact_index`, go on
-    with the same checkpoint and the new location."""
+    Documents without a non-empty string row_id are quarantined. Records that come after a replay replace its entries,
+    whatever their times. After :func:`compact_index`, go on with the same checkpoint and the new location."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        entries, quarantine = index_entries_of(batch, _run_of_records(commits(spark, index_path)))
-        append_batch(quarantine, batch_id, quarantine_path)
-        folder = _write(entries, index_path)
-        last = {r.topic_partition: r.last for r in batch.groupBy("topic_partition").agg(F.max("topic_offset").alias("last")).collect()}
+        docs = read_documents(spread(batch)).persist()
+        append_batch(docs.filter("reason is not null").drop("row_id"), batch_id, quarantine_path)
+        run = _run_of_records(commits(spark, index_path))
+        folder = _write(docs.filter("reason is null").withColumn("run", run), index_path)
+        last = {r.topic_partition: r.last for r in docs.groupBy("topic_partition").agg(F.max("topic_offset").alias("last")).collect()}
         _commit(spark, index_path, [("consumed", folder, last, None)])
+        docs.unpersist()
 
     return start(doc_stream.writeStream.foreachBatch(upsert), checkpoint, trigger)
 

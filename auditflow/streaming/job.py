@@ -44,10 +44,14 @@ def start_job(spark: SparkSession, argv: list[str]) -> StreamingQuery:
     """Build the job from its arguments and start it."""
     args = parser().parse_args(argv)
     source, log = kafka_topic(args.source), kafka_topic(args.allowlist)
-    raw = kafka.as_raw_records(kafka.read_topic(spark, *source)) if source else stream_path(spark, args.source, AUDIT_RAW)
+    slots = str(spark.sparkContext.defaultParallelism)
+    if source:  # Kafka itself splits its partitions, so nothing is shuffled
+        raw, tasks = kafka.as_raw_records(kafka.read_topic(spark, *source, extra={"minPartitions": slots})), None
+    else:
+        raw, tasks = stream_path(spark, args.source, AUDIT_RAW), flow.tasks_for(read_path(spark, args.source, AUDIT_RAW))
     changes: DataFrame = (kafka.as_changelog(kafka.read_topic(spark, *log, streaming=False)) if log
                           else read_path(spark, args.allowlist, ALLOWLIST_LOG))
-    docs = flow.enriched_docs(raw, snapshot(allowlist.fold(changes)), spark.sparkContext.defaultParallelism, args.default_cluster)
+    docs = flow.enriched_docs(raw, snapshot(allowlist.fold(changes)), tasks, args.default_cluster)
     trigger = {"availableNow": True} if args.once else {"processingTime": "5 seconds"}
     if target := kafka_topic(args.destination):
         return kafka.publish(docs, *target, args.checkpoint, trigger)

@@ -15,10 +15,6 @@ from auditflow.streaming import flow, index, job, landing, monitor
 from auditflow.streaming.common import run_to_end
 
 
-def _slots(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
 def raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw topic in a date-partitioned table, one row per topic position."""
     out = run_dir(spark, "raw_landing")
@@ -30,7 +26,7 @@ def audit_normalize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct documents the continuous normalisation job publishes."""
     out = run_dir(spark, "normalize_stream")
     run_to_end(flow.normalize_stream(stream_table(spark, data_dir, AUDIT_RAW), f"{out}/topic", f"{out}/checkpoint",
-                                     partitions=_slots(spark)))
+                                     partitions=flow.tasks_for(read_audit_raw(spark, data_dir))))
     return spark.read.parquet(f"{out}/topic").select("doc").distinct()
 
 
@@ -38,7 +34,7 @@ def audit_enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct approval-stamped documents the continuous enrichment job publishes."""
     out = run_dir(spark, "enrich_stream")
     run_to_end(flow.enrich_stream(stream_table(spark, data_dir, AUDIT_RAW), read_allowlist_log(spark, data_dir),
-                                  f"{out}/topic", f"{out}/checkpoint", partitions=_slots(spark)))
+                                  f"{out}/topic", f"{out}/checkpoint", partitions=flow.tasks_for(read_audit_raw(spark, data_dir))))
     return spark.read.parquet(f"{out}/topic").select("doc").distinct()
 
 
