@@ -76,3 +76,17 @@ def greatest_before(df: DataFrame, keys: list[str], bucket: Column, order: list[
     within = Window.partitionBy(*part).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     joined = with_bucket.join(carry, part, "left")
     return joined.withColumn(out, F.greatest(F.max(value).over(within), "_carry_in")).drop("_bucket", "_carry_in")
+
+
+def running_sums(df: DataFrame, keys: list[str], bucket: Column, order: list[str], values: list[str]) -> DataFrame:
+    """Replace each of ``values`` by its sum over all rows of the same ``keys`` up to the row, NULLs as 0.
+
+    ``bucket`` must never decrease along ``order``; neither keys nor bucket may be NULL."""
+    part = [*keys, "_bucket"]
+    with_bucket = df.withColumn("_bucket", bucket)
+    across = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    carry = (with_bucket.groupBy(*part).agg(*(F.sum(v).alias(v) for v in values))
+             .select(*part, *(F.sum(v).over(across).alias(f"_carry_{v}") for v in values)))
+    total = lambda v: (F.coalesce(F.sum(v).over(within), F.lit(0)) + F.coalesce(f"_carry_{v}", F.lit(0))).alias(v)
+    return with_bucket.join(carry, part).select(*(total(c) if c in values else F.col(c) for c in df.columns))

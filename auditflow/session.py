@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every audit job relies on: UTC session time (all audit text is RFC 3339 UTC or offset), and
 #: adaptive execution so shuffles coalesce, skewed joins split and small sides broadcast at run time.
@@ -84,3 +84,13 @@ def snapshot(df):
     a stream runs, and the loss of an executor does not lose it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as compressed Parquet to the shared checkpoint folder, and read from there.
+
+    For tables that several steps read and that are too large for an uncompressed :func:`snapshot`.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
