@@ -196,11 +196,12 @@ def without_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_sh
     default of 0, every document with such a passage). From the others the passages are cut out. Columns,
     repeated rows and documents without text stay as they are.
     """
-    mark = "_overlaps"
-    found = with_overlaps(docs, items, window, mark)
-    share = words_hit(f"{mark}.spans") / F.greatest(f"{mark}.n_words", F.lit(1))
-    text = F.when(F.size(f"{mark}.spans") > 0, _cut("text", f"{mark}.spans")).otherwise(F.col("text")) if max_share > 0 else F.col("text")
-    return found.filter(share <= max_share).withColumn("text", text).drop(mark)
+    # Whole rows as one column, so that no name in them can clash.
+    found = with_overlaps(docs.select("text", F.struct("*").alias("row")), items, window)
+    share = words_hit("overlaps.spans") / F.greatest("overlaps.n_words", F.lit(1))
+    rest = F.when(F.size("overlaps.spans") > 0, _cut("text", "overlaps.spans")).otherwise(F.col("text"))
+    row = F.col("row").withField("text", rest) if max_share > 0 else F.col("row")
+    return found.filter(share <= max_share).select(row.alias("row")).select("row.*")
 
 
 def _cut(text: str, spans: str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -21,7 +22,8 @@ UNUSUAL = re.compile("[^\0-\u02ff]|[\x1c-\x1f\x85\xa0]")
 #: A part without control characters or any of these.
 USUAL = re.compile("[\x20-\x7e\xa1-\u02ff]+")
 #: A part that is a word of Latin letters and the marks after it, if any: one piece each.
-LATIN_WORD = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af]+)([!-/:-@\[-`{-~]*)")
+#: Zero characters stand around each part.
+LATIN_WORDS = re.compile(r"\0( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af]+)([!-/:-@\[-`{-~]*)\0")
 
 
 def byte_characters() -> list[str]:
@@ -43,7 +45,7 @@ class WordEncoder:
     characters or special tokens, and tokenizers of other kinds, go through the library whole.
     """
 
-    def __init__(self, tokenizer_json: str, most_words: int = 500_000):
+    def __init__(self, tokenizer_json: str, most_words: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for every core already
         from tokenizers import Tokenizer
 
@@ -55,17 +57,22 @@ class WordEncoder:
                         and splitter["use_regex"] and not splitter["add_prefix_space"])
         self.special = [x["content"] for x in config["added_tokens"]]
         self.pieces: dict[str, bytes] = {}
+        self.ids = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {}
         self.most_words = most_words
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """For each text its ids, each as a little-endian unsigned 32-bit integer."""
-        parts = [self._parts(x) for x in texts]
-        if len(self.known) > self.most_words:
-            self.known.clear()
-            self.pieces.clear()
-        self._learn({x for own in parts if isinstance(own, list) for x in own}.difference(self.known))
-        return [b"".join(map(self.known.__getitem__, x)) if isinstance(x, list) else self._whole([x])[0] for x in parts]
+        gc.disable()  # it would go through hundreds of thousands of short lists, none of them in a cycle
+        try:
+            parts = [self._parts(x) for x in texts]
+            if len(self.known) > self.most_words:
+                self.known.clear()
+                self.pieces.clear()
+            self._learn({x for own in parts if isinstance(own, list) for x in own}.difference(self.known))
+            return [b"".join(map(self.known.__getitem__, x)) if isinstance(x, list) else self._whole([x])[0] for x in parts]
+        finally:
+            gc.enable()
 
     def _parts(self, text: str) -> list[str] | str:
         """The parts of a text that can be encoded alone, or the text if it has to stay whole."""
@@ -79,19 +86,21 @@ class WordEncoder:
 
     def _learn(self, parts: set[str]) -> None:
         """Encode new parts: usual ones piece by piece with the tokenizer's model, others with all of it."""
-        known, pieces, others, latin = self.known, self.pieces, [], LATIN_WORD.fullmatch
-        for x in parts:
-            if found := latin(x):
-                word, marks = found.groups()
-                known[x] = (pieces.get(word) or self._piece(word)) + (marks and (pieces.get(marks) or self._piece(marks)) or b"")
-            elif USUAL.fullmatch(x):
-                known[x] = b"".join([pieces.get(p) or self._piece(p) for p in PIECES.findall(x)])
-            else:
-                others.append(x)
-        self.known.update(zip(others, self._whole(others)))
-
-    def _piece(self, piece: str) -> bytes:
-        """The ids of a piece, which the tokenizer's model knows under the names of its bytes."""
-        name = piece.replace(" ", BYTE_NAMES[32]) if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_NAMES)
-        self.pieces[piece] = found = array("I", [t.id for t in self.tokenize(name)]).tobytes()
-        return found
+        known, pieces = self.known, self.pieces
+        others = parts
+        if parts:
+            words = [(x[0] + x[1], x[0], x[1]) for x in LATIN_WORDS.findall("\0".join(["", *parts, ""]).replace("\0", "\0\0"))]
+            self._learn_pieces({w for _, w, _ in words}.union({m for _, _, m in words}).difference(pieces))
+            known.update([(x, pieces[w] + pieces[m]) for x, w, m in words])
+            others = parts.difference(known)
+        found = {x: PIECES.findall(x) for x in others if USUAL.fullmatch(x)}
+        self._learn_pieces({p for own in found.values() for p in own}.difference(pieces))
+        known.update((x, b"".join(map(pieces.__getitem__, own))) for x, own in found.items())
+        others = [x for x in others if x not in found]
+        known.update(zip(others, self._whole(others)))
+
+    def _learn_pieces(self, new: set[str]) -> None:
+        """The ids of pieces, which the tokenizer's model knows under the names of their bytes."""
+        tokenize, ids, pieces = self.tokenize, self.ids, list(new)
+        names = "\n".join(pieces).encode().decode("latin-1").translate(BYTE_NAMES).split(BYTE_NAMES[10])
+        self.pieces.update(zip(pieces, [b"".join([ids[t.id] for t in tokenize(name)]) for name in names]))

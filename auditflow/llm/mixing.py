@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditflow.llm.tables import stored
-from auditflow.session import snapshot
+from auditflow.session import snapshot, stored
 
 #: Running totals are summed in slots: this many for each source, and for each unit of virtual time.
 SLOT_BITS = 12
@@ -116,8 +115,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), rounds: int = 3
 def mixed_corpus(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), rounds: int = 3) -> DataFrame:
     """The documents of the mixture with all their columns, one row for each time that one is taken."""
     _, limits = mixture_limits(docs.select("doc_id", "source", word_count("text").alias("size")), weights, rounds)
-    limits = limits.select(F.col("source").alias("_source"), F.col("upto").alias("_upto"))
-    names = docs.columns
-    times = copies(shuffle_hash("doc_id"), F.col("_upto"))
-    return (docs.join(limits, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_times", times).filter("_times > 0")
-            .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*names))
+    # Whole rows as one column, so that no name in them can clash.
+    rows = docs.select(F.struct("*").alias("row")).join(limits, F.col("row.source").eqNullSafe(F.col("source")))
+    times = copies(shuffle_hash("row.doc_id"), F.col("upto"))
+    return rows.withColumn("times", times).filter("times > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")

@@ -22,8 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditflow.llm.components import connected_components
-from auditflow.llm.tables import stored
-from auditflow.session import snapshot
+from auditflow.session import snapshot, stored
 
 BITS = 64
 #: A trie is dealt out when it holds more fingerprints than this and than ``HOT`` times the mean.

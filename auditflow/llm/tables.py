@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditflow.session import run_dir
 
 #: Rows in one Arrow batch. Texts can be long, so batches are far smaller than Spark's default of 10,000.
 BATCH_ROWS = 500
+#: Long texts fill a batch before it has that many rows.
+BATCH_BYTES = 4 << 20
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,13 +20,4 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def bound_batches(spark: SparkSession) -> None:
     """Limit how many texts a Python worker holds at a time."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as compressed Parquet to the shared checkpoint folder, and read from there.
-
-    For tables that several steps read and that are too large for an uncompressed ``checkpoint()``.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))

@@ -20,8 +20,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Documents in a known language; those without a letter, or like no language, go."""
     bound_batches(spark)
     model = language.train(docs)
-    found = docs.withColumn("_found", language.language_of("text", model))
-    return found.filter((F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).drop("_found")
+    found = docs.select(F.struct("*").alias("row"), language.language_of("text", model).alias("found"))
+    return found.filter((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)).select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
