@@ -34,10 +34,16 @@ GENERATORS = [
 ]
 KINDS = [kind for kind, _, _ in FORMATS + GENERATORS]
 CONTEXT = 16
-FEATURES = ["length", "digits", "gaps", "marks", "letters", "plus", "brackets", "glued", "assigned", "named", "closed", "is_address", "date", "announced", "dotted"]
+FEATURES = ["length", "digits", "gaps", "marks", "letters", "plus", "brackets", "glued", "assigned", "named", "closed", "is_address", "date", "announced", "dotted", "otherwise", "ordinary"]
 DATE = r"^(?:(?:19|20)[0-9]{2}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)?[0-9]{2})(?![0-9])"
 #: Words before a phone number.
-ANNOUNCED = r"(?i)(?:tel|phone|fon|mobil|cell|call|fax)[^0-9]*$"
+ANNOUNCED = r"(?i)(?<!\p{L})(?:tel|telefon|telefono|telephone|t\x{e9}l\x{e9}phone|tel\x{e9}fono|phone|fon|mobile?|m\x{f3}vil|cell|call|fax)(?!\p{L})[^0-9]*$"
+#: Words before a number of another kind, in English, German, French and Spanish.
+OTHERWISE = (r"(?i)(?<!\p{L})(?:isbn|issn|doi|pages?|pp|vol|chapter|section|invoice|order|bill|receipt|serial|article|item|case|code|version|account|"
+             r"seiten?|rechnung|bestellung|konto|facture|commande|compte|p\x{e1}ginas?|factura|pedido|cuenta)(?: (?:no|nr|number|id))?[^\p{L}0-9]*$")
+#: Ranges and numbered papers (1234-5678, 12/34), and book numbers.
+PAIR = "^(?:" + "|".join(f"[0-9]{{{n}}}[/-][0-9]{{{n}}}" for n in range(2, 8)) + ")$"
+BOOK = r"^97[89](?:[ -]?[0-9]){10}$"
 DOTTED = r"(?:\.|[\[(]dot[\])]) ?\p{L}[\w-]+$"
 
 
@@ -101,7 +107,8 @@ def featured(candidates: DataFrame) -> DataFrame:
     values = [F.length(hit).cast("double"), count("[0-9]"), count(" "), count("[./-]"), count(r"\p{L}"), flag(hit.startswith("+")), count(r"[()\[\]]"),
               flag(before.rlike(r"[\p{L}0-9_]$")), flag(before.rlike("[=\"']\\s*$")), flag(before.rlike(r"\p{L}\s*:\s*$")),
               flag(after.rlike(r"^[\p{L}0-9_\"']")), flag(F.col("kind") == "address"),
-              flag(hit.rlike(DATE)), flag(before.rlike(ANNOUNCED)), flag(hit.rlike(DOTTED))]
+              flag(hit.rlike(DATE)), flag(before.rlike(ANNOUNCED)), flag(hit.rlike(DOTTED)),
+              flag(before.rlike(OTHERWISE)), flag(hit.rlike(PAIR) | hit.rlike(BOOK))]
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(candidates.withColumns(dict(zip(FEATURES, values))))
 
 
@@ -110,8 +117,9 @@ def impossible() -> Column:
     hit, before, after = F.col("hit"), F.col("before"), F.coalesce("after", F.lit(""))
     digits = F.regexp_count(hit, F.lit("[0-9]"))
     plain = hit.rlike(r"^[1-9][0-9]*(?:\.[0-9]+)?$") & ~before.rlike(ANNOUNCED)  # an amount or the number of something
+    other = (before.rlike(OTHERWISE) | hit.rlike(PAIR) | hit.rlike(BOOK)) & ~before.rlike(ANNOUNCED)
     part = before.rlike(r"[\p{L}0-9_=#$€£]$") | after.rlike(r"^[\p{L}0-9_]")
-    number = ~digits.between(7, 15) | hit.rlike(DATE) | hit.rlike(r"^[0-9]+(?:\.[0-9]+){3}$") | plain | part
+    number = ~digits.between(7, 15) | hit.rlike(DATE) | hit.rlike(r"^[0-9]+(?:\.[0-9]+){3}$") | plain | other | part
     return F.when(F.col("kind") == "address", ~hit.rlike(DOTTED)).otherwise(number)
 
 

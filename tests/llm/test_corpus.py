@@ -280,3 +280,21 @@ def test_pipeline_steps_keep_the_columns(spark, data_root, tmp_path):
         table = spark.read.parquet(str(tmp_path / name))
         assert table.columns == ["doc_id", "text", "lang", "source", "n_chars"] and table.count() > before / 2
     assert corpus_pipeline.STAGES[-1][1](spark, table, folder).count() == table.count()
+
+
+def test_ordinary_numbers_are_no_personal_data(spark):
+    """Phone numbers are common here, and so are numbers that look like them. All are made up."""
+    rnd = random.Random(8)
+    digits = lambda n: "".join(rnd.choice("123456789") for _ in range(n))
+    phones = [f"{sentence(rnd, 4)} +49 {digits(3)} {digits(7)} {sentence(rnd, 3)}" for _ in range(150)]
+    phones += [f"write to {sentence(rnd, 1)}@{sentence(rnd, 1)}.org {sentence(rnd, 3)}" for _ in range(150)]
+    local = [f"{sentence(rnd, 4)} call ({digits(3)}) {digits(3)}-{digits(4)} {sentence(rnd, 3)}" for _ in range(50)]
+    ordinary = [x for _ in range(50) for x in (
+        f"{sentence(rnd, 3)} ISBN 978-{digits(1)}-{digits(2)}-{digits(6)}-{digits(1)} {sentence(rnd, 2)}", f"see pages {digits(4)}-{digits(4)} {sentence(rnd, 2)}",
+        f"invoice {digits(4)}/{digits(4)} {sentence(rnd, 2)}", f"{sentence(rnd, 2)} {digits(4)}-{digits(4)} {sentence(rnd, 2)}",
+        f"order no. {digits(3)}-{digits(7)} {sentence(rnd, 2)}")]
+    rows = list(enumerate(phones + local + ordinary))
+    found = by_id(personal_data.personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert all(found[i].spans for i in range(350))
+    # Some book numbers pass as card numbers, which are always marked.
+    assert [rows[i][1] for i in range(350, len(rows)) if found[i].spans != found[i].base] == []
