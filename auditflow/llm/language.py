@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 #: Hashed n-grams: 2 to the power of this.
 HASH_BITS = 16
+#: Texts that are looked at together.
+ROWS = 100
 SIZES = (2, 3)
 
 
@@ -155,7 +157,9 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
     """Struct column of ``lang`` and ``score`` (0 to 1); a text that is null or has no letter is ``und``, 0."""
 
     def run(texts: pa.Array) -> pa.Array:
-        names, scores = model.predict([x or "" for x in texts.to_pylist()])
+        # A few texts at a time, as each of their characters takes many times its size in n-grams.
+        parts = [model.predict([x or "" for x in texts.slice(i, ROWS).to_pylist()]) for i in range(0, max(1, len(texts)), ROWS)]
+        names, scores = [x for p in parts for x in p[0]], np.concatenate([p[1] for p in parts])
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return F.arrow_udf(run, "struct<lang: string, score: double>").asNondeterministic()(text)
