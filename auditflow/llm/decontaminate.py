@@ -150,23 +150,19 @@ def with_overlaps(docs: DataFrame, items: DataFrame, window: int = 10, column: s
     are read in blocks of bounded size; with more than one block, the documents are written to the shared
     checkpoint folder between them, so that tasks hold one automaton at a time.
     """
-    blocks = _blocks(items)
+    rows = items.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
+    blocks = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     docs = docs.withColumn(column, F.lit(None).cast(OVERLAPS))
-    for i, block in enumerate(blocks):
-        docs = docs.withColumn(column, _overlaps(PassageFinder(block, window))(F.col("text"), F.col(column)))
-        if i + 1 < len(blocks):
+    for i in range(blocks):
+        # Only one block of about BLOCK_BYTES is on the driver at a time. Rows that are repeated count once.
+        finder = PassageFinder([(r.item_id, r.text.encode()) for r in rows.filter(part == i).distinct().collect()], window)
+        docs = docs.withColumn(column, _overlaps(finder)(F.col("text"), F.col(column)))
+        if i + 1 < blocks:
             docs = snapshot(docs)
     return docs
 
 
-def _blocks(items: DataFrame) -> list[list[tuple[str | None, bytes]]]:
-    rows = items.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = size // BLOCK_BYTES + 1
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    return [[(r.item_id, r.text.encode()) for r in rows.filter(part == i).collect()] for i in range(count)]
-
-
 def _overlaps(finder: PassageFinder):
     def run(texts: pa.Array, before: pa.Array) -> pa.Array:
         out = []

@@ -111,7 +111,8 @@ def train(docs: DataFrame, rows_per_language: int = 500) -> LanguageModel:
             yield pa.array([{"gram": g.astype(np.int32), "n": n.astype(np.int32)} for g, n in pairs],
                            pa.struct([("gram", pa.list_(pa.int32())), ("n", pa.list_(pa.int32()))]))
 
-    sample = (labelled.filter(place < share)
+    # The copies of a text have one hash, and count once.
+    sample = (labelled.filter(place < share).select("lang", "text").distinct()
               .select("lang", F.arrow_udf(counts, "struct<gram: array<int>, n: array<int>>")("text").alias("x")).collect())
     rows = sorted(((r.lang, np.array(r.x.gram, np.int64), np.array(r.x.n, float)) for r in sample if r.x.gram),
                   key=lambda r: (len(r[1]), r[1].tolist(), r[0]))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 7
+SLOT_ROWS = 10_000
 LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 #: The largest block size is chosen that gives this many cuts and no piece of over a quarter of the text.
 LEAST_CUTS = 32
@@ -126,13 +127,16 @@ def with_next(docs: DataFrame, slots: int) -> DataFrame:
             .select("doc_id", "text", "key", "in.slot", "in.guard"))
 
 
-def edited_fingerprints(docs: DataFrame, slots: int = 256) -> DataFrame:
+def edited_fingerprints(docs: DataFrame, slots: int | None = None) -> DataFrame:
     """Fingerprints of all texts and of an edited version of each, whose last half is the next document's first.
 
     Returns ``doc_id``, ``n_chars``, ``edited`` (SHA-256 of the edited text), ``fingerprint``,
     ``edited_fingerprint`` and ``next_fingerprint``. Documents are in order of their ids, null last, and rows
-    that repeat an id in order of their texts; the first follows the last. Null texts count as empty.
+    that repeat an id in order of their texts; the first follows the last. Null texts count as empty. They are read in
+    ``slots``, by default of about ``SLOT_ROWS`` documents.
     """
+    if slots is None:
+        slots = max(4 * docs.sparkSession.sparkContext.defaultParallelism, docs.count() // SLOT_ROWS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import hashlib
