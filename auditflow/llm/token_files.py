@@ -29,15 +29,16 @@ LAYOUT = {
 }
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 0) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 0, most_words: int = 300_000) -> None:
     """Encode the texts of ``docs`` (``doc_id``, ``text``) and write them to the new folder ``path``.
 
     Each document's ids end with ``end_id``; a null text counts as empty and has that id alone. Documents are
-    ordered by ``doc_id``, null first, and rows that repeat an id by their text.
+    ordered by ``doc_id``, null first, and rows that repeat an id by their text. Each task remembers the ids of up to about
+    ``most_words`` words; fewer take less memory and more time.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, start = WordEncoder(tokenizer_json), np.uint32(end_id).tobytes(), 0
+        encoder, end, start = WordEncoder(tokenizer_json, most_words), np.uint32(end_id).tobytes(), 0
         part = TaskContext.get().partitionId()
         for batch in batches:
             rows = [x + end for x in encoder.encode(x or "" for x in batch.column("text").to_pylist())]

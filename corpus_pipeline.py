@@ -49,7 +49,7 @@ def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, read back from the token files."""
     bound_batches(spark)
     path = run_dir(spark, "corpus_tokens")
-    token_files.write_tokens(docs, path, tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    token_files.write_tokens(docs, path, tokenizer_file("byte_bpe_50k.json"), end_id=0, most_words=100_000)
     return token_files.read_tokens(spark, path)
 
 
