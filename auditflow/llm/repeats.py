@@ -1,12 +1,10 @@
-"""Passages that repeat across documents, found with a sparse suffix array.
+"""Passages that repeat across documents, found by hashes of word sequences at minimiser positions.
 
-A suffix array sorts every suffix of a corpus, so that equal passages become neighbours. Here only suffixes at
-minimiser positions are kept: of the word sequences that start in any stretch of a passage, the one with the
-smallest hash. The choice depends on the passage alone, so two copies of it keep the same suffixes.
+Of the word sequences that start in any stretch of a passage, the one with the smallest hash is kept. The choice depends
+on the passage alone, so two copies of it keep the same sequences.
 
-The kept suffixes are sorted by their first words, and those without an equal neighbour drop out. The others
-are extended to the left and right: every passage of the least length around them is compared with its equals
-in other documents. Counts are combined before each shuffle, so a passage that a third of all documents share
+Kept sequences that occur only once drop out. Around the others, every passage of the least length is compared with its
+equals in other documents. Counts are combined before each shuffle, so a passage that a third of all documents share
 costs no task more than others.
 """
 
