@@ -15,17 +15,17 @@ import argparse
 import inspect
 import sys
 
-from auditflow.plans import activity, batch
+from auditflow.plans import access, activity, batch, followup, history
 from auditflow.session import build_session
 from auditflow.streaming import queries as streaming
 
 _HELPERS = {"build_ecs_table", "build_approved_table", "build_allowlist_state", "purge_raw_store", "retained", "summarize_unapproved",
-            "unapproved_execs"}
+            "unapproved_execs", "scope_of", "own_rows", "changes"}
 
 
 def _queries() -> dict:
     found = {}
-    for module in (batch, activity, streaming):
+    for module in (batch, activity, followup, access, history, streaming):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_") and name not in _HELPERS:
                 found[name] = fn

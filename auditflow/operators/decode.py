@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditflow.functions.jsontext import has_json_type, is_absent, strict_json, typed
+from auditflow.functions.jsontext import has_json_type, is_absent, json_type, strict_json, typed
 from auditflow.functions.once import compute_once
 from auditflow.schemas import AUDIT_COLUMNS, AUDIT_FIELDS, AUDIT_SECTIONS
 
@@ -38,9 +38,12 @@ def _section_members(section: str) -> list[str]:
     return [member for _, s, member, _, _ in AUDIT_FIELDS if s == section]
 
 
-def decode_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
+def decode_lines(raw: DataFrame, line_col: str = "line", more: dict[str, str] | None = None) -> DataFrame:
     """Add the decoded audit columns and ``reject_reason`` (NULL for an accepted audit event) to every
-    record of ``raw``; all of ``raw``'s columns are kept. Decoded columns are NULL on malformed lines."""
+    record of ``raw``; all of ``raw``'s columns are kept. Decoded columns are NULL on malformed lines.
+
+    ``more`` names further columns and the JSON paths of their members. These are optional: a member that is not
+    a string gives NULL and no reject."""
     parsed = compute_once(raw, strict_json(F.col(line_col)).alias("_json"))
     with_top = parsed.select("*", F.try_variant_get("_json", "$", _struct_type(_TOP_MEMBERS)).alias("_top"))
     sections = [F.try_variant_get(F.col("_top")[s], "$", _struct_type(_section_members(s))).alias(f"_s_{s}")
@@ -56,6 +59,9 @@ def decode_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
     for check in checks[1:]:
         types_ok = types_ok & check
     values = [typed(member(section, name), kind).alias(column) for column, section, name, kind, _ in AUDIT_FIELDS]
+    for column, path in (more or {}).items():
+        found = F.try_variant_get("_json", path, "variant")
+        values.append(F.when(json_type(found) == "STRING", typed(found, "string")).alias(column))
     kind = typed(member(None, "kind"), "string")
     reason = (F.when(F.col(line_col).isNull(), F.lit("null"))
               .when(F.col("_json").isNull(), F.lit("malformed"))
@@ -63,7 +69,7 @@ def decode_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
               .when(~types_ok, F.lit("bad_type"))
               .when(F.coalesce(kind != "Event", F.lit(True)), F.lit("not_event")))
     checked = compute_once(with_sections, reason.alias(REASON))
-    return compute_once(checked, *values, keep=raw.columns + [REASON]).select(*raw.columns, *AUDIT_COLUMNS, REASON)
+    return compute_once(checked, *values, keep=raw.columns + [REASON]).select(*raw.columns, *AUDIT_COLUMNS, *(more or {}), REASON)
 
 
 def decoded_records(raw: DataFrame) -> DataFrame:
@@ -72,9 +78,9 @@ def decoded_records(raw: DataFrame) -> DataFrame:
     return decoded.filter(F.col(REASON).isNull() | (F.col(REASON) == "not_event")).drop(REASON)
 
 
-def audit_events(raw: DataFrame) -> DataFrame:
+def audit_events(raw: DataFrame, more: dict[str, str] | None = None) -> DataFrame:
     """Decoded records whose kind is exactly 'Event'. Lists and other objects are dropped, never unnested."""
-    decoded = decode_lines(raw)
+    decoded = decode_lines(raw, more=more)
     return decoded.filter(F.col(REASON).isNull()).drop(REASON)
 
 

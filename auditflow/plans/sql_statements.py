@@ -624,6 +624,85 @@ WHERE d.status_code = 403 AND a.status_code < 400
 QUALIFY row_number() OVER (PARTITION BY d.row_id ORDER BY a.event_time, a.row_id) = 1
 """
 
+#: For each exec that succeeded without approval the group with the fewest members, counted per grant.
+GRANT_PROPOSALS_SQL = _DECODED_EVENTS + """,
+hunt AS (""" + UNAPPROVED_EXEC_HUNT_SQL[len(_DECODED_EVENTS):] + """),
+wanted AS (SELECT * FROM hunt WHERE event_outcome = 'success' AND cluster_name IS NOT NULL),
+members AS (
+  SELECT cluster || ':' || role AS grant_key, count(DISTINCT username) AS members
+  FROM (SELECT cluster, username, unnest(user_roles) AS role FROM rows)
+  WHERE role <> 'system:authenticated' GROUP BY 1
+),
+proposed AS (
+  SELECT row_id, arg_min(m, (members, grant_key)) AS m
+  FROM (SELECT row_id, cluster_name || ':' || unnest(user_roles) AS grant_key FROM wanted) JOIN members m USING (grant_key)
+  GROUP BY row_id
+)
+SELECT m.grant_key AS grant_key, count(*) AS exec_rows, count(DISTINCT user_name) AS users, m.members AS members
+FROM wanted LEFT JOIN proposed USING (row_id) GROUP BY ALL
+"""
+
+#: The permissions that each user used, with resources of the same verbs together.
+LEAST_PRIVILEGE_ROLES_SQL = _DECODED_EVENTS + """,
+used AS (
+  SELECT username AS user_name, cluster AS cluster_name, namespace,
+    CASE WHEN json_type(line, '$.objectRef.apiGroup') = 'VARCHAR' THEN json_extract_string(line, '$.objectRef.apiGroup')
+         ELSE '' END AS api_group,
+    CASE WHEN subresource <> '' THEN resource_type || '/' || subresource ELSE resource_type END AS resource,
+    list_sort(list(DISTINCT verb)) AS verbs, max(event_time) AS last_used
+  FROM rows
+  WHERE username IS NOT NULL AND verb IS NOT NULL AND resource_type IS NOT NULL AND status_code <> 403
+  GROUP BY ALL
+)
+SELECT user_name, cluster_name, namespace, api_group, verbs, list_sort(list(resource)) AS resources, max(last_used) AS last_used
+FROM used GROUP BY ALL
+"""
+
+#: Rows of each object numbered by lifetime, and what each lifetime holds.
+OBJECT_LIFETIMES_SQL = _DECODED_EVENTS + """,
+writes AS (
+  SELECT *, lag(verb) OVER (PARTITION BY cluster, namespace, resource_type, resource_name ORDER BY event_time, row_id) AS before
+  FROM latest
+  WHERE stage = 'ResponseComplete' AND status_code < 400 AND verb IN ('create', 'update', 'patch', 'delete')
+    AND coalesce(subresource, '') = '' AND audit_id IS NOT NULL AND cluster IS NOT NULL AND resource_type IS NOT NULL
+    AND resource_name IS NOT NULL AND event_time IS NOT NULL
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE verb = 'create' OR before IS NULL OR before = 'delete')
+    OVER (PARTITION BY cluster, namespace, resource_type, resource_name ORDER BY event_time, row_id) AS life
+  FROM writes
+)
+SELECT arg_min(row_id, (event_time, row_id)) AS first_row_id, cluster AS cluster_name, namespace, resource_type, resource_name,
+  max(event_time) FILTER (WHERE verb = 'create') AS created_time,
+  max(username) FILTER (WHERE verb = 'create') AS created_by,
+  count(*) FILTER (WHERE verb IN ('update', 'patch')) AS changes,
+  max(event_time) FILTER (WHERE verb IN ('update', 'patch')) AS changed_time,
+  arg_max({'u': username}, (event_time, row_id)) FILTER (WHERE verb IN ('update', 'patch')).u AS changed_by,
+  max(event_time) FILTER (WHERE verb = 'delete') AS deleted_time,
+  max(username) FILTER (WHERE verb = 'delete') AS deleted_by
+FROM numbered GROUP BY life, cluster, namespace, resource_type, resource_name
+"""
+
+#: Each user's day against all earlier days, kind by kind.
+USER_ACTIVITY_SHIFT_SQL = _DECODED_EVENTS + """,
+requests AS (
+  SELECT username AS user_name, event_time::DATE AS day,
+    {'c': cluster, 'n': namespace, 'r': resource_type, 'a': coalesce(nullif(subresource, ''), verb)}::VARCHAR AS kind
+  FROM latest WHERE audit_id IS NOT NULL AND username IS NOT NULL AND event_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY audit_id ORDER BY event_time, row_id) = 1
+),
+days AS (SELECT user_name, day, count(*) AS requests FROM requests GROUP BY ALL),
+compared AS (
+  SELECT d.user_name, d.day, d.requests, r.kind, count(*) FILTER (WHERE r.day = d.day) AS n,
+    count(*) FILTER (WHERE r.day < d.day) AS earlier_n
+  FROM days d JOIN requests r ON r.user_name = d.user_name AND r.day <= d.day GROUP BY ALL
+),
+totals AS (SELECT *, sum(earlier_n) OVER (PARTITION BY user_name, day) AS earlier_requests FROM compared)
+SELECT user_name, day, requests, earlier_requests::BIGINT AS earlier_requests, count(*) FILTER (WHERE earlier_n = 0) AS new_kinds,
+  CASE WHEN earlier_requests > 0 THEN round(sum(abs(n / requests - earlier_n / earlier_requests)) / 2, 9) END AS shift
+FROM totals GROUP BY user_name, day, requests, earlier_requests
+"""
+
 #: Query name -> its SQL statement, for every query stated here.
 QUERY_SQL = {
     "decode_rejects": DECODE_REJECTS_SQL,
@@ -672,4 +751,8 @@ QUERY_SQL = {
     "audit_noise_report": AUDIT_NOISE_REPORT_SQL,
     "audit_silence_gaps": AUDIT_SILENCE_GAPS_SQL,
     "exec_denied_then_allowed": EXEC_DENIED_THEN_ALLOWED_SQL,
+    "grant_proposals": GRANT_PROPOSALS_SQL,
+    "least_privilege_roles": LEAST_PRIVILEGE_ROLES_SQL,
+    "object_lifetimes": OBJECT_LIFETIMES_SQL,
+    "user_activity_shift": USER_ACTIVITY_SHIFT_SQL,
 }

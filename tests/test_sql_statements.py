@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from auditflow.plans import activity, batch
+from auditflow.plans import access, activity, batch, history
 from auditflow.streaming import queries as streaming
 from auditflow.plans.sql_statements import QUERY_SQL
 
@@ -37,7 +37,7 @@ def _duck(path, sql):
 def test_query_matches_its_sql(spark, data_root, sf, name):
     path = os.path.join(data_root, sf)
     columns, expected = _duck(path, QUERY_SQL[name])
-    got_df = next(getattr(m, name) for m in (batch, activity, streaming) if hasattr(m, name))
+    got_df = next(getattr(m, name) for m in (batch, activity, access, history, streaming) if hasattr(m, name))
     got_df = got_df(spark, path)
     assert got_df.columns == columns
     got = [tuple(_norm(x) for x in row) for row in got_df.collect()]
