@@ -23,7 +23,7 @@ BLOCK_BYTES = 8 << 20
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                    for b in range(256))
 
-OVERLAPS = "struct<n_words: bigint, spans: array<struct<start: int, stop: int>>, items: array<string>>"
+OVERLAPS = "struct<n_words: bigint, spans: array<struct<start: int, stop: int>>, items: array<string>, rest: string>"
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -143,12 +143,13 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def with_overlaps(docs: DataFrame, items: DataFrame, window: int = 10, column: str = "overlaps") -> DataFrame:
+def with_overlaps(docs: DataFrame, items: DataFrame, window: int = 10, column: str = "overlaps", cut: bool = False) -> DataFrame:
     """``docs`` with a struct of ``n_words``, ``spans`` (word ranges that occur in ``items``) and ``items``.
 
     ``docs`` has a column ``text``; ``items`` has ``item_id`` and ``text``. Null texts have no words. Items
     are read in blocks of bounded size; with more than one block, the documents are written to the shared
-    checkpoint folder between them, so that tasks hold one automaton at a time.
+    checkpoint folder between them, so that tasks hold one automaton at a time. With ``cut``, the struct's ``rest`` is the
+    text without the spans, or null if it has none; the same Python worker does both.
     """
     rows = items.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
     blocks = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
@@ -157,13 +158,13 @@ def with_overlaps(docs: DataFrame, items: DataFrame, window: int = 10, column: s
     for i in range(blocks):
         # Only one block of about BLOCK_BYTES is on the driver at a time. Rows that are repeated count once.
         finder = PassageFinder([(r.item_id, r.text.encode()) for r in rows.filter(part == i).distinct().collect()], window)
-        docs = docs.withColumn(column, _overlaps(finder)(F.col("text"), F.col(column)))
+        docs = docs.withColumn(column, _overlaps(finder, cut and i + 1 == blocks)(F.col("text"), F.col(column)))
         if i + 1 < blocks:
             docs = snapshot(docs)
     return docs
 
 
-def _overlaps(finder: PassageFinder):
+def _overlaps(finder: PassageFinder, cut: bool):
     def run(texts: pa.Array, before: pa.Array) -> pa.Array:
         out = []
         for text, old in zip(texts.cast(pa.binary()).to_pylist(), before.to_pylist()):
@@ -173,9 +174,10 @@ def _overlaps(finder: PassageFinder):
                 spans = merged([*spans, *((s["start"], s["stop"]) for s in old["spans"])])
                 items |= set(old["items"])
             out.append({"n_words": len(words), "spans": [{"start": a, "stop": b} for a, b in spans],
-                        "items": sorted(x for x in items if x is not None)})
+                        "items": sorted(x for x in items if x is not None),
+                        "rest": without_spans(text, spans).decode("utf-8", "replace") if cut and spans else None})
         spans = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
-        return pa.array(out, pa.struct([("n_words", pa.int64()), ("spans", spans), ("items", pa.list_(pa.string()))]))
+        return pa.array(out, pa.struct([("n_words", pa.int64()), ("spans", spans), ("items", pa.list_(pa.string())), ("rest", pa.string())]))
 
     return F.arrow_udf(run, OVERLAPS).asNondeterministic()  # so that a filter on it doesn't run it again
 
@@ -193,23 +195,15 @@ def without_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_sh
     repeated rows and documents without text stay as they are.
     """
     # Whole rows as one column, so that no name in them can clash.
-    found = with_overlaps(docs.select("text", F.struct("*").alias("row")), items, window)
+    found = with_overlaps(docs.select("text", F.struct("*").alias("row")), items, window, cut=max_share > 0)
     share = words_hit("overlaps.spans") / F.greatest("overlaps.n_words", F.lit(1))
-    rest = F.when(F.size("overlaps.spans") > 0, _cut("text", "overlaps.spans")).otherwise(F.col("text"))
-    row = F.col("row").withField("text", rest) if max_share > 0 else F.col("row")
+    row = F.col("row").withField("text", F.coalesce("overlaps.rest", "text")) if max_share > 0 else F.col("row")
     return found.filter(share <= max_share).select(row.alias("row")).select("row.*")
 
 
-def _cut(text: str, spans: str) -> Column:
-    def run(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        out = []
-        for x, spans in zip(texts.cast(pa.binary()).to_pylist(), ranges.to_pylist()):
-            if x and spans:
-                flat = np.frombuffer(x.translate(WORD_BYTES), np.uint8) != 32
-                edges = np.flatnonzero(np.diff(np.concatenate(([False], flat, [False])).astype(np.int8))).reshape(-1, 2)
-                for s in reversed(spans):
-                    x = x[:edges[s["start"], 0]] + x[edges[s["stop"] - 1, 1]:]
-            out.append(x)
-        return pa.array(out, pa.binary()).cast(pa.string())
-
-    return F.arrow_udf(run, "string")(text, spans)
+def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """``text`` without its words in ``spans``, which are in order and don't overlap."""
+    flat = np.frombuffer(text.translate(WORD_BYTES), np.uint8) != 32
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], flat, [False])).astype(np.int8))).reshape(-1, 2)
+    cuts = [0, *(int(x) for a, b in spans for x in (edges[a, 0], edges[b - 1, 1])), len(text)]
+    return b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
