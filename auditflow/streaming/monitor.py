@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from auditflow.functions.fields import utc_hour
 from auditflow.functions.jsontext import is_strict_json
+from auditflow.functions.once import spread
 from auditflow.operators import decode, dedupe
 from auditflow.operators.allowlist import LOG_COLUMNS
 from auditflow.schemas import POSITION
@@ -29,7 +30,7 @@ def hop_count_stream(stream: DataFrame, source: str, counts_path: str, checkpoin
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         attempt = offsets.new_attempt()
-        rows = offsets.unseen(batch, held).withColumn("hour_start", utc_hour(F.col("broker_ts")))
+        rows = offsets.unseen(spread(batch), held).withColumn("hour_start", utc_hour(F.col("broker_ts")))
         if source == "audit_raw":
             rows = decode.decode_lines(rows)
             hops = F.array(F.lit("raw"), F.when(F.col(decode.REASON).isNull(), F.lit("normalized")).otherwise(F.lit("rejected")))

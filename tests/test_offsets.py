@@ -37,3 +37,19 @@ def test_state_grows_with_gaps_only(spark, tmp_path):
     assert len(held(spark, path)) == 1000
     offsets.commit(batch(spark, [(0, o) for o in range(1, 2000, 2)]), path, "odd")
     assert held(spark, path) == [(0, 0, 1999)]
+
+
+def test_offsets_are_merged_by_many_tasks(spark, tmp_path):
+    """One task writes the ranges, but it reads only them, not every offset."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.sparkContext.setJobGroup("merging", "")
+    try:
+        path = str(tmp_path / "held")
+        offsets.commit(spark.range(-100, 3000, 1, 4).selectExpr("cast(id % 5 as int) topic_partition", "id topic_offset"), path, "a")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    tracker = spark.sparkContext.statusTracker()
+    tasks = [tracker.getStageInfo(s).numTasks for j in tracker.getJobIdsForGroup("merging") for s in tracker.getJobInfo(j).stageIds]
+    assert sorted(tasks)[:2] == [1, 4], tasks
