@@ -35,7 +35,8 @@ def land_raw_records(raw_stream: DataFrame, table_path: str, checkpoint: str, tr
     def land(batch: DataFrame, batch_id: int) -> None:
         attempt, held = offsets.new_attempt(), _held_path(table_path)
         rows = offsets.unseen(batch, held)
-        rows = rows.dropDuplicates(POSITION) if deduplicate else rows
+        # Dealt out first, or each task would also sort the lines of its whole split.
+        rows = rows.repartition(*POSITION).dropDuplicates(POSITION) if deduplicate else rows
         (rows.withColumn("landing_date", utc_date(F.col("broker_ts"))).withColumn(offsets.ATTEMPT, F.lit(attempt))
          .write.mode("append").partitionBy("landing_date", offsets.ATTEMPT).parquet(table_path))
         offsets.commit(batch, held, attempt)
