@@ -54,10 +54,10 @@ def _commit(spark: SparkSession, index_path: str, rows: list[tuple]) -> None:
     spark.createDataFrame(rows, COMMIT).coalesce(1).write.mode("append").parquet(f"{index_path}/commits")
 
 
-def _write(entries: DataFrame, index_path: str) -> str:
+def _write(entries: DataFrame, index_path: str, more: tuple[str, ...] = ()) -> str:
     """Write entries to a folder of their own; they count once that is committed."""
     folder = f"entries/{uuid.uuid4().hex}"
-    entries.select(*ENTRY_COLUMNS).write.parquet(f"{index_path}/{folder}")
+    entries.select(*ENTRY_COLUMNS, *more).write.parquet(f"{index_path}/{folder}")
     return folder
 
 
@@ -96,13 +96,13 @@ def sync_index(doc_stream: DataFrame, index_path: str, quarantine_path: str, che
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        docs = read_documents(spread(batch)).persist()
-        append_batch(docs.filter("reason is not null").drop("row_id"), batch_id, quarantine_path)
-        run = _run_of_records(commits(spark, index_path))
-        folder = _write(docs.filter("reason is null").withColumn("run", run), index_path)
-        last = {r.topic_partition: r.last for r in docs.groupBy("topic_partition").agg(F.max("topic_offset").alias("last")).collect()}
+        docs = read_documents(spread(batch)).withColumn("run", _run_of_records(commits(spark, index_path)))
+        # Parsed once and written with the rejected ones, which have no row_id. Files are read in splits of bounded size.
+        folder = _write(docs, index_path, ("reason",))
+        written = spark.read.schema(f"{ENTRY}, reason string").parquet(f"{index_path}/{folder}")
+        append_batch(written.filter("reason is not null").drop("row_id", "run"), batch_id, quarantine_path)
+        last = {r.topic_partition: r.last for r in written.groupBy("topic_partition").agg(F.max("topic_offset").alias("last")).collect()}
         _commit(spark, index_path, [("consumed", folder, last, None)])
-        docs.unpersist()
 
     return start(doc_stream.writeStream.foreachBatch(upsert), checkpoint, trigger)
 
@@ -113,7 +113,7 @@ def resolve_index(spark: SparkSession, index_path: str) -> DataFrame:
 
     def entries(compacted: bool) -> DataFrame | None:
         folders = [f"{index_path}/{row.folder}" for row in log if row.folder and (row.kind == "compacted") == compacted]
-        return spark.read.schema(ENTRY).parquet(*folders) if folders else None
+        return spark.read.schema(ENTRY).parquet(*folders).filter("row_id is not null") if folders else None
 
     old, new = entries(True), entries(False)
     if new is None:
