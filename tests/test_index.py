@@ -122,3 +122,15 @@ def test_compacted_entries_are_not_shuffled(life):
     life.consume()
     life.compact()
     assert "Exchange" not in index.resolve_index(life.spark, life.path)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_documents_are_not_held_in_memory(life, monkeypatch):
+    held, commit = [], index._commit
+    monkeypatch.setattr(index, "_commit", lambda spark, *rest: (held.append(len(spark.sparkContext._jsc.getPersistentRDDs())), commit(spark, *rest)))
+    before = len(life.spark.sparkContext._jsc.getPersistentRDDs())
+    life.send(10, "a", "b")
+    life.spark.createDataFrame([(0, 9, at(11), "[]")], ECS_TOPIC).write.mode("append").parquet(f"{life.folder}/topic")
+    life.consume()
+    assert held == [before]
+    assert life.read() == {"a": "live", "b": "live"}
+    assert [(r.topic_offset, r.doc, r.reason) for r in life.spark.read.parquet(f"{life.folder}/bad").collect()] == [(9, "[]", "not_object")]
