@@ -1,4 +1,4 @@
-"""Token ids of whole texts, with each distinct word encoded once."""
+"""Token ids of whole texts, with each distinct piece encoded once."""
 
 from __future__ import annotations
 
@@ -6,24 +6,19 @@ import gc
 import json
 import os
 import re
+import unicodedata
 from array import array
-from collections.abc import Iterable
-
-import regex
+from codecs import charmap_decode
+from collections.abc import Callable, Iterable
 
 #: Three white-space characters, or two at the end: the only gaps whose tokens depend on their length.
 WIDE_GAP = re.compile(r"\s\s(?:\s|\Z)")
-
-#: How byte-level tokenizers split a text into pieces.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Characters whose class or spacing may differ between regular-expression libraries.
-UNUSUAL = re.compile("[^\0-\u02ff]|[\x1c-\x1f\x85\xa0]")
-
-#: A part without control characters or any of these.
-USUAL = re.compile("[\x20-\x7e\xa1-\u02ff]+")
-#: A part that is a word of Latin letters and the marks after it, if any: one piece each.
-#: Zero characters stand around each part.
-LATIN_WORDS = re.compile(r"\0( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af]+)([!-/:-@\[-`{-~]*)\0")
+#: Characters whose class or spacing may differ between regular-expression libraries: white space beyond ASCII's, and all from U+0300.
+UNUSUAL = re.compile("[^\0-\x1b\x20-\x84\x86-\x9f\xa1-\u02ff]")
+#: Letters and digits among the usual characters.
+LETTERS, DIGITS = ("".join(x for x in map(chr, range(0x300)) if unicodedata.category(x)[0] == kind) for kind in "LN")
+#: How byte-level tokenizers split a text of usual characters into pieces; the most frequent kind comes first.
+PIECES = re.compile(rf" ?[{LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[{DIGITS}]+| ?[^\s{LETTERS}{DIGITS}]+|\s+(?!\S)|\s+")
 
 
 def byte_characters() -> list[str]:
@@ -34,15 +29,25 @@ def byte_characters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-BYTE_NAMES = {b: x for b, x in enumerate(byte_characters()) if chr(b) != x}
+class Remembered(dict):
+    """What a function gives for each key, computed when a key is first looked up."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, key: str) -> bytes:
+        found = self[key] = self.function(key)
+        return found
 
 
 class WordEncoder:
     """Encodes texts exactly as the ``tokenizers`` library does without added special tokens.
 
-    Byte-level tokenizers split a text before each gap between words and encode the parts one by one. Words
-    repeat, so the parts go through the library once and are then looked up. Texts with wide gaps, zero
-    characters or special tokens, and tokenizers of other kinds, go through the library whole.
+    Byte-level tokenizers split a text into pieces, mostly words, and encode them one by one. Words repeat, so pieces go
+    through the tokenizer's model once and are then looked up. A text with unusual characters is split before each gap
+    between words instead, and its parts go through the library once. Whole texts go through the library if they have
+    special tokens, or unusual characters and wide gaps or zero characters, or if the tokenizer is of another kind.
     """
 
     def __init__(self, tokenizer_json: str, most_words: int = 300_000):
@@ -50,57 +55,40 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenize = self.tokenizer.model.tokenize
         config = json.loads(tokenizer_json)
         splitter = config["pre_tokenizer"] or {}
         self.by_word = (config["normalizer"] is None and splitter.get("type") == "ByteLevel"
                         and splitter["use_regex"] and not splitter["add_prefix_space"])
         self.special = [x["content"] for x in config["added_tokens"]]
-        self.pieces: dict[str, bytes] = {}
-        self.ids = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.known: dict[str, bytes] = {}
+        self.pieces = Remembered(self._piece_encoder())
+        self.parts = Remembered(self._whole)
         self.most_words = most_words
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """For each text its ids, each as a little-endian unsigned 32-bit integer."""
         gc.disable()  # it would go through hundreds of thousands of short lists, none of them in a cycle
         try:
-            parts = [self._parts(x) for x in texts]
-            if len(self.known) > self.most_words:
-                self.known.clear()
-                self.pieces.clear()
-            self._learn({x for own in parts if isinstance(own, list) for x in own}.difference(self.known))
-            return [b"".join(map(self.known.__getitem__, x)) if isinstance(x, list) else self._whole([x])[0] for x in parts]
+            return [self._text(x) for x in texts]
         finally:
             gc.enable()
 
-    def _parts(self, text: str) -> list[str] | str:
-        """The parts of a text that can be encoded alone, or the text if it has to stay whole."""
-        if not self.by_word or "\0" in text or WIDE_GAP.search(text) or any(x in text for x in self.special):
-            return text
-        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
-
-    def _learn(self, parts: set[str]) -> None:
-        """Encode new parts: usual ones piece by piece with the tokenizer's model, others with all of it."""
-        known, pieces = self.known, self.pieces
-        others = parts
-        if parts:
-            words = [(x[0] + x[1], x[0], x[1]) for x in LATIN_WORDS.findall("\0".join(["", *parts, ""]).replace("\0", "\0\0"))]
-            self._learn_pieces({w for _, w, _ in words}.union({m for _, _, m in words}).difference(pieces))
-            known.update([(x, pieces[w] + pieces[m]) for x, w, m in words])
-            others = parts.difference(known)
-        found = {x: PIECES.findall(x) for x in others if USUAL.fullmatch(x)}
-        self._learn_pieces({p for own in found.values() for p in own}.difference(pieces))
-        known.update((x, b"".join(map(pieces.__getitem__, own))) for x, own in found.items())
-        others = [x for x in others if x not in found]
-        known.update(zip(others, self._whole(others)))
-
-    def _learn_pieces(self, new: set[str]) -> None:
-        """The ids of pieces, which the tokenizer's model knows under the names of their bytes."""
-        tokenize, ids, pieces = self.tokenize, self.ids, list(new)
-        names = "\n".join(pieces).encode().decode("latin-1").translate(BYTE_NAMES).split(BYTE_NAMES[10])
-        self.pieces.update(zip(pieces, [b"".join([ids[t.id] for t in tokenize(name)]) for name in names]))
+    def _text(self, text: str) -> bytes:
+        for known in (self.pieces, self.parts):
+            if len(known) > self.most_words:
+                known.clear()
+        if not self.by_word or any(x in text for x in self.special):
+            return self._whole(text)
+        if not UNUSUAL.search(text):
+            return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
+        if "\0" in text or WIDE_GAP.search(text):
+            return self._whole(text)
+        return b"".join(map(self.parts.__getitem__, text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")))
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def _piece_encoder(self) -> Callable[[str], bytes]:
+        """A function from a piece to its ids. The tokenizer's model knows a piece under the names of its bytes."""
+        tokenize, names = self.tokenizer.model.tokenize, "".join(byte_characters())
+        ids = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        return lambda piece: b"".join([ids[x.id] for x in tokenize(charmap_decode(piece.encode(), "strict", names)[0])])

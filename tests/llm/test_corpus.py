@@ -100,6 +100,16 @@ def test_tokens_of_unusual_texts():
     assert counter.count(odd).tolist() == [len(x.ids) for x in counter.tokenizer.encode_batch(odd, add_special_tokens=False)]
 
 
+def test_latin_texts_are_looked_up_piece_by_piece(monkeypatch):
+    encoder = encoding.WordEncoder(tokenizer_file("byte_bpe_50k.json"))
+    usual = [chr(c) for c in range(0x300) if not encoding.UNUSUAL.search(chr(c))]
+    latin = [f"{a}{x}{b}" for x in usual for a in ("", "no ", "th", "1", ".", "'") for b in ("", "o", " 2", "3", "!", "'re")]
+    latin += ["two  spaces", "three   spaces", "at the end  ", "lines\n\n\n \t apart \n", " \n", "   "]
+    whole = encoder.tokenizer.encode_batch(latin, add_special_tokens=False)
+    monkeypatch.setattr(encoder, "_whole", lambda *_: 1 / 0)
+    assert encoder.encode(latin) == [np.array(x.ids, "<u4").tobytes() for x in whole]
+
+
 def test_token_counts(docs, texts, empty):
     source = tokenizer_file("word_bpe_49k.json")
     library = token_counts.TokenCounter(source).tokenizer
